@@ -29,11 +29,7 @@ IDENTITY = ["topic", "partition", "offset"]
 
 def merged_days(table: VersionedTable) -> set[dt.date]:
     """Days already merged into a word count table."""
-    log = table.notes()
-    if log is None:
-        return set()
-    rows = log.where(F.col("note").startswith("day=")).select("note").distinct().collect()
-    return {dt.date.fromisoformat(r["note"][4:]) for r in rows}
+    return {dt.date.fromisoformat(note[4:]) for note in table.notes() if note and note.startswith("day=")}
 
 
 def merge_word_day(table: VersionedTable, word_rows: DataFrame, day: dt.date) -> bool:

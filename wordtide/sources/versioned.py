@@ -23,25 +23,28 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: list | None = None
 
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(posixpath.join(self.root, COMMITS))
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err):
-                return None
-            raise
+    def _commits(self) -> list:
+        """The commit log as (version, note) pairs, read once; it has one row per version."""
+        if self._log is None:
+            try:
+                rows = self.spark.read.parquet(posixpath.join(self.root, COMMITS)).select("version", "note").collect()
+            except AnalysisException as err:
+                if "PATH_NOT_FOUND" not in str(err):
+                    raise
+                rows = []
+            self._log = sorted((r["version"], r["note"]) for r in rows)
+        return self._log
 
     def version(self) -> int:
         """Latest committed version, 0 for a table never written."""
         log = self._commits()
-        if log is None:
-            return 0
-        return log.agg(F.max("version")).first()[0] or 0
+        return log[-1][0] if log else 0
 
-    def notes(self) -> DataFrame | None:
-        """The commit log: version, committed_at, note."""
-        return self._commits()
+    def notes(self) -> list[str]:
+        """The notes of all committed versions, oldest first."""
+        return [note for _, note in self._commits()]
 
     def data_path(self, version: int, part: str = "") -> str:
         return posixpath.join(self.root, f"v={version}", part) if part else posixpath.join(self.root, f"v={version}")
@@ -61,4 +64,5 @@ class VersionedTable:
         row = [(v, dt.datetime.now(dt.timezone.utc), note)]
         log = self.spark.createDataFrame(row, "version int, committed_at timestamp, note string")
         log.coalesce(1).write.mode("append").parquet(posixpath.join(self.root, COMMITS))
+        self._commits().append((v, note))
         return v

@@ -154,3 +154,17 @@ def published_total(spark: SparkSession, sink: FileTransport, topic: str = TOTAL
     if snap is None:
         return None
     return snap.select(F.col("value").cast("string").cast("bigint").alias("n"))
+
+
+def start_word_count_updates(spark: SparkSession, source: Transport, folder: str, checkpoint: str,
+                             name: str = COUNTS_MONITOR, trigger: dict | None = None,
+                             source_options: dict | None = None) -> StreamingQuery:
+    """Record the update-mode output of the per-word count: one batch folder per micro-batch.
+
+    Each micro-batch holds the all-time count of just the words it contained (a
+    null word keeps the count 0), as the console monitor shows it.
+    """
+    decoded = decode_word_stream(read_topic_stream(spark, source, WORDS_TOPIC, **(source_options or {})), view=None)
+    writer = (running_word_counts(decoded).writeStream.queryName(name).outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(batch_writer(folder)))
+    return _with_trigger(writer, trigger).start()
