@@ -14,6 +14,7 @@ from wordtide.operators import post_stats, sketches
 from wordtide.operators import words as W
 from wordtide.operators.posts import archived_posts, record_posts
 from wordtide.operators.selection import match_rules
+from wordtide.plans.sql_parts import ARCHIVE_POSTS, WORD_CLASS, WORD_RE, rule_match
 from wordtide.sources.tables import FILTER_RULES, POST_RECORDS, read_table
 
 
@@ -106,3 +107,105 @@ def hashtag_components(spark: SparkSession, root: str) -> DataFrame:
     from wordtide.operators.graph import hashtag_components as components
 
     return components(_posts(spark, root))
+
+
+# -- DuckDB reference SQL over the landed tables ------------------------------------
+
+HASHTAG_RE = f"(^|[^{WORD_CLASS}])#({WORD_RE})"
+MENTION_RE = f"(^|[^{WORD_CLASS}])@({WORD_RE})"
+
+TOKENIZE_POSTS_SQL = f"""
+WITH {ARCHIVE_POSTS.strip().rstrip(',')}
+SELECT id AS post_id, "partition", "offset", CAST(generate_subscripts(ws, 1) - 1 AS INTEGER) AS position,
+       unnest(ws) AS word
+FROM (SELECT id, "partition", "offset", regexp_extract_all(text, '{WORD_RE}') AS ws FROM pr_valid)
+"""
+
+ARCHIVE_WORD_COUNTS_SQL = f"""
+WITH {ARCHIVE_POSTS},
+per_post AS (SELECT id, w, count(*) AS k FROM posts, unnest(regexp_extract_all(text, '{WORD_RE}')) t(w) GROUP BY 1, 2)
+SELECT w AS word, CAST(sum(k) AS BIGINT) AS n, count(*) AS posts FROM per_post GROUP BY 1
+"""
+
+WORDS_PER_POST_SQL = f"""
+WITH {ARCHIVE_POSTS}
+SELECT id AS post_id, len(ws) AS words, len(list_distinct(ws)) AS distinct_words, length(text) AS chars
+FROM (SELECT id, text, regexp_extract_all(text, '{WORD_RE}') AS ws FROM posts)
+"""
+
+HASHTAG_COUNTS_SQL = f"""
+WITH {ARCHIVE_POSTS},
+per_post AS (SELECT id, lower(h) AS hashtag, count(*) AS k
+             FROM posts, unnest(regexp_extract_all(text, '{HASHTAG_RE}', 2)) t(h) GROUP BY 1, 2)
+SELECT hashtag, CAST(sum(k) AS BIGINT) AS n, count(*) AS posts FROM per_post GROUP BY 1
+"""
+
+MENTION_COUNTS_SQL = f"""
+WITH {ARCHIVE_POSTS},
+per_post AS (SELECT id, lower(h) AS handle, starts_with(text, 'RT @') AS rt, count(*) AS k
+             FROM posts, unnest(regexp_extract_all(text, '{MENTION_RE}', 2)) t(h) GROUP BY 1, 2, 3)
+SELECT handle, CAST(sum(k) AS BIGINT) AS n, count(*) AS posts, count(*) FILTER (WHERE rt) AS reposts
+FROM per_post GROUP BY 1
+"""
+
+URL_HOST_COUNTS_SQL = f"""
+WITH {ARCHIVE_POSTS},
+links AS (SELECT id, lower(rtrim(h, '.')) AS host
+          FROM posts, unnest(regexp_extract_all(text, '(?i)https?://([A-Za-z0-9.-]*)', 1)) t(h)),
+per_post AS (SELECT id, host, count(*) AS k FROM links WHERE host <> '' GROUP BY 1, 2)
+SELECT host, CAST(sum(k) AS BIGINT) AS n, count(*) AS posts FROM per_post GROUP BY 1
+"""
+
+_TAGGED = f"""
+tagged AS (SELECT DISTINCT r.tag, p.id, p.text FROM posts p JOIN filter_rules r ON {rule_match('p.text')})
+"""
+
+POSTS_PER_TAG_SQL = f"""
+WITH {ARCHIVE_POSTS}, {_TAGGED}
+SELECT r.tag, count(t.id) AS posts,
+       CAST(coalesce(sum(len(regexp_extract_all(t.text, '{WORD_RE}'))), 0) AS BIGINT) AS words
+FROM (SELECT DISTINCT tag FROM filter_rules) r LEFT JOIN tagged t ON r.tag = t.tag
+GROUP BY r.tag
+"""
+
+WORD_COUNTS_BY_TAG_SQL = f"""
+WITH {ARCHIVE_POSTS}, {_TAGGED}
+SELECT tag, w AS word, count(*) AS n FROM tagged, unnest(regexp_extract_all(text, '{WORD_RE}')) t(w) GROUP BY 1, 2
+"""
+
+RULE_OVERLAP_SQL = f"""
+WITH {ARCHIVE_POSTS}, {_TAGGED}
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts
+FROM tagged a JOIN tagged b ON a.id = b.id AND a.tag < b.tag
+GROUP BY 1, 2
+"""
+
+TF_IDF_WORDS_SQL = f"""
+WITH {ARCHIVE_POSTS},
+pw AS (SELECT id, w, count(*) AS k FROM posts, unnest(regexp_extract_all(text, '{WORD_RE}')) t(w) GROUP BY 1, 2),
+lens AS (SELECT id, sum(k) AS l FROM pw GROUP BY 1),
+dfs AS (SELECT w, count(*) AS df FROM pw GROUP BY 1),
+total AS (SELECT count(*) AS n FROM posts)
+SELECT pw.id AS post_id, pw.w AS word, pw.k / lens.l AS tf, ln(total.n / dfs.df) AS idf,
+       (pw.k / lens.l) * ln(total.n / dfs.df) AS tfidf
+FROM pw JOIN lens USING (id) JOIN dfs USING (w) CROSS JOIN total
+"""
+
+WORD_COOCCURRENCE_SQL = f"""
+WITH {ARCHIVE_POSTS},
+pw AS (SELECT DISTINCT id, w FROM posts, unnest(regexp_extract_all(text, '{WORD_RE}')) t(w))
+SELECT a.w AS word_a, b.w AS word_b, count(*) AS posts
+FROM pw a JOIN pw b ON a.id = b.id AND a.w < b.w
+GROUP BY 1, 2 HAVING count(*) >= 50
+"""
+
+NEAR_DUPLICATE_POSTS_SQL = f"""
+WITH {ARCHIVE_POSTS},
+sets AS (SELECT id, list_distinct(list_transform(regexp_extract_all(text, '{WORD_RE}'), lambda x: lower(x))) AS ws
+         FROM posts),
+big AS (SELECT id, ws, len(ws) AS s FROM sets WHERE len(ws) >= 5),
+pairs AS (SELECT a.id AS id_a, b.id AS id_b,
+                 len(list_intersect(a.ws, b.ws)) / len(list_distinct(list_concat(a.ws, b.ws))) AS jaccard
+          FROM big a JOIN big b ON a.id < b.id AND b.s >= 0.8 * a.s - 1e-9 AND a.s >= 0.8 * b.s - 1e-9)
+SELECT id_a, id_b, jaccard FROM pairs WHERE jaccard >= 0.8
+"""

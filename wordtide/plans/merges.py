@@ -61,3 +61,29 @@ def post_language_model(spark: SparkSession, root: str) -> DataFrame:
 def merge_day(spark: SparkSession, target: str, word_records: DataFrame, day: dt.date) -> bool:
     """Merge one day of raw word records into the count table at ``target``."""
     return upserts.merge_word_day(VersionedTable(spark, target), topic_words(word_records), day)
+
+
+# -- DuckDB reference SQL over the landed tables ------------------------------------
+
+WORD_COUNTS_UPSERT_SQL = """
+SELECT decode(value) AS word, count(*) AS n, max(CAST(timezone('UTC', "timestamp") AS DATE)) AS last_day
+FROM word_records WHERE value IS NOT NULL GROUP BY 1
+"""
+
+ARCHIVE_UPSERT_SQL = """
+WITH recs AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM post_records),
+pj AS (SELECT "partition", "offset", "timestamp",
+              CASE WHEN json_valid(decode(value)) THEN decode(value)::JSON END AS j FROM recs),
+valid AS (SELECT json_extract_string(j, '$.data.id') AS post_id, json_extract_string(j, '$.data.text') AS text,
+                 CASE WHEN json_type(j, '$.data.lang') = 'VARCHAR' THEN json_extract_string(j, '$.data.lang') END AS lang,
+                 CASE WHEN json_type(j, '$.data.created_at') = 'VARCHAR'
+                      THEN TRY_CAST(json_extract_string(j, '$.data.created_at') AS TIMESTAMPTZ) END AS created_at,
+                 "partition", "offset", "timestamp"
+          FROM pj
+          WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.data.id') = 'VARCHAR'
+            AND json_type(j, '$.data.text') = 'VARCHAR')
+SELECT post_id, arg_min(text, ("partition", "offset")) AS text, arg_min_null(lang, ("partition", "offset")) AS lang,
+       arg_min_null(created_at, ("partition", "offset")) AS created_at, min("timestamp") AS first_archived,
+       max("timestamp") AS last_archived, count(*) AS copies
+FROM valid GROUP BY post_id
+"""

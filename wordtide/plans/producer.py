@@ -19,6 +19,7 @@ from wordtide.operators.topic_health import posts_without_words
 from wordtide.operators.words import explode_words
 from wordtide.plans import ingest
 from wordtide.plans.search import default_as_of
+from wordtide.plans.sql_parts import ARCHIVE_POSTS, FEED_LINES_PARSED, WORD_RE, rule_match
 from wordtide.session import run_dir
 from wordtide.sources.tables import (
     FEED_LINES,
@@ -88,3 +89,35 @@ def republish_missing_words(spark: SparkSession, root: str) -> DataFrame:
     word_rows = explode_words(missing)
     write_records(encode_records(word_rows, "word", "post_id"), transport, WORDS_TOPIC)
     return _published(spark, transport, 1)
+
+
+# -- DuckDB reference SQL over the landed tables ------------------------------------
+
+INGEST_FEED_SQL = f"""
+WITH {FEED_LINES_PARSED},
+kept AS (SELECT line_id, id, text FROM fl_valid v
+         WHERE EXISTS (SELECT 1 FROM filter_rules r WHERE {rule_match('v.text')})
+         ORDER BY line_id LIMIT 100)
+SELECT id AS post_id, w AS word FROM kept, unnest(regexp_extract_all(text, '{WORD_RE}')) t(w)
+"""
+
+INGEST_SEARCH_SQL = f"""
+WITH a AS (SELECT CAST(CAST(timezone('UTC', max(created_at)) AS DATE) + 1 AS TIMESTAMP) AS as_of FROM search_posts),
+kept AS (SELECT p.id, p.text FROM search_posts p, a
+         WHERE p.text IS NOT NULL AND timezone('UTC', p.created_at) >= a.as_of - INTERVAL 7 DAY
+           AND timezone('UTC', p.created_at) < a.as_of
+           AND EXISTS (SELECT 1 FROM filter_rules r WHERE {rule_match('p.text')})
+         ORDER BY p.created_at DESC, p.id LIMIT 100)
+SELECT id AS post_id, w AS word FROM kept, unnest(regexp_extract_all(text, '{WORD_RE}')) t(w)
+"""
+
+INGEST_WITH_FALLBACK_SQL = f"""
+SELECT 'feed' AS source, post_id, word FROM ({INGEST_FEED_SQL})
+"""
+
+REPUBLISH_MISSING_WORDS_SQL = f"""
+WITH {ARCHIVE_POSTS},
+keys AS (SELECT DISTINCT decode(key) AS id FROM word_records WHERE key IS NOT NULL)
+SELECT p.id AS post_id, w AS word
+FROM (SELECT * FROM posts ANTI JOIN keys USING (id)) p, unnest(regexp_extract_all(p.text, '{WORD_RE}')) t(w)
+"""

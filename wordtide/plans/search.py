@@ -13,6 +13,7 @@ from wordtide.operators.posts import format_posts as _format_posts
 from wordtide.operators.posts import parse_posts, quarantine_lines, serialize_posts as _serialize_posts, split_lines
 from wordtide.operators.selection import match_rules as _match_rules
 from wordtide.operators.selection import rule_predicate, search_recent as _search_recent, take_first as _take_first
+from wordtide.plans.sql_parts import BLANK_RE, FEED_LINES_PARSED, WORD_RE, rule_match
 from wordtide.sources.tables import FEED_LINES, FILTER_RULES, SEARCH_POSTS, read_table
 
 FEED_MEMBERS = {"created_at_text": "$.data.created_at"}
@@ -136,3 +137,131 @@ def repeated_feed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Feed values delivered on more than one line."""
     parsed = split_lines(read_table(spark, root, FEED_LINES))
     return stream_stats.repeated_lines(parsed)
+
+
+# -- DuckDB reference SQL over the landed tables ------------------------------------
+
+MATCH_RULES_SQL = f"""
+SELECT p.id, any_value(p.text) AS text, list_sort(list_distinct(list(r.tag))) AS tags
+FROM search_posts p JOIN filter_rules r ON {rule_match('p.text')}
+GROUP BY p.id
+"""
+
+SEARCH_RECENT_SQL = f"""
+WITH a AS (SELECT CAST(CAST(timezone('UTC', max(created_at)) AS DATE) + 1 AS TIMESTAMP) AS as_of FROM search_posts)
+SELECT id, created_at, text, CAST(row_number() OVER (ORDER BY created_at DESC, id) AS INTEGER) AS rank
+FROM search_posts p, a
+WHERE p.text IS NOT NULL AND timezone('UTC', p.created_at) >= a.as_of - INTERVAL 7 DAY
+  AND timezone('UTC', p.created_at) < a.as_of
+  AND EXISTS (SELECT 1 FROM filter_rules r WHERE {rule_match('p.text')})
+QUALIFY rank <= 100
+"""
+
+FORMAT_POSTS_SQL = """
+SELECT id, 'id=' || id || ' text=''' || coalesce(text, 'null') || '''' AS line FROM search_posts
+"""
+
+LANG_DISTRIBUTION_SQL = """
+SELECT lang, count(*) AS posts, count(*) / sum(count(*)) OVER () AS share FROM search_posts GROUP BY lang
+"""
+
+POST_LENGTH_BY_LANG_SQL = f"""
+SELECT lang, count(*) AS posts, avg(len(ws)) AS avg_words, max(len(ws)) AS max_words, avg(length(text)) AS avg_chars
+FROM (SELECT lang, text, regexp_extract_all(text, '{WORD_RE}') AS ws FROM search_posts WHERE text IS NOT NULL)
+GROUP BY lang
+"""
+
+RETWEET_SHARE_SQL = """
+SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, count(*) AS posts,
+       count(*) FILTER (WHERE starts_with(text, 'RT @')) AS reposts,
+       count(*) FILTER (WHERE starts_with(text, 'RT @')) / count(*) AS share
+FROM search_posts WHERE text IS NOT NULL GROUP BY 1
+"""
+
+WORD_COUNTS_BY_LANG_SQL = f"""
+WITH per_post AS (SELECT id, lang, w, count(*) AS k
+                  FROM search_posts, unnest(regexp_extract_all(text, '{WORD_RE}')) t(w)
+                  WHERE text IS NOT NULL GROUP BY 1, 2, 3)
+SELECT lang, w AS word, CAST(sum(k) AS BIGINT) AS n, count(*) AS posts FROM per_post GROUP BY 1, 2
+"""
+
+POSTS_PER_HOUR_SQL = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', created_at)) AS hour, lang, count(*) AS posts,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM filter_rules r WHERE {rule_match('p.text')})) AS with_rule
+FROM search_posts p GROUP BY 1, 2
+"""
+
+PARSE_FEED_SQL = f"""
+WITH {FEED_LINES_PARSED}
+SELECT line_id, id, text, value AS raw FROM fl_valid
+"""
+
+QUARANTINE_FEED_LINES_SQL = f"""
+WITH {FEED_LINES_PARSED.split('fl_valid AS')[0].strip().rstrip(',')}
+SELECT line_id, value,
+       CASE WHEN value IS NULL OR regexp_matches(value, '{BLANK_RE}') THEN 'blank'
+            WHEN coalesce(json_type(j), '') <> 'OBJECT' THEN 'malformed'
+            WHEN coalesce(json_type(j, '$.data'), '') <> 'OBJECT' THEN 'no_data'
+            WHEN coalesce(json_type(j, '$.data.id'), '') <> 'VARCHAR' THEN 'no_id'
+            WHEN coalesce(json_type(j, '$.data.text'), '') <> 'VARCHAR' THEN 'no_text' END AS reason
+FROM fl_json
+WHERE reason IS NOT NULL
+"""
+
+TAKE_FIRST_SQL = f"""
+WITH {FEED_LINES_PARSED}
+SELECT v.line_id, any_value(v.id) AS id, any_value(v.text) AS text, list_sort(list_distinct(list(r.tag))) AS tags
+FROM fl_valid v JOIN filter_rules r ON {rule_match('v.text')}
+GROUP BY v.line_id ORDER BY v.line_id LIMIT 100
+"""
+
+FEED_LATENCY_BY_DAY_SQL = f"""
+WITH {FEED_LINES_PARSED},
+timed AS (SELECT landed_at, TRY_CAST(json_extract_string(j, '$.data.created_at') AS TIMESTAMPTZ) AS created FROM fl_valid),
+lags AS (SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, (epoch_us(landed_at) - epoch_us(created)) / 1e6 AS lag
+         FROM timed WHERE created IS NOT NULL)
+SELECT day, count(*) AS lines, count(*) FILTER (WHERE lag > 3600) AS late, max(lag) AS max_lag_seconds,
+       avg(lag) AS avg_lag_seconds
+FROM lags GROUP BY day
+"""
+
+TAG_VOLUME_BY_DAY_SQL = f"""
+WITH {FEED_LINES_PARSED},
+timed AS (SELECT id, text, TRY_CAST(json_extract_string(j, '$.data.created_at') AS TIMESTAMPTZ) AS created FROM fl_valid)
+SELECT r.tag, CAST(timezone('UTC', v.created) AS DATE) AS day, count(DISTINCT v.id) AS posts
+FROM timed v JOIN filter_rules r ON {rule_match('v.text')}
+WHERE v.created IS NOT NULL
+GROUP BY 1, 2
+"""
+
+REPORTED_VS_MATCHED_TAGS_SQL = f"""
+WITH {FEED_LINES_PARSED},
+reported AS (SELECT line_id,
+                    list_distinct(list_filter(coalesce(json_extract_string(j, '$.matching_rules[*].tag'), []),
+                                              lambda x: x IS NOT NULL)) AS rep
+             FROM fl_valid),
+matched AS (SELECT v.line_id, list_distinct(list(r.tag)) AS mat
+            FROM fl_valid v JOIN filter_rules r ON {rule_match('v.text')} GROUP BY 1),
+per_line AS (SELECT v.line_id, coalesce(p.rep, []) AS rep, coalesce(m.mat, []) AS mat
+             FROM fl_valid v LEFT JOIN reported p USING (line_id) LEFT JOIN matched m USING (line_id)),
+flags AS (SELECT tag, list_contains(rep, tag) AS r, list_contains(mat, tag) AS m
+          FROM per_line, unnest(list_distinct(list_concat(rep, mat))) t(tag)),
+counts AS (SELECT tag, count(*) FILTER (WHERE r) AS reported, count(*) FILTER (WHERE m) AS matched,
+                  count(*) FILTER (WHERE r AND m) AS "both", count(*) FILTER (WHERE r AND NOT m) AS reported_only,
+                  count(*) FILTER (WHERE m AND NOT r) AS matched_only
+           FROM flags GROUP BY tag),
+tags AS (SELECT tag FROM counts UNION SELECT tag FROM filter_rules)
+SELECT t.tag, coalesce(reported, 0) AS reported, coalesce(matched, 0) AS matched, coalesce("both", 0) AS "both",
+       coalesce(reported_only, 0) AS reported_only, coalesce(matched_only, 0) AS matched_only
+FROM tags t LEFT JOIN counts c USING (tag)
+"""
+
+REPEATED_FEED_LINES_SQL = f"""
+WITH {FEED_LINES_PARSED},
+lines AS (SELECT f.line_id, regexp_replace(f.value, '^[\\t\\n\\x{{0B}}\\f\\r\\x{{85}}\\p{{Z}}]+|[\\t\\n\\x{{0B}}\\f\\r\\x{{85}}\\p{{Z}}]+$', '', 'g') AS v,
+                 v.line_id IS NOT NULL AS valid
+          FROM feed_lines f LEFT JOIN fl_valid v USING (line_id)
+          WHERE NOT regexp_matches(f.value, '{BLANK_RE}'))
+SELECT min(line_id) AS first_line_id, max(line_id) AS last_line_id, count(*) AS copies, bool_or(valid) AS valid
+FROM lines GROUP BY v HAVING count(*) >= 2
+"""

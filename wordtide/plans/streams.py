@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.rules import collect_rules
+from wordtide.plans.sql_parts import FEED_LINES_PARSED, WORD_CLASS, WORD_RE, rule_match
 from wordtide.session import run_dir
 from wordtide.sources.tables import (
     FEED_LINES,
@@ -151,3 +152,55 @@ def trending_words_stream(spark: SparkSession, root: str, min_count: int = 20) -
     if out is None:
         return _empty(spark, "window_start timestamp, word string, n bigint")
     return latest_per_key(out, ["window_start", "word"]).where(F.col("n") >= min_count)
+
+
+# -- DuckDB reference SQL over the landed tables ------------------------------------
+
+COUNT_WORDS_STREAM_SQL = """
+SELECT decode(value) AS word, count(decode(value)) AS n FROM word_records GROUP BY 1
+"""
+
+TOTAL_WORDS_STREAM_SQL = """
+SELECT count(value) AS n FROM word_records
+"""
+
+HASHTAG_COUNTS_STREAM_SQL = f"""
+WITH pj AS (SELECT CASE WHEN json_valid(decode(value)) THEN decode(value)::JSON END AS j FROM post_records)
+SELECT lower(h) AS hashtag, count(*) AS n
+FROM pj, unnest(regexp_extract_all(json_extract_string(j, '$.data.text'),
+                '(^|[^{WORD_CLASS}])#({WORD_RE})', 2)) t(h)
+WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.data.text') = 'VARCHAR'
+GROUP BY 1
+"""
+
+POSTS_PER_TAG_STREAM_SQL = f"""
+WITH {FEED_LINES_PARSED}
+SELECT r.tag, count(*) AS posts FROM fl_valid v JOIN filter_rules r ON {rule_match('v.text')} GROUP BY 1
+"""
+
+PARSE_FEED_STREAM_SQL = f"""
+WITH {FEED_LINES_PARSED}
+SELECT line_id, id, text, value AS raw FROM fl_valid
+"""
+
+INGEST_FEED_STREAM_SQL = f"""
+WITH {FEED_LINES_PARSED}
+SELECT id AS post_id, w AS word
+FROM fl_valid v, unnest(regexp_extract_all(v.text, '{WORD_RE}')) t(w)
+WHERE EXISTS (SELECT 1 FROM filter_rules r WHERE {rule_match('v.text')})
+"""
+
+HOURLY_WORD_COUNTS_STREAM_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', "timestamp")) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, timezone('UTC', "timestamp")) + INTERVAL 1 HOUR AS window_end,
+       decode(value) AS word, count(*) AS n
+FROM word_records WHERE value IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+WORD_COUNT_UPDATES_STREAM_SQL = """
+WITH ordered AS (SELECT decode(value) AS word,
+                        (row_number() OVER (ORDER BY "partition", "offset") - 1) // 500000 AS batch_id
+                 FROM word_records),
+per_batch AS (SELECT batch_id, word, count(word) AS c FROM ordered GROUP BY 1, 2)
+SELECT batch_id, word, CAST(sum(c) OVER (PARTITION BY word ORDER BY batch_id) AS BIGINT) AS n FROM per_batch
+"""

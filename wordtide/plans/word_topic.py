@@ -15,7 +15,8 @@ from wordtide.operators import sketches, topic_health
 from wordtide.operators import words as W
 from wordtide.operators.posts import record_posts
 from wordtide.sources.tables import COUNTS_TOPIC, TOTAL_TOPIC, WORD_RECORDS, POST_RECORDS, read_table
-from wordtide.sources.topics import encode_records, HEADERS_TYPE
+from wordtide.sources.topics import HEADERS_TYPE, encode_records
+from wordtide.plans.sql_parts import WORD_RE
 
 
 def _words(spark: SparkSession, root: str) -> DataFrame:
@@ -141,3 +142,93 @@ def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, root: str, phi: float = 0.001, eps: float = 0.0001) -> DataFrame:
     """Heavy-hitter words (at least phi of all records), counts within eps of all records."""
     return sketches.heavy_hitters(_words(spark, root), "word", phi, eps)
+
+
+# -- DuckDB reference SQL over the landed tables ------------------------------------
+
+WORD_COUNTS_SQL = """
+SELECT decode(value) AS word, count(decode(value)) AS n FROM word_records GROUP BY 1
+"""
+
+TOTAL_WORDS_SQL = """
+SELECT count(value) AS n FROM word_records
+"""
+
+DISTINCT_WORDS_SQL = """
+SELECT count(DISTINCT decode(value)) AS n FROM word_records
+"""
+
+FOLDED_WORD_COUNTS_SQL = """
+SELECT nfc_normalize(lower(w)) AS word, count(*) AS n, count(DISTINCT w) AS variants
+FROM (SELECT decode(value) AS w FROM word_records WHERE value IS NOT NULL)
+GROUP BY 1
+"""
+
+TOP_WORDS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
+FROM (SELECT decode(value) AS word, count(*) AS n FROM word_records WHERE value IS NOT NULL GROUP BY 1)
+QUALIFY rank <= 100
+"""
+
+TOP_WORDS_PER_DAY_SQL = """
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
+FROM (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, decode(value) AS word, count(*) AS n
+      FROM word_records WHERE value IS NOT NULL GROUP BY 1, 2)
+QUALIFY rank <= 10
+"""
+
+NEW_WORDS_PER_DAY_SQL = """
+WITH firsts AS (SELECT decode(value) AS w, min("timestamp") AS t FROM word_records WHERE value IS NOT NULL GROUP BY 1),
+     per_day AS (SELECT CAST(timezone('UTC', t) AS DATE) AS day, count(*) AS new_words FROM firsts GROUP BY 1)
+SELECT day, new_words, CAST(sum(new_words) OVER (ORDER BY day) AS BIGINT) AS vocabulary FROM per_day
+"""
+
+WORD_COUNTS_BETWEEN_SQL = """
+SELECT decode(value) AS word, count(*) AS n FROM word_records
+WHERE value IS NOT NULL AND "timestamp" >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+  AND "timestamp" < TIMESTAMPTZ '2024-01-16 00:00:00+00'
+GROUP BY 1
+"""
+
+OFFSET_GAPS_SQL = """
+WITH present AS (
+  SELECT DISTINCT topic, "partition", "offset" FROM (
+    SELECT topic, "partition", "offset" FROM post_records
+    UNION ALL SELECT topic, "partition", "offset" FROM word_records)),
+  nexts AS (SELECT *, lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt FROM present)
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS size
+FROM nexts WHERE nxt - "offset" > 1
+"""
+
+ENCODE_COUNT_RECORDS_SQL = """
+SELECT 'counts-per-words' AS topic, encode(word) AS key, encode(CAST(n AS VARCHAR)) AS value
+FROM (SELECT decode(value) AS word, count(*) AS n FROM word_records WHERE value IS NOT NULL GROUP BY 1)
+UNION ALL
+SELECT 'word-count' AS topic, NULL AS key, encode(CAST(count(value) AS VARCHAR)) AS value FROM word_records
+"""
+
+RECONCILE_ARCHIVE_WORDS_SQL = f"""
+WITH pr_json AS (
+  SELECT "partition", "offset", CASE WHEN json_valid(decode(value)) THEN decode(value)::JSON END AS j
+  FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM post_records)),
+archived AS (
+  SELECT json_extract_string(j, '$.data.id') AS id, json_extract_string(j, '$.data.text') AS text, "partition", "offset"
+  FROM pr_json
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.data.id') = 'VARCHAR' AND json_type(j, '$.data.text') = 'VARCHAR'),
+per_post AS (
+  SELECT id AS post_id, count(*) AS copies,
+         len(regexp_extract_all(arg_min(text, ("partition", "offset")), '{WORD_RE}')) AS words
+  FROM archived GROUP BY id),
+published AS (
+  SELECT decode(key) AS post_id, count(*) AS published
+  FROM (SELECT DISTINCT ON (topic, "partition", "offset") key, value FROM word_records)
+  WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY 1),
+joined AS (
+  SELECT coalesce(a.post_id, p.post_id) AS post_id, coalesce(a.copies, 0) AS copies,
+         coalesce(a.copies, 0) * coalesce(a.words, 0) AS expected, coalesce(p.published, 0) AS published
+  FROM per_post a FULL OUTER JOIN published p ON a.post_id = p.post_id)
+SELECT post_id, copies, expected, published,
+       CASE WHEN copies = 0 THEN 'orphan' WHEN published = expected THEN 'ok' WHEN published = 0 THEN 'missing'
+            WHEN published < expected THEN 'short' ELSE 'excess' END AS status
+FROM joined
+"""

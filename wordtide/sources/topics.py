@@ -92,7 +92,9 @@ def read_topic(spark: SparkSession, transport: Transport, topics: str | list[str
         return reader.load().select(*[f.name for f in schema.fields])
     frames = []
     for name in names:
-        df = spark.read.parquet(transport.location(name))
+        folder, pattern = transport._stream_location(name)
+        reader = spark.read.option("pathGlobFilter", pattern) if pattern else spark.read.option("recursiveFileLookup", "true")
+        df = reader.parquet(folder)
         cols = [F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
                 for f in schema.fields]
         frames.append(df.select(*cols))
@@ -118,6 +120,9 @@ def read_topic_stream(spark: SparkSession, transport: Transport, topic: str, **o
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
+    else:
+        # Landing folders may nest files in any layout (dates, hours, batches).
+        reader = reader.option("recursiveFileLookup", "true")
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.parquet(folder).select(*RECORD_COLUMNS)
