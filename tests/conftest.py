@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 import math
 import os
 import tempfile
@@ -80,6 +81,8 @@ def assert_same_rows(df, root: str, sql: str) -> None:
     cols, got = rows_of_spark(df)
     ref_cols, want = rows_of_sql(root, sql)
     assert cols == ref_cols
-    missing = [r for r in want if r not in set(got)][:5]
-    extra = [r for r in got if r not in set(want)][:5]
-    assert got == want, f"{len(got)} rows vs {len(want)} expected; missing {missing}; unexpected {extra}"
+    if got != want:
+        g, w = Counter(got), Counter(want)
+        missing = list((w - g).elements())[:5]
+        extra = list((g - w).elements())[:5]
+        raise AssertionError(f"{len(got)} rows vs {len(want)} expected; missing {missing}; unexpected {extra}")

@@ -38,6 +38,11 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(_col(text), F.lit(WORD_PATTERN), 0)
 
 
+def tokenize(text: Column | str) -> Column:
+    """The words of a post text, as an array (the tokenizer every job shares)."""
+    return words(text)
+
+
 def word_count(text: Column | str) -> Column:
     """Number of word occurrences in ``text`` (0 for text without words)."""
     return F.coalesce(F.size(words(text)), F.lit(0))

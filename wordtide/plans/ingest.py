@@ -61,12 +61,21 @@ def archive_and_publish(selected: DataFrame, transport: Transport) -> int:
     count = kept.count()
     if count == 0:
         return 0
-    write_records(encode_records(kept, "raw"), transport, POSTS_TOPIC)
-    word_rows = explode_words(kept)
-    write_records(encode_records(word_rows, "word", "post_id"), transport, WORDS_TOPIC)
+    archive_posts(kept, transport)
+    publish_words(explode_words(kept), transport)
     return count
 
 
+def archive_posts(envelopes: DataFrame, transport: Transport, topic: str = POSTS_TOPIC, raw: str = "raw") -> None:
+    """Append one keyless record per post to the archive topic, the envelope JSON as value."""
+    write_records(encode_records(envelopes, raw), transport, topic)
+
+
+def publish_words(word_rows: DataFrame, transport: Transport, topic: str = WORDS_TOPIC) -> None:
+    """Append one record per word occurrence (post_id, word), keyed by post id."""
+    write_records(encode_records(word_rows, "word", "post_id"), transport, topic)
+
+
 def ingest_feed(lines: DataFrame, rules, transport: Transport, limit: int | None = 100) -> IngestResult:
     """Batch producer over landed feed lines."""
     return IngestResult("feed", archive_and_publish(select_feed_posts(lines, rules, limit), transport))
@@ -93,6 +102,17 @@ def ingest_with_fallback(spark: SparkSession, feed_location: str, open_search, r
     return IngestResult(source, archive_and_publish(selected, transport))
 
 
+def run_ingest(spark: SparkSession, source: str, rules, transport: Transport, limit: int | None = 100,
+               feed_location: str | None = None, open_search=None, as_of=None,
+               lookback: dt.timedelta = dt.timedelta(days=7)) -> IngestResult:
+    """One producer run: ``source`` is "feed", "search" or "auto" (feed if it exists, else search)."""
+    if source == "feed":
+        return ingest_feed(spark.read.parquet(feed_location), rules, transport, limit)
+    if source == "search":
+        return ingest_search(open_search(), rules, transport, as_of, lookback, limit)
+    return ingest_with_fallback(spark, feed_location, open_search, rules, transport, as_of, lookback, limit)
+
+
 def published_words(spark: SparkSession, transport: Transport) -> DataFrame:
     """The word topic read back as (post_id, word)."""
     recs = read_topic(spark, transport, WORDS_TOPIC)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FEED_LINES = "feed_lines"
@@ -46,3 +47,24 @@ def read_table_stream(spark: SparkSession, root: str, name: str, schema: T.Struc
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.parquet(root)
+
+
+def read_feed(spark: SparkSession, path: str, streaming: bool = False, fmt: str = "text", **options) -> DataFrame:
+    """Read landed feed lines, one JSON envelope per line.
+
+    ``fmt="text"`` reads raw JSON-lines files (column ``value``, plus ``source_file``);
+    ``fmt="parquet"`` reads a landed line table such as ``feed_lines``.  With
+    ``streaming`` the folder is watched and new files become new micro-batches.
+    """
+    if fmt == "text":
+        reader = spark.readStream if streaming else spark.read
+        for k, v in options.items():
+            reader = reader.option(k, v)
+        return reader.text(path).withColumn("source_file", F.input_file_name())
+    if streaming:
+        schema = spark.read.parquet(path).schema
+        reader = spark.readStream.schema(schema)
+        for k, v in options.items():
+            reader = reader.option(k, v)
+        return reader.parquet(path)
+    return spark.read.parquet(path)

@@ -205,3 +205,10 @@ def write_records_stream(encoded: DataFrame, transport: Transport, topic: str, c
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+def replay_topics(spark: SparkSession, transport: Transport, topics: list[str]) -> DataFrame:
+    """Every record of ``topics`` from the beginning: metadata, key and value as text, headers."""
+    recs = read_topic(spark, transport, topics, headers=True)
+    return recs.select("topic", "partition", "offset", "timestamp", "timestampType",
+                       decode_utf8("key").alias("key"), decode_utf8("value").alias("value"), "headers")
