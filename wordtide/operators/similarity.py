@@ -5,8 +5,8 @@ post or one large group of copies land in a single task.
 
 Co-occurrence counts pairs of words per post.  A pair can reach ``min_posts`` only
 if both words do, so posts are first cut down to their frequent words (the
-Apriori principle).  A post's frequent words are then split into hash chunks of
-bounded size, and pairs are generated per pair of chunks, so a very long post is
+Apriori principle).  A long post's sorted frequent words are then cut into chunks
+of bounded size, and pairs are generated per pair of chunks, so a very long post is
 spread over many tasks; the pair counts are combined map-side before the shuffle.
 
 Near-duplicates use prefix filtering: with words ordered from rarest to most
@@ -38,19 +38,25 @@ def cooccurring_pairs(posts: DataFrame, min_posts: int = 50, chunk: int = PAIR_C
     post_words = posts.select(F.col("id").alias("post_id"), F.explode(F.array_distinct(words("text"))).alias("word"))
     frequent = post_words.groupBy("word").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= min_posts)
     kept = post_words.join(frequent.select("word"), "word")
-    sizes = (kept.groupBy("post_id").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2)
-             .withColumn("chunks", F.ceil(F.col("k") / F.lit(chunk)).cast("int")))
-    chunked = kept.join(sizes.select("post_id", "chunks"), "post_id").withColumn(
-        "c", F.pmod(F.xxhash64("word"), F.col("chunks")).cast("int"))
-    units = chunked.groupBy("post_id", "c").agg(F.collect_list("word").alias("ws"))
-    unit_pairs = (sizes.select("post_id", "chunks", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("c1"))
-                  .select("post_id", "c1", F.explode(F.sequence(F.col("c1"), F.col("chunks") - 1)).alias("c2")))
-    left = units.select("post_id", F.col("c").alias("c1"), F.col("ws").alias("ws1"))
-    right = units.select("post_id", F.col("c").alias("c2"), F.col("ws").alias("ws2"))
-    joined = unit_pairs.join(left, ["post_id", "c1"]).join(right, ["post_id", "c2"])
-    pairs = joined.select(F.explode(F.expr(
+    # A post's frequent words, sorted; the array is never larger than the post's own text.
+    per_post = kept.groupBy("post_id").agg(F.array_sort(F.collect_list("word")).alias("ws")).where(F.size("ws") >= 2)
+    per_post = per_post.withColumn("chunks", F.ceil(F.size("ws") / F.lit(chunk)).cast("int"))
+    pair = F.expr(
         "flatten(transform(ws1, a -> transform(filter(ws2, b -> c1 < c2 OR b > a), "
-        "b -> named_struct('word_a', least(a, b), 'word_b', greatest(a, b)))))")).alias("p"))
+        "b -> named_struct('word_a', least(a, b), 'word_b', greatest(a, b)))))")
+    # A post of up to ``chunk`` frequent words is paired where it sits.
+    single = per_post.where(F.col("chunks") == 1).select(
+        F.lit(0).alias("c1"), F.lit(0).alias("c2"), F.col("ws").alias("ws1"), F.col("ws").alias("ws2"))
+    # A longer post is cut into chunks; each pair of chunks (c1 <= c2) becomes a unit,
+    # and the units are dealt over the cluster before their pairs are generated.
+    long_posts = per_post.where(F.col("chunks") > 1)
+    units = long_posts.select("post_id", "ws", "chunks", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("c1"))
+    units = units.select("post_id", "ws", "c1", F.explode(F.sequence(F.col("c1"), F.col("chunks") - 1)).alias("c2"))
+    units = units.select(
+        "post_id", "c1", "c2",
+        F.slice("ws", F.col("c1") * chunk + 1, chunk).alias("ws1"),
+        F.slice("ws", F.col("c2") * chunk + 1, chunk).alias("ws2")).repartition("post_id", "c1", "c2")
+    pairs = single.select(F.explode(pair).alias("p")).unionByName(units.select(F.explode(pair).alias("p")))
     counts = pairs.groupBy("p.word_a", "p.word_b").agg(F.count(F.lit(1)).alias("posts"))
     return counts.where(F.col("posts") >= min_posts)
 

@@ -32,9 +32,26 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry post text; parsing and regular expressions dominate their jobs.
+TEXT_TABLES = {FEED_LINES, SEARCH_POSTS, POST_RECORDS}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores over all of them.
+
+    A landed file written as one row group is read by one task; when the work per row
+    is heavy (JSON parsing, regular expressions) the rows are dealt round-robin to all
+    cores first.  A large table already has more splits than cores and is left as is,
+    so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the landed table ``name`` from ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    """Read the landed table ``name`` from ``root`` (text tables spread over all cores)."""
+    df = spark.read.parquet(table_path(root, name))
+    return spread(df) if name in TEXT_TABLES else df
 
 
 def read_table_stream(spark: SparkSession, root: str, name: str, schema: T.StructType, **options) -> DataFrame:
