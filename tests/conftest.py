@@ -50,7 +50,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, dt.datetime):
@@ -65,7 +65,16 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), (round(x, 3) if isinstance(x, float) else x) if x is not None else 0)
+                 for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def rows_of_spark(df) -> tuple[list[str], list[tuple]]:
@@ -81,7 +90,7 @@ def assert_same_rows(df, root: str, sql: str) -> None:
     cols, got = rows_of_spark(df)
     ref_cols, want = rows_of_sql(root, sql)
     assert cols == ref_cols
-    if got != want:
+    if len(got) != len(want) or not all(_close(a, b) for a, b in zip(got, want)):
         g, w = Counter(got), Counter(want)
         missing = list((w - g).elements())[:5]
         extra = list((g - w).elements())[:5]

@@ -88,6 +88,7 @@ ENVELOPE_CASES = [
     ('{"data":{"id":null,"text":"x"}}', "no_id"),
     ('{"data":{"id":"6"}}', "no_text"),
     ('{"data":{"id":"7","text":null}}', "no_text"),
+    ('{"data":{"id":8,"text":"x"},"data":{"id":"8","text":"y"}}', None),
 ]
 
 

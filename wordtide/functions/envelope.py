@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.text import BLANK_PATTERN
 
 ENVELOPE = "__envelope"
+ALLOW_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 # One object and nothing after it: the parser itself accepts trailing text after the
 # first complete value, so the line must also end with the closing brace.
@@ -53,6 +54,9 @@ def parse_envelopes(df: DataFrame, value: str = "value") -> DataFrame:
     envelope stays available as a hidden column for :func:`envelope_get`; call
     :func:`drop_envelope` once all members needed are read.
     """
+    # A member repeated in one object is valid JSON; as in most JSON readers the last
+    # occurrence wins instead of the whole line being rejected.
+    df.sparkSession.conf.set(ALLOW_DUPLICATE_KEYS, "true")
     raw = F.col(value)
     shaped = raw.rlike(_OPENS_OBJECT) & raw.rlike(_CLOSES_OBJECT)
     parsed = df.withColumn(ENVELOPE, F.when(shaped, F.try_parse_json(raw)))

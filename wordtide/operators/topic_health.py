@@ -114,3 +114,26 @@ def posts_without_words(posts: DataFrame, word_records: DataFrame) -> DataFrame:
     """Archived posts (id, text) whose id is no non-null key of the word topic."""
     keys = word_records.where(F.col("key").isNotNull()).select(decode_utf8("key").alias("id")).distinct()
     return posts.join(keys, "id", "left_anti")
+
+
+def archive_lag_by_source(archive_records: DataFrame, late_seconds: float = 3600.0) -> DataFrame:
+    """Delay from post creation to archiving, per record source header and UTC day of archiving.
+
+    Each record identity counts once; records whose envelope is invalid or has no
+    readable ``data.created_at`` are left out.  The source is the value of the first
+    ``source`` header (``feed`` or ``search``), null when there is none.
+    Output: source, day, records, late (lag above ``late_seconds``), avg and max lag.
+    """
+    from wordtide.functions.envelope import envelope_string, parse_envelopes
+    from wordtide.functions.text import parse_utc_instant, utc_day
+
+    recs = dedup_records(archive_records.select(*IDENTITY, "timestamp", "headers", "value"))
+    source = F.try_element_at(F.filter("headers", lambda h: h["key"] == "source"), F.lit(1))["value"].cast("string")
+    parsed = parse_envelopes(recs.select("timestamp", source.alias("source"), decode_utf8("value").alias("value")))
+    rows = parsed.where(F.col("reason").isNull()).select(
+        "timestamp", "source", parse_utc_instant(envelope_string("$.data.created_at")).alias("created"))
+    lag = (F.unix_micros("timestamp") - F.unix_micros("created")) / 1e6
+    rows = rows.where(F.col("created").isNotNull()).select("source", utc_day("timestamp").alias("day"), lag.alias("lag"))
+    return rows.groupBy("source", "day").agg(
+        F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("lag") > late_seconds, 1)).alias("late"),
+        F.avg("lag").alias("avg_lag_seconds"), F.max("lag").alias("max_lag_seconds"))

@@ -109,6 +109,13 @@ def hashtag_components(spark: SparkSession, root: str) -> DataFrame:
     return components(_posts(spark, root))
 
 
+def archive_lag_by_source(spark: SparkSession, root: str, late_seconds: float = 3600.0) -> DataFrame:
+    """Per archive source (feed or search) and UTC day: records, late records, mean and largest lag."""
+    from wordtide.operators.topic_health import archive_lag_by_source as lag_by_source
+
+    return lag_by_source(read_table(spark, root, POST_RECORDS), late_seconds)
+
+
 # -- DuckDB reference SQL over the landed tables ------------------------------------
 
 HASHTAG_RE = f"(^|[^{WORD_CLASS}])#({WORD_RE})"
@@ -209,3 +216,20 @@ pairs AS (SELECT a.id AS id_a, b.id AS id_b,
           FROM big a JOIN big b ON a.id < b.id AND b.s >= 0.8 * a.s - 1e-9 AND a.s >= 0.8 * b.s - 1e-9)
 SELECT id_a, id_b, jaccard FROM pairs WHERE jaccard >= 0.8
 """
+
+ARCHIVE_LAG_BY_SOURCE_SQL = """
+WITH recs AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM post_records),
+pj AS (SELECT "timestamp", headers, CASE WHEN json_valid(decode(value)) THEN decode(value)::JSON END AS j FROM recs),
+valid AS (
+  SELECT "timestamp", decode(list_filter(headers, lambda h: h.key = 'source')[1].value) AS source,
+         TRY_CAST(json_extract_string(j, '$.data.created_at') AS TIMESTAMPTZ) AS created
+  FROM pj
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.data.id') = 'VARCHAR' AND json_type(j, '$.data.text') = 'VARCHAR'
+    AND json_type(j, '$.data.created_at') = 'VARCHAR'),
+lags AS (SELECT source, CAST(timezone('UTC', "timestamp") AS DATE) AS day,
+                (epoch_us("timestamp") - epoch_us(created)) / 1e6 AS lag
+         FROM valid WHERE created IS NOT NULL)
+SELECT source, day, count(*) AS records, count(*) FILTER (WHERE lag > 3600) AS late, avg(lag) AS avg_lag_seconds,
+       max(lag) AS max_lag_seconds
+FROM lags GROUP BY 1, 2
+"""
