@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL returns, on clean and odd tables."""
+"""Every job with DuckDB SQL returns exactly what the SQL returns, on clean and odd tables."""
 
 from __future__ import annotations
 
@@ -65,7 +65,7 @@ JOBS = {
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
-def test_job_matches_reference_sql(spark, request, dataset, name):
+def test_job_matches_its_sql(spark, request, dataset, name):
     root = request.getfixturevalue(dataset)
     job, sql = JOBS[name]
     assert_same_rows(job(spark, root), root, sql)

@@ -116,7 +116,7 @@ def archive_lag_by_source(spark: SparkSession, root: str, late_seconds: float =
     return lag_by_source(read_table(spark, root, POST_RECORDS), late_seconds)
 
 
-# -- DuckDB reference SQL over the landed tables ------------------------------------
+# -- DuckDB SQL stating what each job returns over the landed tables --------------
 
 HASHTAG_RE = f"(^|[^{WORD_CLASS}])#({WORD_RE})"
 MENTION_RE = f"(^|[^{WORD_CLASS}])@({WORD_RE})"

@@ -63,7 +63,7 @@ def merge_day(spark: SparkSession, target: str, word_records: DataFrame, day: dt
     return upserts.merge_word_day(VersionedTable(spark, target), topic_words(word_records), day)
 
 
-# -- DuckDB reference SQL over the landed tables ------------------------------------
+# -- DuckDB SQL stating what each job returns over the landed tables --------------
 
 WORD_COUNTS_UPSERT_SQL = """
 SELECT decode(value) AS word, count(*) AS n, max(CAST(timezone('UTC', "timestamp") AS DATE)) AS last_day

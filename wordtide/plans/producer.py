@@ -91,7 +91,7 @@ def republish_missing_words(spark: SparkSession, root: str) -> DataFrame:
     return _published(spark, transport, 1)
 
 
-# -- DuckDB reference SQL over the landed tables ------------------------------------
+# -- DuckDB SQL stating what each job returns over the landed tables --------------
 
 INGEST_FEED_SQL = f"""
 WITH {FEED_LINES_PARSED},

@@ -139,7 +139,7 @@ def repeated_feed_lines(spark: SparkSession, root: str) -> DataFrame:
     return stream_stats.repeated_lines(parsed)
 
 
-# -- DuckDB reference SQL over the landed tables ------------------------------------
+# -- DuckDB SQL stating what each job returns over the landed tables --------------
 
 MATCH_RULES_SQL = f"""
 SELECT p.id, any_value(p.text) AS text, list_sort(list_distinct(list(r.tag))) AS tags

@@ -1,6 +1,6 @@
-"""Pieces of the DuckDB reference SQL shared by several jobs.
+"""Pieces of the DuckDB SQL that states what a job returns, shared by several jobs.
 
-The reference SQL states what a job returns over the landed tables, registered as
+Each statement runs over the landed tables, registered as
 views under their table names; the tests compare each job with it.  DuckDB's
 regular expressions have no look-around and an ASCII ``\\w``, so word characters
 are spelled out as Unicode classes and rule boundaries are matched explicitly.

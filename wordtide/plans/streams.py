@@ -154,7 +154,7 @@ def trending_words_stream(spark: SparkSession, root: str, min_count: int = 20) -
     return latest_per_key(out, ["window_start", "word"]).where(F.col("n") >= min_count)
 
 
-# -- DuckDB reference SQL over the landed tables ------------------------------------
+# -- DuckDB SQL stating what each job returns over the landed tables --------------
 
 COUNT_WORDS_STREAM_SQL = """
 SELECT decode(value) AS word, count(decode(value)) AS n FROM word_records GROUP BY 1

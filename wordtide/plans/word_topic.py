@@ -144,7 +144,7 @@ def approx_top_words(spark: SparkSession, root: str, phi: float = 0.001, eps: fl
     return sketches.heavy_hitters(_words(spark, root), "word", phi, eps)
 
 
-# -- DuckDB reference SQL over the landed tables ------------------------------------
+# -- DuckDB SQL stating what each job returns over the landed tables --------------
 
 WORD_COUNTS_SQL = """
 SELECT decode(value) AS word, count(decode(value)) AS n FROM word_records GROUP BY 1
