@@ -82,15 +82,6 @@ def drop_envelope(df: DataFrame) -> DataFrame:
     return df.drop(ENVELOPE)
 
 
-def is_valid_line(value: Column) -> Column:
-    """Column-level validity test for one line (parses the line; prefer parse_envelopes)."""
-    shaped = value.rlike(_OPENS_OBJECT) & value.rlike(_CLOSES_OBJECT)
-    v = F.when(shaped, F.try_parse_json(value))
-    id_t = F.schema_of_variant(F.try_variant_get(v, "$.data.id", "variant"))
-    text_t = F.schema_of_variant(F.try_variant_get(v, "$.data.text", "variant"))
-    return F.coalesce((id_t == "STRING") & (text_t == "STRING"), F.lit(False))
-
-
 def decode_utf8(c: Column | str) -> Column:
     """Decode a binary Kafka key or value as UTF-8 text; null stays null."""
     col = F.col(c) if isinstance(c, str) else c

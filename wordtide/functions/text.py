@@ -72,11 +72,6 @@ def is_repost(text: Column | str) -> Column:
     return _col(text).startswith(REPOST_PREFIX)
 
 
-def is_blank(value: Column | str) -> Column:
-    """True for empty or white-space-only strings."""
-    return _col(value).rlike(BLANK_PATTERN)
-
-
 def strip_space(value: Column | str) -> Column:
     """Remove surrounding white space (Unicode white space, not only ' ')."""
     return F.regexp_replace(_col(value), SURROUNDING_SPACE_PATTERN, "")

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.rules import Rule, as_rules, matches_any, matching_tags
+from wordtide.functions.rules import as_rules, matches_any, matching_tags
 
 
 def match_rules(posts: DataFrame, rules, text: str = "text") -> DataFrame:
@@ -77,7 +77,3 @@ def feed_or_search(open_feed: Callable[[], DataFrame], open_search: Callable[[],
         if getattr(err, "getCondition", lambda: None)() == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err):
             return "search", open_search()
         raise
-
-
-def rules_list(rules) -> list[Rule]:
-    return as_rules(rules)

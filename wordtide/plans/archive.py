@@ -7,7 +7,6 @@ Unless a job says otherwise, each post id counts once, read from its first copy
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordtide.functions.rules import collect_rules
 from wordtide.operators import post_stats, sketches

@@ -7,7 +7,6 @@ one piece a second time (which changes nothing), and return the table.
 
 from __future__ import annotations
 
-import datetime as dt
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,11 +57,6 @@ def post_language_model(spark: SparkSession, root: str) -> DataFrame:
     return language.predict_language(model, archived_posts(read_table(spark, root, POST_RECORDS)))
 
 
-def merge_day(spark: SparkSession, target: str, word_records: DataFrame, day: dt.date) -> bool:
-    """Merge one day of raw word records into the count table at ``target``."""
-    return upserts.merge_word_day(VersionedTable(spark, target), topic_words(word_records), day)
-
-
 # -- DuckDB SQL stating what each job returns over the landed tables --------------
 
 WORD_COUNTS_UPSERT_SQL = """

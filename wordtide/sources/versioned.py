@@ -14,7 +14,6 @@ import posixpath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 

@@ -77,8 +77,3 @@ def posts_per_tag_stream(lines: DataFrame, rules: list[Rule]) -> DataFrame:
     """Running count of valid feed lines per matching rule tag (repeated lines included)."""
     tagged = tagged_feed_posts(lines, rules)
     return tagged.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("posts"))
-
-
-def word_count_updates(decoded_words: DataFrame) -> DataFrame:
-    """All-time count per exact word (null word counts 0), for update-mode output per micro-batch."""
-    return decoded_words.groupBy("word").agg(F.count("word").alias("n"))
