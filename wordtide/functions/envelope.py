@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from wordtide.functions.text import BLANK_PATTERN
 
 ENVELOPE = "__envelope"
+_ID = "__id"
+_TEXT = "__text"
 ALLOW_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 # One object and nothing after it: the parser itself accepts trailing text after the
@@ -60,22 +62,24 @@ def parse_envelopes(df: DataFrame, value: str = "value") -> DataFrame:
     raw = F.col(value)
     shaped = raw.rlike(_OPENS_OBJECT) & raw.rlike(_CLOSES_OBJECT)
     parsed = df.withColumn(ENVELOPE, F.when(shaped, F.try_parse_json(raw)))
-    env = F.col(ENVELOPE)
-    id_type = _type_of("$.data.id")
-    text_type = _type_of("$.data.text")
+    parsed = parsed.withColumn(_ID, envelope_string("$.data.id")).withColumn(_TEXT, envelope_string("$.data.text"))
+    env, pid, ptext = F.col(ENVELOPE), F.col(_ID), F.col(_TEXT)
     reason = (
         F.when(raw.isNull() | raw.rlike(BLANK_PATTERN), F.lit("blank"))
         .when(env.isNull(), F.lit("malformed"))
-        .when((id_type == "STRING") & (text_type == "STRING"), F.lit(None).cast("string"))
+        .when(pid.isNotNull() & ptext.isNotNull(), F.lit(None).cast("string"))
         .when(~F.coalesce(_type_of("$.data").startswith("OBJECT"), F.lit(False)), F.lit("no_data"))
-        .when(F.coalesce(id_type, F.lit("")) != "STRING", F.lit("no_id"))
+        .when(pid.isNull(), F.lit("no_id"))
         .otherwise(F.lit("no_text"))
     )
-    return (
-        parsed.withColumn("reason", reason)
-        .withColumn("id", F.when(F.col("reason").isNull(), envelope_get("$.data.id")))
-        .withColumn("text", F.when(F.col("reason").isNull(), envelope_get("$.data.text")))
-    )
+    fields = F.struct(reason.alias("reason"), F.when(ptext.isNotNull(), pid).alias("id"),
+                      F.when(pid.isNotNull(), ptext).alias("text"))
+    # The fields come out of a one-row generator.  The optimizer pushes a later filter
+    # on ``text`` or ``reason`` through plain projections by inlining their
+    # expressions, which would parse every line a second time inside the filter (and
+    # before any repartition); it never pushes a filter below a generator.
+    keep = [c for c in df.columns if c not in ("reason", "id", "text")]
+    return parsed.select(*keep, ENVELOPE, F.inline(F.array(fields)))
 
 
 def drop_envelope(df: DataFrame) -> DataFrame:
