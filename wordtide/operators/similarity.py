@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import words
+from wordtide.session import materialize
 
 # Largest number of a post's frequent words paired within one task.
 PAIR_CHUNK = 256
@@ -35,6 +36,8 @@ def cooccurring_pairs(posts: DataFrame, min_posts: int = 50, chunk: int = PAIR_C
     ``posts`` has one row per post (``id``, ``text``).  Output: word_a < word_b
     (code point order), posts.
     """
+    # The posts are read twice (document frequencies, then the pairs): write them once.
+    posts = materialize(posts.select("id", "text"))
     post_words = posts.select(F.col("id").alias("post_id"), F.explode(F.array_distinct(words("text"))).alias("word"))
     frequent = post_words.groupBy("word").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= min_posts)
     kept = post_words.join(frequent.select("word"), "word")
@@ -74,6 +77,8 @@ def similar_posts(posts: DataFrame, threshold: float = 0.8, min_words: int = 5)
     Output: id_a < id_b (code point order), jaccard.
     """
     sets = lower_word_sets(posts, min_words).withColumn("key", F.sha2(F.array_join("ws", "\u0001"), 256))
+    # The sets feed the token order, the candidates, the verification and the members.
+    sets = materialize(sets)
     members = sets.select("id", "key")
     distinct_sets = sets.select("key", "ws", "s").dropDuplicates(["key"])
 

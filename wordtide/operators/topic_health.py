@@ -32,8 +32,17 @@ def dedup_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(IDENTITY)
 
 
-def _present_offsets(records: DataFrame) -> DataFrame:
-    return records.select(*IDENTITY).where(F.col("offset").isNotNull()).distinct()
+def _blocked(records: DataFrame, block: int, cols: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct record identities with their offset block.
+
+    The block is a function of the offset, so de-duplicating on (topic, partition,
+    block, offset) is de-duplicating on the identity, and its shuffle (hashed on
+    topic, partition, block) already places each block in one task for the window
+    that follows.
+    """
+    rows = records.where(F.col("offset").isNotNull()).select(*IDENTITY, *cols)
+    rows = rows.withColumn("block", F.floor(F.col("offset") / block))
+    return rows.repartition("topic", "partition", "block").dropDuplicates(["topic", "partition", "block", "offset"])
 
 
 def offset_gaps(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
@@ -41,7 +50,7 @@ def offset_gaps(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
 
     Output: topic, partition, gap_start, gap_end (inclusive), size.
     """
-    present = _present_offsets(records).withColumn("block", F.floor(F.col("offset") / block))
+    present = _blocked(records, block)
     in_block = Window.partitionBy("topic", "partition", "block").orderBy("offset")
     inner = (present.withColumn("next", F.lead("offset").over(in_block))
              .where(F.col("next") - F.col("offset") > 1)
@@ -61,7 +70,7 @@ def late_records(records: DataFrame, lateness_seconds: float = 3600.0, block: in
     "Earlier" means a smaller offset in the same topic partition.  Output: topic,
     partition, offset, timestamp, lag_seconds (fractional).
     """
-    recs = dedup_records(records.select(*IDENTITY, "timestamp")).withColumn("block", F.floor(F.col("offset") / block))
+    recs = _blocked(records, block, ("timestamp",))
     before = Window.partitionBy("topic", "partition", "block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     local = recs.withColumn("local_max", F.max("timestamp").over(before))
     block_max = recs.groupBy("topic", "partition", "block").agg(F.max("timestamp").alias("bmax"))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from wordtide.functions.envelope import decode_utf8
 from wordtide.functions.text import char_length, utc_day, word_count, words
-from wordtide.session import shared_dir
+from wordtide.session import materialize
 
 
 def explode_words(posts: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFrame:
@@ -154,13 +154,10 @@ def tf_idf(posts: DataFrame, id_col: str = "id", text_col: str = "text") -> Data
     word with a shuffle join; adaptive execution splits the partitions of very
     common words.
     """
-    spark = posts.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
     # The posts feed three uses (N, term counts, document frequencies); writing them
     # once to the shared checkpoint folder keeps their parse and shuffle to one pass.
-    sized = posts.select(F.col(id_col).alias("post_id"), F.col(text_col).alias("text"),
-                         word_count(text_col).alias("len")).checkpoint(eager=True)
+    sized = materialize(posts.select(F.col(id_col).alias("post_id"), F.col(text_col).alias("text"),
+                                     word_count(text_col).alias("len")))
     per_post = (sized.select("post_id", "len", F.explode(words("text")).alias("word"))
                 .groupBy("post_id", "word", "len").agg(F.count(F.lit(1)).alias("k")))
     n_posts = sized.count()

@@ -55,3 +55,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared folder for one run of job ``name``."""
     return posixpath.join(shared_dir(spark), "wordtide-runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back from there.
+
+    For inputs that several branches of one job read: each branch then scans the
+    written rows instead of recomputing them, and the job's lineage starts there.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
