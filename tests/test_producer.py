@@ -92,3 +92,17 @@ def test_a_failing_search_raises(spark):
 
     with pytest.raises(AnalysisException):
         ingest.ingest_with_fallback(spark, missing, broken_search, RULES, transport(), dt.datetime(2024, 2, 1))
+
+
+def test_unlimited_search_ranks_every_hit(spark):
+    from pyspark.sql import functions as F
+
+    from wordtide.operators.selection import search_recent
+
+    rows = [(f"{i:03d}", dt.datetime(2024, 1, 28, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=i // 3), "x")
+            for i in range(200)]
+    posts = spark.createDataFrame(rows, "id string, created_at timestamp, text string").repartition(5)
+    got = search_recent(posts, dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc), limit=None,
+                        predicate=F.lit(True)).select("id", "rank").collect()
+    want = sorted(rows, key=lambda r: (-r[1].timestamp(), r[0]))
+    assert sorted((r["rank"], r["id"]) for r in got) == [(i + 1, r[0]) for i, r in enumerate(want)]

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.rules import as_rules, matches_any, matching_tags
+from wordtide.session import materialize
 
 
 def match_rules(posts: DataFrame, rules, text: str = "text") -> DataFrame:
@@ -52,9 +53,28 @@ def search_recent(
         cond = cond & F.coalesce(predicate, F.lit(False))
     order = [F.col(time_col).desc(), F.col("id").asc()]
     hits = posts.where(cond)
-    if limit is not None:
-        hits = hits.orderBy(*order).limit(limit)
-    return hits.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    if limit is None:
+        return with_rank(hits, order)
+    top = hits.orderBy(*order).limit(limit)
+    # At most ``limit`` rows remain, so one window over all of them is cheap.
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def with_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """Add the 1-based position of every row in ``order``, without a single-task window.
+
+    Rows are range-partitioned by the order (written once, so the ranges stay fixed),
+    numbered within each range, and shifted by the row counts of the ranges before
+    it; only one small row per range is combined across ranges.
+    """
+    parts = df.sparkSession.sparkContext.defaultParallelism
+    ranged = materialize(df.repartitionByRange(parts, *order).withColumn("_range", F.spark_partition_id()))
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    local = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    numbered = ranged.withColumn("_local", local).join(F.broadcast(offsets), "_range")
+    return numbered.withColumn(name, (F.col("_before") + F.col("_local")).cast("int")).drop("_range", "_local", "_before")
 
 
 def take_first(posts: DataFrame, n: int | None = 100, order_by: str | list[str] = "line_id") -> DataFrame:
