@@ -21,6 +21,7 @@ from wordtide.functions.text import (
 def lang_distribution(posts: DataFrame) -> DataFrame:
     """Share of posts per reported language (null is its own group)."""
     per_lang = posts.groupBy("lang").agg(F.count(F.lit(1)).alias("posts"))
+    # One row per language reaches this window, so summing over all of them is cheap.
     everything = Window.partitionBy()
     return per_lang.withColumn("share", F.col("posts") / F.sum("posts").over(everything))
 

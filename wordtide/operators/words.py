@@ -113,6 +113,7 @@ def new_words_per_day(word_rows: DataFrame) -> DataFrame:
     """Vocabulary growth: ``day``, ``new_words`` first seen that day, running ``vocabulary``."""
     firsts = word_rows.where(F.col("word").isNotNull()).groupBy("word").agg(F.min("timestamp").alias("first"))
     per_day = firsts.groupBy(utc_day("first").alias("day")).agg(F.count(F.lit(1)).alias("new_words"))
+    # One row per day reaches this running sum, so a single ordered window is cheap.
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_day.withColumn("vocabulary", F.sum("new_words").over(running))
 
