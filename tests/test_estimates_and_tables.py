@@ -66,12 +66,23 @@ def test_word_count_table_merges_each_day_once(spark):
     for day in days:
         assert upserts.merge_word_day(table, rows, day)
     assert not upserts.merge_word_day(table, rows, dt.date(2024, 1, 1))
-    got = {r["word"]: (r["n"], r["last_day"]) for r in table.read().collect()}
+    got = {r["word"]: (r["n"], r["last_day"]) for r in upserts.word_count_table(table).collect()}
     assert got == {"a": (3, dt.date(2024, 1, 4)), "b": (1, dt.date(2024, 1, 1)), "c": (1, dt.date(2024, 1, 2))}
     reopened = VersionedTable(spark, table.root)
     assert reopened.version() == 3 and not upserts.merge_word_day(reopened, rows, dt.date(2024, 1, 2))
 
 
+def test_word_count_table_compacts_without_changing_counts(spark):
+    rows = _word_rows(spark)
+    table = VersionedTable(spark, os.path.join(tempfile.mkdtemp(), "counts"))
+    for day in [dt.date(2024, 1, d) for d in range(1, 6)]:
+        upserts.merge_word_day(table, rows, day, compact_every=2)
+    assert "compact" in table.notes()
+    got = {r["word"]: (r["n"], r["last_day"]) for r in upserts.word_count_table(table).collect()}
+    assert got == {"a": (3, dt.date(2024, 1, 4)), "b": (1, dt.date(2024, 1, 1)), "c": (1, dt.date(2024, 1, 2))}
+    assert not upserts.merge_word_day(table, rows, dt.date(2024, 1, 3), compact_every=2)
+
+
 def _records(spark):
     t = dt.datetime(2024, 1, 5, tzinfo=dt.timezone.utc)
     # Archive records made up for the test: a re-archived post, a landed copy and a broken value.

@@ -2,15 +2,17 @@
 
 * The word count table merges one day of word records at a time: words of that
   day add their day count, new words are inserted, other words are untouched.
-  The merged days are recorded with the versions, so merging a day again is a
-  no-op, and a failed merge leaves the table as it was.
+  Each merge commits only the day's counts (a delta); reads add the deltas to the
+  last compacted base, and deltas are compacted regularly.  The merged days are
+  recorded with the versions, so merging a day again is a no-op, and a failed
+  merge leaves the table as it was.
 * The archived post table merges archive records keyed by post id.  Record
   identities (topic, partition, offset) already merged are kept as append-only
   deltas beside the table, so re-merging records, in any order or split, changes
   nothing.  Only the posts touched by new records change.
 
-A merge is a full outer join of the current table with the aggregated new rows on
-the key; both sides have one row per key, so hot keys cannot skew it.
+An archive merge is a full outer join of the current table with the aggregated new
+rows on the key; both sides have one row per key, so hot keys cannot skew it.
 """
 
 from __future__ import annotations
@@ -27,30 +29,50 @@ from wordtide.sources.versioned import VersionedTable
 IDENTITY = ["topic", "partition", "offset"]
 
 
+# Deltas accumulated before the word count table is compacted into a new base.
+COMPACT_EVERY = 32
+
+
 def merged_days(table: VersionedTable) -> set[dt.date]:
     """Days already merged into a word count table."""
     return {dt.date.fromisoformat(note[4:]) for note in table.notes() if note and note.startswith("day=")}
 
 
-def merge_word_day(table: VersionedTable, word_rows: DataFrame, day: dt.date) -> bool:
-    """Merge one UTC day of decoded word records (``word``, ``timestamp``); False if already merged."""
+def _live_versions(table: VersionedTable) -> list[int]:
+    """The latest compacted base and every day delta committed after it."""
+    log = table.log()
+    bases = [v for v, note in log if note == "compact"]
+    base = bases[-1] if bases else 0
+    return ([base] if base else []) + [v for v, note in log if v > base and note.startswith("day=")]
+
+
+def word_count_table(table: VersionedTable) -> DataFrame | None:
+    """The current per-word counts: word, n, last_day (the base plus the later day deltas)."""
+    live = _live_versions(table)
+    if not live:
+        return None
+    rows = table.read_versions(live)
+    return rows.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"), F.max("last_day").alias("last_day"))
+
+
+def merge_word_day(table: VersionedTable, word_rows: DataFrame, day: dt.date,
+                   compact_every: int = COMPACT_EVERY) -> bool:
+    """Merge one UTC day of decoded word records (``word``, ``timestamp``); False if already merged.
+
+    The merge commits that day's counts alone, so its cost follows the day's records,
+    not the size of the table.  Every ``compact_every`` days the deltas are folded
+    into a new base, which keeps reads to one base and a bounded number of deltas.
+    """
     if day in merged_days(table):
         return False
     start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
     end = start + dt.timedelta(days=1)
     ts = F.col("timestamp")
     day_rows = word_rows.where(F.col("word").isNotNull() & (ts >= F.lit(start)) & (ts < F.lit(end)))
-    day_counts = day_rows.groupBy("word").agg(F.count(F.lit(1)).alias("dn")).withColumn("dday", F.lit(day))
-    current = table.read()
-    if current is None:
-        merged = day_counts.select("word", F.col("dn").alias("n"), F.col("dday").alias("last_day"))
-    else:
-        both = current.join(day_counts, "word", "full_outer")
-        merged = both.select(
-            "word",
-            (F.coalesce("n", F.lit(0)) + F.coalesce("dn", F.lit(0))).cast("bigint").alias("n"),
-            F.greatest("last_day", "dday").alias("last_day"))
-    table.commit({"": merged}, note=f"day={day.isoformat()}")
+    day_counts = day_rows.groupBy("word").agg(F.count(F.lit(1)).alias("n")).withColumn("last_day", F.lit(day))
+    table.commit({"": day_counts}, note=f"day={day.isoformat()}")
+    if len(_live_versions(table)) > compact_every:
+        table.commit({"": word_count_table(table)}, note="compact")
     return True
 
 

@@ -30,7 +30,7 @@ def word_counts_upsert(spark: SparkSession, root: str) -> DataFrame:
         upserts.merge_word_day(table, rows, day)
     if days:
         upserts.merge_word_day(table, rows, days[0])
-    out = table.read()
+    out = upserts.word_count_table(table)
     return out if out is not None else spark.createDataFrame([], "word string, n bigint, last_day date")
 
 

@@ -45,9 +45,17 @@ class VersionedTable:
         """The notes of all committed versions, oldest first."""
         return [note for _, note in self._commits()]
 
+    def log(self) -> list[tuple[int, str]]:
+        """(version, note) of every committed version, oldest first."""
+        return list(self._commits())
+
     def data_path(self, version: int, part: str = "") -> str:
         return posixpath.join(self.root, f"v={version}", part) if part else posixpath.join(self.root, f"v={version}")
 
+    def read_versions(self, versions: list[int], part: str = "") -> DataFrame:
+        """The data of several committed versions, unioned (for delta-style tables)."""
+        return self.spark.read.parquet(*[self.data_path(v, part) for v in versions])
+
     def read(self, part: str = "", version: int | None = None) -> DataFrame | None:
         """The committed data (or one named part of it); None before the first commit."""
         v = self.version() if version is None else version
