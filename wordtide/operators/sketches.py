@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wordtide.session import materialize
+
 # HyperLogLog precision: 2^14 registers, about 0.8% relative standard error.
 HLL_LG_K = 14
 
@@ -42,28 +44,30 @@ def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.
             cut = counts.nlargest(capacity + 1).iloc[-1]
             counts = counts - cut
             counts = counts[counts > 0]
-    yield pd.DataFrame({"item": counts.index.astype(object), "est": counts.values.astype("int64"),
-                        "seen": [seen] * len(counts)})
+    # The partition's row count travels as one extra row with no item.
+    yield pd.DataFrame({"item": list(counts.index.astype(object)) + [None],
+                        "est": list(counts.values.astype("int64")) + [seen]})
 
 
 def heavy_hitters(df: DataFrame, col: str, phi: float, eps: float) -> DataFrame:
     """Items holding at least ``phi`` of all non-null rows, with their counts.
 
-    Pass one builds a Misra-Gries summary per partition with ceil(1/eps) counters
-    and merges the summaries by item.  Its candidates, items whose merged estimate
-    is within eps of phi, number at most 1/(phi - eps), so pass two can count them
-    exactly over the whole input with the candidate list broadcast.  The result
+    Pass one builds a Misra-Gries summary per partition with ceil(1/eps) counters,
+    plus the partition's row count, and merges the summaries by item.  Its
+    candidates, items whose merged estimate is within eps of phi, number at most
+    1/(phi - eps), so pass two can count them exactly over the whole input with the
+    candidate list broadcast.  The result
     holds every item with a true share of at least phi, and only those.
     """
     capacity = math.ceil(1.0 / eps)
     items = df.where(F.col(col).isNotNull()).select(F.col(col).cast("string").alias("item"))
-    total = items.count()
+    schema = T.StructType([T.StructField("item", T.StringType()), T.StructField("est", T.LongType())])
+    # At most capacity + 1 rows per input partition; written once, read twice below.
+    summaries = materialize(items.mapInPandas(lambda it: _misra_gries(it, capacity), schema))
+    total = summaries.where(F.col("item").isNull()).agg(F.sum("est")).first()[0] or 0
     if total == 0:
         return items.sparkSession.createDataFrame([], f"{col} string, n bigint")
-    schema = T.StructType([T.StructField("item", T.StringType()), T.StructField("est", T.LongType()),
-                           T.StructField("seen", T.LongType())])
-    summaries = items.mapInPandas(lambda it: _misra_gries(it, capacity), schema)
-    merged = summaries.groupBy("item").agg(F.sum("est").alias("est"))
+    merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("est").alias("est"))
     floor = (phi - 1.0 / (capacity + 1)) * total
     candidates = merged.where(F.col("est") >= floor).select("item")
     exact = items.join(F.broadcast(candidates), "item", "left_semi").groupBy("item").agg(F.count(F.lit(1)).alias("n"))
