@@ -75,3 +75,21 @@ def rule_overlap(tagged: DataFrame) -> DataFrame:
     """Posts matched by both rules of each pair of tags that co-occur at least once."""
     pairs = tagged.where(F.size("tags") > 1).select(F.explode(tag_pairs()).alias("p"))
     return pairs.groupBy("p.tag_a", "p.tag_b").agg(F.count(F.lit(1)).alias("posts"))
+
+
+def hashtag_trends(posts: DataFrame) -> DataFrame:
+    """Per hashtag and UTC day of post creation: occurrences that day and the calendar day before.
+
+    ``posts`` has ``id``, ``text`` and ``created`` (timestamp; posts without it are
+    left out).  Output: hashtag, day, n, prev_n (0 when the hashtag was not used the
+    day before).  Both sides of the day-before join hold one row per hashtag and
+    day, so a hashtag used everywhere cannot skew it.
+    """
+    from wordtide.functions.text import utc_day
+
+    used = posts.where(F.col("created").isNotNull()).select(
+        utc_day("created").alias("day"), F.explode(hashtags("text")).alias("hashtag"))
+    per_day = used.groupBy("hashtag", "day").agg(F.count(F.lit(1)).alias("n"))
+    before = per_day.select("hashtag", F.date_add("day", 1).alias("day"), F.col("n").alias("prev_n"))
+    out = per_day.join(before, ["hashtag", "day"], "left")
+    return out.select("hashtag", "day", "n", F.coalesce("prev_n", F.lit(0)).cast("bigint").alias("prev_n"))

@@ -115,6 +115,15 @@ def archive_lag_by_source(spark: SparkSession, root: str, late_seconds: float =
     return lag_by_source(read_table(spark, root, POST_RECORDS), late_seconds)
 
 
+def hashtag_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Per hashtag and UTC day of post creation: uses that day and the day before, to spot rising tags."""
+    from wordtide.functions.text import parse_utc_instant
+    from wordtide.operators.post_stats import hashtag_trends as trends
+
+    posts = archived_posts(read_table(spark, root, POST_RECORDS), {"created_at_text": "$.data.created_at"})
+    return trends(posts.withColumn("created", parse_utc_instant("created_at_text")))
+
+
 # -- DuckDB SQL stating what each job returns over the landed tables --------------
 
 HASHTAG_RE = f"(^|[^{WORD_CLASS}])#({WORD_RE})"
@@ -232,3 +241,22 @@ SELECT source, day, count(*) AS records, count(*) FILTER (WHERE lag > 3600) AS l
        max(lag) AS max_lag_seconds
 FROM lags GROUP BY 1, 2
 """
+
+HASHTAG_TRENDS_SQL = f"""
+WITH pr_json AS (
+  SELECT "partition", "offset", CASE WHEN json_valid(decode(value)) THEN decode(value)::JSON END AS j
+  FROM post_records),
+firsts AS (
+  SELECT json_extract_string(j, '$.data.text') AS text,
+         CASE WHEN json_type(j, '$.data.created_at') = 'VARCHAR'
+              THEN TRY_CAST(json_extract_string(j, '$.data.created_at') AS TIMESTAMPTZ) END AS created
+  FROM pr_json
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.data.id') = 'VARCHAR' AND json_type(j, '$.data.text') = 'VARCHAR'
+  QUALIFY row_number() OVER (PARTITION BY json_extract_string(j, '$.data.id') ORDER BY "partition", "offset") = 1),
+per_day AS (
+  SELECT lower(h) AS hashtag, CAST(timezone('UTC', created) AS DATE) AS day, count(*) AS n
+  FROM firsts, unnest(regexp_extract_all(text, '{HASHTAG_RE}', 2)) t(h)
+  WHERE created IS NOT NULL GROUP BY 1, 2)
+SELECT a.hashtag, a.day, a.n, coalesce(b.n, 0) AS prev_n
+FROM per_day a LEFT JOIN per_day b ON a.hashtag = b.hashtag AND b.day = a.day - 1
+"""
