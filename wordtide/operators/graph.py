@@ -17,16 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import hashtags
-from wordtide.session import shared_dir
+from wordtide.session import ensure_checkpoint_dir
 
 MAX_ROUNDS = 100
 
 
-def _ensure_checkpoint_dir(spark) -> None:
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-
-
 def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
@@ -34,7 +29,7 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     Output: ``node``, ``label``.
     """
     spark = nodes.sparkSession
-    _ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.rules import Rule
-from wordtide.functions.text import hashtags, is_repost, link_hosts, mentions, word_count, words
+from wordtide.functions.text import hashtags, is_repost, link_hosts, mentions, utc_day, word_count, words
 
 
 def hashtag_counts(posts: DataFrame) -> DataFrame:
@@ -85,8 +85,6 @@ def hashtag_trends(posts: DataFrame) -> DataFrame:
     day before).  Both sides of the day-before join hold one row per hashtag and
     day, so a hashtag used everywhere cannot skew it.
     """
-    from wordtide.functions.text import utc_day
-
     used = posts.where(F.col("created").isNotNull()).select(
         utc_day("created").alias("day"), F.explode(hashtags("text")).alias("hashtag"))
     per_day = used.groupBy("hashtag", "day").agg(F.count(F.lit(1)).alias("n"))

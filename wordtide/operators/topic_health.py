@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.envelope import decode_utf8
-from wordtide.functions.text import utc_truncate, word_count
+from wordtide.functions.envelope import decode_utf8, envelope_string, parse_envelopes
+from wordtide.functions.text import parse_utc_instant, utc_day, utc_truncate, word_count
 
 IDENTITY = ["topic", "partition", "offset"]
 
@@ -133,9 +133,6 @@ def archive_lag_by_source(archive_records: DataFrame, late_seconds: float = 3600
     ``source`` header (``feed`` or ``search``), null when there is none.
     Output: source, day, records, late (lag above ``late_seconds``), avg and max lag.
     """
-    from wordtide.functions.envelope import envelope_string, parse_envelopes
-    from wordtide.functions.text import parse_utc_instant, utc_day
-
     recs = dedup_records(archive_records.select(*IDENTITY, "timestamp", "headers", "value"))
     source = F.try_element_at(F.filter("headers", lambda h: h["key"] == "source"), F.lit(1))["value"].cast("string")
     parsed = parse_envelopes(recs.select("timestamp", source.alias("source"), decode_utf8("value").alias("value")))

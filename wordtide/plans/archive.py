@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.functions.rules import collect_rules
+from wordtide.functions.text import parse_utc_instant
+from wordtide.operators import graph, similarity, topic_health
 from wordtide.operators import post_stats, sketches
 from wordtide.operators import words as W
 from wordtide.operators.posts import archived_posts, record_posts
@@ -89,39 +91,28 @@ def approx_words_per_post_quantiles(spark: SparkSession, root: str) -> DataFrame
 
 def word_cooccurrence(spark: SparkSession, root: str, min_posts: int = 50) -> DataFrame:
     """Pairs of words that occur together in at least ``min_posts`` archived posts."""
-    from wordtide.operators.similarity import cooccurring_pairs
-
-    return cooccurring_pairs(_posts(spark, root), min_posts)
+    return similarity.cooccurring_pairs(_posts(spark, root), min_posts)
 
 
 def near_duplicate_posts(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of archived posts whose lower-cased word sets have Jaccard similarity >= threshold."""
-    from wordtide.operators.similarity import similar_posts
-
-    return similar_posts(_posts(spark, root), threshold)
+    return similarity.similar_posts(_posts(spark, root), threshold)
 
 
 def hashtag_components(spark: SparkSession, root: str) -> DataFrame:
     """Clusters of hashtags linked by use in the same archived posts."""
-    from wordtide.operators.graph import hashtag_components as components
-
-    return components(_posts(spark, root))
+    return graph.hashtag_components(_posts(spark, root))
 
 
 def archive_lag_by_source(spark: SparkSession, root: str, late_seconds: float = 3600.0) -> DataFrame:
     """Per archive source (feed or search) and UTC day: records, late records, mean and largest lag."""
-    from wordtide.operators.topic_health import archive_lag_by_source as lag_by_source
-
-    return lag_by_source(read_table(spark, root, POST_RECORDS), late_seconds)
+    return topic_health.archive_lag_by_source(read_table(spark, root, POST_RECORDS), late_seconds)
 
 
 def hashtag_trends(spark: SparkSession, root: str) -> DataFrame:
     """Per hashtag and UTC day of post creation: uses that day and the day before, to spot rising tags."""
-    from wordtide.functions.text import parse_utc_instant
-    from wordtide.operators.post_stats import hashtag_trends as trends
-
     posts = archived_posts(read_table(spark, root, POST_RECORDS), {"created_at_text": "$.data.created_at"})
-    return trends(posts.withColumn("created", parse_utc_instant("created_at_text")))
+    return post_stats.hashtag_trends(posts.withColumn("created", parse_utc_instant("created_at_text")))
 
 
 # -- DuckDB SQL stating what each job returns over the landed tables --------------

@@ -20,7 +20,7 @@ from wordtide.functions.rules import as_rules, matches_any
 from wordtide.operators.posts import envelope_json, parse_posts
 from wordtide.operators.selection import feed_or_search, match_rules, search_recent, take_first
 from wordtide.operators.words import explode_words
-from wordtide.session import shared_dir
+from wordtide.session import materialize
 from wordtide.sources.tables import POSTS_TOPIC, WORDS_TOPIC
 from wordtide.sources.topics import Transport, encode_records, read_topic, write_records
 
@@ -54,10 +54,7 @@ def archive_and_publish(selected: DataFrame, transport: Transport) -> int:
     topic with a null key, and every word occurrence goes to the word topic keyed
     by the post id.
     """
-    spark = selected.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    kept = selected.select("id", "text", "raw").checkpoint(eager=True)
+    kept = materialize(selected.select("id", "text", "raw"))
     count = kept.count()
     if count == 0:
         return 0

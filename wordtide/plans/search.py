@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.functions.envelope import drop_envelope, envelope_get, parse_envelopes
 from wordtide.functions.rules import collect_rules
 from wordtide.operators import stream_stats
 from wordtide.operators.posts import format_posts as _format_posts
@@ -124,8 +125,6 @@ def tag_volume_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def reported_vs_matched_tags(spark: SparkSession, root: str) -> DataFrame:
     """Per tag: lines reported by the filter service versus lines our rules match."""
-    from wordtide.functions.envelope import envelope_get, parse_envelopes, drop_envelope
-
     parsed = parse_envelopes(read_table(spark, root, FEED_LINES), "value")
     parsed = drop_envelope(parsed.withColumn(
         "reported", F.transform(envelope_get("$.matching_rules", "array<variant>"),

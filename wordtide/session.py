@@ -57,13 +57,17 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return posixpath.join(shared_dir(spark), "wordtide-runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared folder unless a folder is already set."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
 def materialize(df):
     """Write ``df`` once to the shared checkpoint folder and read it back from there.
 
     For inputs that several branches of one job read: each branch then scans the
     written rows instead of recomputing them, and the job's lineage starts there.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -21,7 +21,7 @@ from wordtide.operators.posts import split_lines
 from wordtide.operators.words import explode_words
 from wordtide.sources.tables import POSTS_TOPIC, WORDS_TOPIC
 from wordtide.sources.topics import FileTransport, encode_records
-from wordtide.streaming.sinks import write_batch
+from wordtide.streaming.sinks import read_batches, write_batch
 
 POSTS_OUT = "posts"
 QUARANTINE_OUT = "quarantine"
@@ -87,7 +87,5 @@ def tagged_feed_posts(lines: DataFrame, rules: list[Rule]) -> DataFrame:
 
 def read_stream_output(spark: SparkSession, folder: str) -> DataFrame | None:
     """Everything a foreachBatch producer wrote to ``folder``, without the batch column."""
-    from wordtide.streaming.sinks import read_batches
-
     rows = read_batches(spark, folder)
     return None if rows is None else rows.drop("batch_id")
