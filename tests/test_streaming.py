@@ -81,3 +81,26 @@ def test_update_log_latest_value_per_key(spark):
     rows = spark.createDataFrame([(0, "a", 1), (1, "a", 3), (1, "b", 2), (2, "b", 5)], "batch_id int, k string, n int")
     got = {r["k"]: r["n"] for r in latest_per_key(rows, ["k"]).collect()}
     assert got == {"a": 3, "b": 5}
+
+
+def test_ingest_then_count_equals_the_batch_answer(spark):
+    import os
+
+    from tests.conftest import data_root
+    from wordtide.functions.rules import collect_rules
+    from wordtide.operators.words import word_counts
+    from wordtide.plans import ingest
+    from wordtide.sources.tables import FEED_LINES, FILTER_RULES, read_table
+
+    root = os.path.join(data_root(), "sf0.001")
+    run = tempfile.mkdtemp(prefix="pipeline-")
+    topics = FileTransport(posixpath.join(run, "topics"))
+    sink = FileTransport(posixpath.join(run, "counts"))
+    rules = collect_rules(read_table(spark, root, FILTER_RULES))
+    result = ingest.ingest_feed(read_table(spark, root, FEED_LINES), rules, topics, limit=None)
+    assert result.posts > 0
+    consumer.run_counts(spark, topics, sink, posixpath.join(run, "checkpoints"), 300, BOUNDED, display=None)
+    streamed = {r["word"]: r["n"] for r in consumer.published_counts(spark, sink).collect()}
+    batch = {r["word"]: r["n"] for r in word_counts(ingest.published_words(spark, topics)).collect()}
+    assert streamed == batch
+    assert consumer.published_total(spark, sink).first()["n"] == sum(batch.values())
