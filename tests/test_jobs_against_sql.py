@@ -19,6 +19,13 @@ JOBS = {
     "offset_gaps": (word_topic.offset_gaps, word_topic.OFFSET_GAPS_SQL),
     "encode_count_records": (word_topic.encode_count_records, word_topic.ENCODE_COUNT_RECORDS_SQL),
     "reconcile_archive_words": (word_topic.reconcile_archive_words, word_topic.RECONCILE_ARCHIVE_WORDS_SQL),
+    "late_word_records": (word_topic.late_word_records, word_topic.LATE_WORD_RECORDS_SQL),
+    "records_per_minute": (word_topic.records_per_minute, word_topic.RECORDS_PER_MINUTE_SQL),
+    "word_first_seen": (word_topic.word_first_seen, word_topic.WORD_FIRST_SEEN_SQL),
+    "dedup_word_records": (word_topic.dedup_word_records, word_topic.DEDUP_WORD_RECORDS_SQL),
+    "replay_topics": (word_topic.replay_topics, word_topic.REPLAY_TOPICS_SQL),
+    "monitor_word_records": (streams.monitor_word_records, word_topic.MONITOR_WORD_RECORDS_SQL),
+    "dedup_word_records_stream": (streams.dedup_word_records_stream, word_topic.DEDUP_WORD_RECORDS_SQL),
     "tokenize_posts": (archive.tokenize_posts, archive.TOKENIZE_POSTS_SQL),
     "archive_word_counts": (archive.archive_word_counts, archive.ARCHIVE_WORD_COUNTS_SQL),
     "words_per_post": (archive.words_per_post, archive.WORDS_PER_POST_SQL),

@@ -231,3 +231,45 @@ SELECT post_id, copies, expected, published,
             WHEN published < expected THEN 'short' ELSE 'excess' END AS status
 FROM joined
 """
+
+# Timestamp-valued results: compared in the tests with both sides read in UTC.
+
+LATE_WORD_RECORDS_SQL = """
+WITH recs AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp"
+              FROM word_records),
+prior AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+          FROM recs)
+SELECT topic, "partition", "offset", "timestamp", (epoch_us(prior_max) - epoch_us("timestamp")) / 1e6 AS lag_seconds
+FROM prior WHERE "timestamp" < prior_max - INTERVAL 1 HOUR
+"""
+
+RECORDS_PER_MINUTE_SQL = """
+SELECT "partition", time_bucket(INTERVAL 1 MINUTE, timezone('UTC', "timestamp")) AS minute, count(*) AS records,
+       count(DISTINCT decode(key)) AS posts
+FROM word_records GROUP BY 1, 2
+"""
+
+WORD_FIRST_SEEN_SQL = """
+SELECT decode(value) AS word, min("timestamp") AS first_seen, max("timestamp") AS last_seen, count(*) AS n
+FROM word_records WHERE value IS NOT NULL GROUP BY 1
+"""
+
+DEDUP_WORD_RECORDS_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM word_records
+"""
+
+MONITOR_WORD_RECORDS_SQL = """
+SELECT decode(key) AS topicKey, decode(value) AS topicValue, topic, "partition", "offset", "timestamp", "timestampType"
+FROM word_records
+"""
+
+REPLAY_TOPICS_SQL = """
+SELECT topic, "partition", "offset", "timestamp", "timestampType", decode(key) AS key, decode(value) AS value, headers
+FROM post_records
+UNION ALL
+SELECT topic, "partition", "offset", "timestamp", "timestampType", decode(key) AS key, decode(value) AS value,
+       NULL AS headers
+FROM word_records
+"""
