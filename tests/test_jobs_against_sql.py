@@ -66,6 +66,7 @@ JOBS = {
     "parse_feed_stream": (streams.parse_feed_stream, streams.PARSE_FEED_STREAM_SQL),
     "ingest_feed_stream": (streams.ingest_feed_stream, streams.INGEST_FEED_STREAM_SQL),
     "hourly_word_counts_stream": (streams.hourly_word_counts_stream, streams.HOURLY_WORD_COUNTS_STREAM_SQL),
+    "trending_words_stream": (streams.trending_words_stream, streams.TRENDING_WORDS_STREAM_SQL),
     "word_counts_upsert": (merges.word_counts_upsert, merges.WORD_COUNTS_UPSERT_SQL),
     "archive_upsert": (merges.archive_upsert, merges.ARCHIVE_UPSERT_SQL),
 }
@@ -77,3 +78,17 @@ def test_job_matches_its_sql(spark, request, dataset, name):
     root = request.getfixturevalue(dataset)
     job, sql = JOBS[name]
     assert_same_rows(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_serialized_posts_parse_back_exactly(spark, request, dataset):
+    import json
+
+    from wordtide.sources.tables import SEARCH_POSTS, read_table
+
+    root = request.getfixturevalue(dataset)
+    texts = {r["id"]: r["text"] for r in read_table(spark, root, SEARCH_POSTS).collect() if r["text"] is not None}
+    rows = search.serialize_posts(spark, root).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        assert json.loads(r["value"]) == {"data": {"id": r["id"], "text": texts[r["id"]]}}

@@ -204,3 +204,12 @@ WITH ordered AS (SELECT decode(value) AS word,
 per_batch AS (SELECT batch_id, word, count(word) AS c FROM ordered GROUP BY 1, 2)
 SELECT batch_id, word, CAST(sum(c) OVER (PARTITION BY word ORDER BY batch_id) AS BIGINT) AS n FROM per_batch
 """
+
+TRENDING_WORDS_STREAM_SQL = """
+WITH placed AS (
+  SELECT decode(value) AS word,
+         time_bucket(INTERVAL 15 MINUTE, timezone('UTC', "timestamp")) - k * INTERVAL 15 MINUTE AS window_start
+  FROM word_records, range(4) t(k)
+  WHERE value IS NOT NULL)
+SELECT window_start, word, count(*) AS n FROM placed GROUP BY 1, 2 HAVING count(*) >= 20
+"""
