@@ -40,6 +40,7 @@ JOBS = {
     "near_duplicate_posts": (archive.near_duplicate_posts, archive.NEAR_DUPLICATE_POSTS_SQL),
     "archive_lag_by_source": (archive.archive_lag_by_source, archive.ARCHIVE_LAG_BY_SOURCE_SQL),
     "hashtag_trends": (archive.hashtag_trends, archive.HASHTAG_TRENDS_SQL),
+    "hashtag_components": (archive.hashtag_components, archive.HASHTAG_COMPONENTS_SQL),
     "match_rules": (search.match_rules, search.MATCH_RULES_SQL),
     "search_recent": (search.search_recent, search.SEARCH_RECENT_SQL),
     "format_posts": (search.format_posts, search.FORMAT_POSTS_SQL),

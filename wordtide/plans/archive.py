@@ -251,3 +251,17 @@ per_day AS (
 SELECT a.hashtag, a.day, a.n, coalesce(b.n, 0) AS prev_n
 FROM per_day a LEFT JOIN per_day b ON a.hashtag = b.hashtag AND b.day = a.day - 1
 """
+
+HASHTAG_COMPONENTS_SQL = f"""
+WITH RECURSIVE {ARCHIVE_POSTS},
+tags AS (SELECT list_distinct(list_transform(regexp_extract_all(text, '{HASHTAG_RE}', 2), lambda h: lower(h))) AS t
+         FROM posts),
+nodes AS (SELECT DISTINCT unnest(t) AS node FROM tags),
+edges AS (SELECT DISTINCT a AS src, b AS dst FROM tags, unnest(t) x(a), unnest(t) y(b) WHERE a <> b),
+reach(node, other) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT r.node, e.dst FROM reach r JOIN edges e ON r.other = e.src),
+labels AS (SELECT node, min(other) AS component FROM reach GROUP BY node)
+SELECT node AS hashtag, component, count(*) OVER (PARTITION BY component) AS size FROM labels
+"""
