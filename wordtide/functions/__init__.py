@@ -1,0 +1 @@
+"""Column expressions: words, hashtags, mentions, links, UTC time, rule matching and envelope parsing."""
