@@ -83,6 +83,7 @@ def parse_envelopes(df: DataFrame, value: str = "value") -> DataFrame:
 
 
 def drop_envelope(df: DataFrame) -> DataFrame:
+    """Drop the hidden parsed envelope once every member needed has been read."""
     return df.drop(ENVELOPE)
 
 

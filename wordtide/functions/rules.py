@@ -25,6 +25,8 @@ MAX_RULES = 1000
 
 @dataclass(frozen=True)
 class Rule:
+    """One hashtag rule: the tag it assigns and the literal term it looks for."""
+
     tag: str
     value: str
 

@@ -27,6 +27,8 @@ from wordtide.sources.topics import Transport, encode_records, read_topic, write
 
 @dataclass
 class IngestResult:
+    """Which source a producer run used, and how many posts it archived."""
+
     source: str
     posts: int
 

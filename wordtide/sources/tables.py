@@ -29,6 +29,7 @@ FEED_LINE_SCHEMA = T.StructType(
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of the landed table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -68,6 +68,7 @@ class FileTransport:
     layout: dict = field(default_factory=dict)
 
     def location(self, topic: str) -> str:
+        """Folder (or file) holding ``topic``."""
         rel = self.layout.get(topic, topic)
         return posixpath.join(self.root.rstrip("/"), rel)
 

@@ -19,6 +19,8 @@ COMMITS = "_commits"
 
 
 class VersionedTable:
+    """A table written as whole versions under ``root``, each recorded in a commit log."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -50,6 +52,7 @@ class VersionedTable:
         return list(self._commits())
 
     def data_path(self, version: int, part: str = "") -> str:
+        """Folder of one version, or of one named part of it."""
         return posixpath.join(self.root, f"v={version}", part) if part else posixpath.join(self.root, f"v={version}")
 
     def read_versions(self, versions: list[int], part: str = "") -> DataFrame:

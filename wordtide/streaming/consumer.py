@@ -105,6 +105,8 @@ def publish_total(total: DataFrame, transport: Transport, checkpoint_root: str,
 
 @dataclass
 class CountsRun:
+    """The queries one consumer run started, with where they publish and checkpoint."""
+
     transport: Transport
     checkpoint_root: str
     queries: list = field(default_factory=list)

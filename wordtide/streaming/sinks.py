@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def batch_folder(folder: str, batch_id: int) -> str:
+    """The folder holding one micro-batch's rows."""
     return posixpath.join(folder, f"batch_id={batch_id}")
 
 
