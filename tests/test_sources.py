@@ -77,3 +77,13 @@ def test_run_ingest_chooses_the_branch(spark):
                                open_search=lambda: search, as_of=dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc))
     assert (result.source, result.posts) == ("search", 1)
     assert sorted(r["word"] for r in ingest.published_words(spark, t).collect()) == ["Brasil", "hoje"]
+
+
+def test_spread_only_widens_narrow_scans(spark):
+    from wordtide.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(100).repartition(cores * 2)
+    assert spread(wide) is wide
