@@ -87,3 +87,10 @@ def test_spread_only_widens_narrow_scans(spark):
     assert spread(narrow).rdd.getNumPartitions() == cores
     wide = spark.range(100).repartition(cores * 2)
     assert spread(wide) is wide
+
+
+def test_kafka_sinks_get_every_client_setting():
+    from wordtide.sources.topics import KafkaTransport
+
+    t = KafkaTransport("b1:9092,b2:9092", {"kafka.security.protocol": "SSL", "maxOffsetsPerTrigger": "1000"})
+    assert t.writer_options() == {"kafka.bootstrap.servers": "b1:9092,b2:9092", "kafka.security.protocol": "SSL"}

@@ -54,6 +54,10 @@ class KafkaTransport:
     def _reader_options(self) -> dict:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
 
+    def writer_options(self) -> dict:
+        """The client settings a Kafka sink needs (the ``kafka.*`` options)."""
+        return {k: v for k, v in self._reader_options().items() if k.startswith("kafka.")}
+
 
 @dataclass(frozen=True)
 class FileTransport:
@@ -180,8 +184,7 @@ def write_records(encoded: DataFrame, transport: Transport, topic: str, batch_id
     """
     if isinstance(transport, KafkaTransport):
         (encoded.select("key", "value").write.format("kafka")
-         .options(**{k: v for k, v in transport._reader_options().items() if k.startswith("kafka.")})
-         .option("topic", topic).save())
+         .options(**transport.writer_options()).option("topic", topic).save())
         return
     rows = _file_records(encoded, topic)
     if batch_id is None:
@@ -200,8 +203,7 @@ def write_records_stream(encoded: DataFrame, transport: Transport, topic: str, c
     if not isinstance(transport, KafkaTransport):
         raise TypeError("streaming writes to the file transport go through foreachBatch sinks")
     writer = (encoded.select("key", "value").writeStream.format("kafka")
-              .options(**{k: v for k, v in transport._reader_options().items() if k.startswith("kafka.")})
-              .option("topic", topic).option("checkpointLocation", checkpoint)
+              .options(**transport.writer_options()).option("topic", topic).option("checkpointLocation", checkpoint)
               .queryName(query_name).outputMode(output_mode))
     if trigger:
         writer = writer.trigger(**trigger)

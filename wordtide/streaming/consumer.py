@@ -74,7 +74,7 @@ def _publish(encoded: DataFrame, transport: Transport, topic: str, checkpoint_ro
              output_mode: str, trigger: dict | None) -> StreamingQuery:
     if isinstance(transport, KafkaTransport):
         writer = (encoded.writeStream.format("kafka").outputMode(output_mode)
-                  .option("kafka.bootstrap.servers", transport.bootstrap_servers).option("topic", topic))
+                  .options(**transport.writer_options()).option("topic", topic))
     else:
         # Parquet has no complete mode; each snapshot is one batch folder, replaced on retry.
         folder = transport.location(topic)
