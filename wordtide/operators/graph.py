@@ -2,13 +2,15 @@
 
 Hashtags used in the same post are linked.  Linking every tag of a post to the
 post's smallest tag (a star) gives the same components as linking all pairs, with
-edges linear in the post's tags.  Components are then found by min-label
-propagation: every node takes the smallest label among itself and its neighbours,
-then jumps to its label's label, until nothing changes.  Each round is a join and
-a grouped minimum (combined map-side, so a hub tag used in a third of all posts
-is reduced before the shuffle), and the labels are checkpointed to the shared
-checkpoint folder each round so lineage stays short and a lost executor costs at
-most one round.
+edges linear in the post's tags.
+
+Components are found by drawing every edge towards the smallest node in reach.  Each
+round first links the larger neighbours of every node to the smallest neighbour, then
+its smaller neighbours and itself to the smallest of them.  Components are kept, paths
+shorten by about half a round, and in the end each component is a star around its
+smallest node, so rounds grow with the logarithm of the longest path.  Edges are
+written to the shared folder every round and read back: lineage and size estimates
+start afresh, and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -17,34 +19,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import hashtags
-from wordtide.session import ensure_checkpoint_dir
+from wordtide.session import stored
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every node's larger neighbours to the smallest node among it and its neighbours."""
+    both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
+    both = both.unionByName(both.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("src"), F.col("m").alias("dst")).distinct()
 
-MAX_ROUNDS = 100
 
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them."""
+    down = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+    least = down.groupBy("u").agg(F.min("v").alias("m"))
+    moved = down.join(least, "u").where("v != m").select(F.col("v").alias("src"), F.col("m").alias("dst"))
+    return moved.unionByName(least.select(F.col("u").alias("src"), F.col("m").alias("dst"))).distinct()
 
-def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+
+def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``nodes``: one column ``node``; ``edges``: ``src``, ``dst`` (either direction).
     Output: ``node``, ``label``.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        nb = (both.join(labels.select(F.col("node").alias("src"), F.col("label").alias("l")), "src")
-              .groupBy(F.col("dst").alias("node")).agg(F.min("l").alias("nl")))
-        step = labels.join(nb, "node", "left").select("node", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        jump = step.select(F.col("node").alias("label"), F.col("label").alias("ll"))
-        new = step.join(jump, "label", "left").select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    def content(df: DataFrame):
+        return df.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first()
+
+    links = stored(edges.select("src", "dst").where("src != dst").distinct(), "component-edges")
+    before = None
+    while (now := content(links)) != before:
+        before = now
+        links = stored(_small_star(_large_star(links)), "component-edges")
+    roots = links.select(F.col("src").alias("node"), F.col("dst").alias("label"))
+    return nodes.select("node").distinct().join(roots, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
 
 
 def hashtag_components(posts: DataFrame) -> DataFrame:

@@ -71,3 +71,14 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, name: str):
+    """Write ``df`` as Parquet to a new folder below the shared folder and read it back.
+
+    Like ``materialize``, but compressed, in columns, and with sizes that the optimizer reads from
+    the files: a job that repeats this starts every round from real figures.
+    """
+    folder = run_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
