@@ -21,7 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordtide.llm.corpus import SPACES, read_corpus, store, text_of
+from wordtide.llm.corpus import SPACES, read_corpus, text_of
+from wordtide.session import stored
 
 KEY_CHARS = 32
 RUNS = "doc_id long, text_sha256 binary, part int, run long, place long, first_id long, size long"
@@ -112,7 +113,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     key = [F.substring("normal", 1, KEY_CHARS), F.col("text_sha256"), F.col("doc_id").asc_nulls_last()]
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = keyed.repartitionByRange(ranges, *key).sortWithinPartitions(*key)
-    rows = store(ordered.mapInArrow(_runs, RUNS), "content-sort")
+    rows = stored(ordered.mapInArrow(_runs, RUNS), "content-sort")
     found = rows.join(F.broadcast(_joined_runs(rows)), ["part", "run"], "left")
     return found.select(
         "doc_id",

@@ -1,12 +1,10 @@
-"""Reading corpus tables, and storing intermediate results where every executor can read them."""
+"""Reading corpus tables, and what their operators share."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.session import run_dir
-
 # White space that separates words: the space and the ASCII controls from tab to carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -17,17 +15,6 @@ def read_corpus(spark: SparkSession, root: str, name: str = "documents") -> Data
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet to the cluster's shared folder and read it back.
-
-    Later steps read the files instead of computing the rows again, and nothing is lost
-    with an executor.  Values such as row numbers stay as they were written.
-    """
-    folder = run_dir(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def text_of(column: str = "text") -> Column:
     """The text column, with null as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.llm.corpus import read_corpus, store, text_of
+from wordtide.llm.corpus import read_corpus, text_of
+from wordtide.session import stored
 
 WINDOW = 5
 SHARE = 0.8
@@ -80,7 +81,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, share: float = SHARE) -
     texts = docs.select("doc_id", text_of().alias("text")).withColumn("version", F.xxhash64("text"))
     of_items = items.select("item_id", text_of().alias("text")).where("item_id is not null").dropDuplicates(["item_id"])
     of_items = of_items.withColumn("words", template(F.col("text")))
-    known = store(template_windows(of_items.select("item_id", "words"))
+    known = stored(template_windows(of_items.select("item_id", "words"))
                   .groupBy("item_id", "hash").agg(F.min("at").alias("item_at")), "benchmark-windows")
     if known.count() <= MOST_BROADCAST:
         known = F.broadcast(known)
@@ -95,7 +96,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, share: float = SHARE) -
         .agg(F.sum("n").alias("found"), F.max_by("shift", F.struct("n", "shift")).alias("shift"))
         .join(sizes, "item_id").withColumn("share", F.col("found") / F.col("windows")).where(F.col("share") >= share)
     )
-    pairs = store(pairs.select("doc_id", "version", "item_id", "shift", "share"), "benchmark-pairs")
+    pairs = stored(pairs.select("doc_id", "version", "item_id", "shift", "share"), "benchmark-pairs")
 
     def slots(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.select(*keys, F.explode(slot_values(F.col("text"), F.col("words"))).alias("s")).select(*keys, "s.*")
