@@ -32,7 +32,7 @@ MOST_TERMS = 4096
 NEAREST = 15
 BLOCK = 64
 # Lengths of the word beginnings that are terms of their own.
-BEGINNINGS = (5, 6, 7)
+BEGINNINGS = (3, 4, 5, 6, 7)
 # Weight of the expectation without evidence, in votes of an identical example.
 PRIOR_VOTES = 0.5
 
@@ -40,8 +40,8 @@ _WORD = re.compile(r"\w+")
 
 
 def terms_of(word: str) -> list[str]:
-    """The terms a word stands for: itself, and its beginnings marked as such."""
-    return [word, *[word[:n] + "*" for n in BEGINNINGS if len(word) >= n]]
+    """The terms a word stands for: itself, and its beginnings, marked as such, where it goes on."""
+    return [word, *[word[:n] + "*" for n in BEGINNINGS if len(word) > n]]
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,8 +78,14 @@ def telling_terms(examples: DataFrame) -> list[str]:
     rate = toxic / (toxic + clean)
     ratio = 2 * (surprise(F.col("a"), both * rate) + surprise(F.col("b"), both * (1 - rate)))
     bound = 2 * math.log(max(2, counts.count()))
-    chosen = counts.where((F.col("a") > both * rate) & (ratio >= bound)).orderBy(ratio.desc(), "term").limit(MOST_TERMS)
-    return sorted(r.term for r in chosen.select("term").collect())
+    chosen = counts.where((F.col("a") > both * rate) & (ratio >= bound)).orderBy(ratio.desc(), F.length("term").desc(), "term").limit(MOST_TERMS)
+    # Of a word and its beginnings only the most telling one is kept; the others repeat it or blur it.
+    kept: list[str] = []
+    for (term,) in chosen.select("term").collect():
+        stem = term.rstrip("*")
+        if not any(stem.startswith(k.rstrip("*")) or k.startswith(stem) for k in kept):
+            kept.append(term)
+    return sorted(kept)
 
 
 def _vectors(terms: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
