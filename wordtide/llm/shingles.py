@@ -18,7 +18,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(np.r_[np.uint64(1), np.full(n - 1, base, np.uint64)])
 
 
-class _Tables:
+class Tables:
     """Powers of the base and of its inverse modulo 2^64, as far as the longest text so far needs."""
 
     up = down = np.zeros(0, np.uint64)
@@ -44,7 +44,7 @@ def word_hashes(text: str) -> np.ndarray:
     inside = _IN_WORD[data]
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
-    up, down = _Tables.upto(len(data))
+    up, down = Tables.upto(len(data))
     sums = np.r_[np.uint64(0), np.cumsum(_BYTE_VALUES[data] * up[: len(data)])]
     return _mixed((sums[ends] - sums[starts]) * down[starts])
 

@@ -78,7 +78,7 @@ def telling_terms(examples: DataFrame) -> list[str]:
     rate = toxic / (toxic + clean)
     ratio = 2 * (surprise(F.col("a"), both * rate) + surprise(F.col("b"), both * (1 - rate)))
     bound = 2 * math.log(max(2, counts.count()))
-    chosen = counts.where((F.col("a") > both * rate) & (ratio >= bound)).orderBy(ratio.desc(), F.length("term").desc(), "term").limit(MOST_TERMS)
+    chosen = counts.where((F.col("a") > both * rate) & (ratio >= bound)).orderBy(ratio.desc(), F.length(F.rtrim("term", F.lit("*"))).desc(), "term").limit(MOST_TERMS)
     # Of a word and its beginnings only the most telling one is kept; the others repeat it or blur it.
     kept: list[str] = []
     for (term,) in chosen.select("term").collect():
