@@ -38,19 +38,24 @@ NOTICES = (
                      "provided that the following conditions are met:"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
 )
 # Every notice holds one of these.
 CUES = r"(?i)licen[cs]e|copyright|redistribut|hereby granted"
 REACH = max(len(text) for _, text in NOTICES) + 50
 # A candidate saves at least this part of the notice's own compressed size, and at most this part of
-# its words is missing, added or exchanged.
+# its words is missing, added or exchanged.  Another number is another license.
 LEAST_SAVING = 0.3
-MOST_CHANGED = 0.2
+MOST_CHANGED = 0.1
 
 FOUND = ("doc_id long, license string, notice string, start int, end int, saving double, "
          "changes array<struct<expected:string,found:string>>")
 _CUE = re.compile(CUES)
 _WORD = re.compile(r"[\w.]*\w")
+_NUMBER = re.compile(r"\d")
 
 
 class NoticeFinder:
@@ -91,6 +96,8 @@ class NoticeFinder:
                    for kind, a, b, c, d in matcher.get_opcodes() if kind != "equal"]
         if sum(c.pop("n") for c in changes) > MOST_CHANGED * len(expected):
             return None
+        if any(_NUMBER.search(c["expected"] + c["found"]) for c in changes):
+            return None
         return low + first, low + last, changes
 
     def find(self, text: str) -> list[dict]:
