@@ -65,14 +65,14 @@ class NoticeFinder:
         self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
         self.notices = []
         for name, text in NOTICES:
-            raw = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            raw = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             packer = zstandard.ZstdCompressor(level=3, dict_data=raw, write_content_size=False, write_dict_id=False)
             words = [w.lower() for w in _WORD.findall(text)]
-            self.notices.append((name, text, words, packer, len(self.plain.compress(text.encode()))))
+            self.notices.append((name, text, words, packer, len(self.plain.compress(text.lower().encode()))))
 
     def ranked(self, block: str) -> list[tuple[float, int]]:
         """Notices that make the block smaller, by the part of their own size that they save."""
-        data = block.encode()
+        data = block.lower().encode("utf-8", "replace")
         alone = len(self.plain.compress(data))
         saved = [((alone - len(packer.compress(data))) / size, i) for i, (_, _, _, packer, size) in enumerate(self.notices)]
         return sorted((s for s in saved if s[0] >= LEAST_SAVING), key=lambda s: (-s[0], s[1]))

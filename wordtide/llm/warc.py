@@ -23,9 +23,9 @@ DERIVED = ("refers_to string, type string, record_id string, target_uri string,
            "source_digest string, block_digest string, source_headers array<struct<name:string,value:string>>, "
            "problem string, record binary")
 
-_UNSEEN = re.compile(r"(?is)<!--.*?-->|<(script|style|noscript|template|svg|head)\b.*?</\1\s*>|<![^>]*>")
+_UNSEEN = re.compile(r"(?is)<!--.*?-->|<(script|style|noscript|template|svg|head|title)\b.*?</\1\s*>|<![^>]*>")
 _BREAKS = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|header|footer|nav|main|aside|"
-                     r"blockquote|pre|hr|dl|dt|dd|form|figure|title)\b[^>]*>")
+                     r"blockquote|pre|hr|dl|dt|dd|form|figure)\b[^>]*>")
 _TAGS = re.compile(r"</?[a-zA-Z][^>]*>")
 _TITLE = re.compile(r"(?is)<title[^>]*>(.*?)</title")
 _CHARSET = re.compile(r"(?i)charset=[\"']?([\w-]+)")
