@@ -20,17 +20,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.text import BLANK_PATTERN
+from wordtide.functions.text import BLANK_PATTERN, strip_space
 
 ENVELOPE = "__envelope"
 _ID = "__id"
 _TEXT = "__text"
 ALLOW_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
-# One object and nothing after it: the parser itself accepts trailing text after the
-# first complete value, so the line must also end with the closing brace.
-_OPENS_OBJECT = r"(?U)^\s*\{"
-_CLOSES_OBJECT = r"(?U)\}\s*$"
+_PARSED = "__parsed"
 
 REASONS = ("blank", "malformed", "no_data", "no_id", "no_text")
 
@@ -60,8 +57,14 @@ def parse_envelopes(df: DataFrame, value: str = "value") -> DataFrame:
     # occurrence wins instead of the whole line being rejected.
     df.sparkSession.conf.set(ALLOW_DUPLICATE_KEYS, "true")
     raw = F.col(value)
-    shaped = raw.rlike(_OPENS_OBJECT) & raw.rlike(_CLOSES_OBJECT)
-    parsed = df.withColumn(ENVELOPE, F.when(shaped, F.try_parse_json(raw)))
+    # The parser ignores what follows the first complete value.  So the line is parsed as
+    # the first of two array elements, and only if it is one value and nothing else is the
+    # second one the line's own hash.
+    line = strip_space(raw)
+    parsed = df.withColumn(_PARSED, F.when(line.startswith("{"), F.try_parse_json(
+        F.concat(F.lit("["), line, F.lit(","), F.xxhash64(raw).cast("string"), F.lit("]")))))
+    whole = F.expr(f"try_variant_get({_PARSED}, '$[1]', 'bigint')") == F.xxhash64(raw)
+    parsed = parsed.withColumn(ENVELOPE, F.when(whole, F.expr(f"variant_get({_PARSED}, '$[0]', 'variant')")))
     parsed = parsed.withColumn(_ID, envelope_string("$.data.id")).withColumn(_TEXT, envelope_string("$.data.text"))
     env, pid, ptext = F.col(ENVELOPE), F.col(_ID), F.col(_TEXT)
     reason = (

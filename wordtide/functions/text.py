@@ -96,8 +96,9 @@ def utc_truncate(ts: Column | str, seconds: int) -> Column:
 def parse_utc_instant(text: Column | str) -> Column:
     """Read an ISO-8601 instant such as 2024-01-01T03:52:55.611Z; null when unreadable.
 
-    A time without a zone designator is read as UTC, never in the session time zone.
+    An instant has a date, a ``T`` and a time; a date alone is none.  A time without a
+    zone designator is read as UTC, never in the session time zone.
     """
-    t = _col(text)
+    t = F.when(_col(text).rlike(r"^\s*\d{4,}-\d\d-\d\dT\d\d"), _col(text))
     zoned = F.when(t.rlike(r"(Z|[+-]\d\d(:?\d\d)?)$"), t).otherwise(F.concat(t, F.lit("Z")))
     return F.try_to_timestamp(zoned)

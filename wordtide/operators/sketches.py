@@ -3,14 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from wordtide.session import materialize
 
 # HyperLogLog precision: 2^14 registers, about 0.8% relative standard error.
 HLL_LG_K = 14
@@ -26,52 +21,20 @@ def approx_distinct(df: DataFrame, col: str) -> DataFrame:
     return sketch.select(F.coalesce(F.hll_sketch_estimate("s"), F.lit(0)).cast("bigint").alias("n"))
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    """Per-partition frequent-item summary with at most ``capacity`` counters.
-
-    Batches are counted with pandas; whenever more than ``capacity`` items are
-    held, the (capacity+1)-th largest count is subtracted from all and non-positive
-    counters are dropped.  Each counter then undercounts its item by at most
-    (rows seen) / (capacity + 1), and any item above that share is kept.
-    """
-    counts = pd.Series(dtype="int64")
-    seen = 0
-    for batch in batches:
-        values = batch["item"]
-        seen += len(values)
-        counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
-        if len(counts) > capacity:
-            cut = counts.nlargest(capacity + 1).iloc[-1]
-            counts = counts - cut
-            counts = counts[counts > 0]
-    # The partition's row count travels as one extra row with no item.
-    yield pd.DataFrame({"item": list(counts.index.astype(object)) + [None],
-                        "est": list(counts.values.astype("int64")) + [seen]})
-
-
 def heavy_hitters(df: DataFrame, col: str, phi: float, eps: float) -> DataFrame:
-    """Items holding at least ``phi`` of all non-null rows, with their counts.
+    """Items holding at least ``phi`` of all non-null rows, with their estimated counts.
 
-    Pass one builds a Misra-Gries summary per partition with ceil(1/eps) counters,
-    plus the partition's row count, and merges the summaries by item.  Its
-    candidates, items whose merged estimate is within eps of phi, number at most
-    1/(phi - eps), so pass two can count them exactly over the whole input with the
-    candidate list broadcast.  The result
-    holds every item with a true share of at least phi, and only those.
+    One pass builds mergeable frequent-item sketches.  A sketch that tracks m items errs by at
+    most 3.5/m of all rows, and never counts an item too low; m follows from ``eps``.  So every
+    item with a share of phi is there, no item below phi - eps is, and counts are at most eps of
+    all rows too high.
     """
-    capacity = math.ceil(1.0 / eps)
+    tracked = 1 << math.ceil(math.log2(3.5 / eps))
+    most = math.ceil(1 / max(phi - eps, eps))
     items = df.where(F.col(col).isNotNull()).select(F.col(col).cast("string").alias("item"))
-    schema = T.StructType([T.StructField("item", T.StringType()), T.StructField("est", T.LongType())])
-    # At most capacity + 1 rows per input partition; written once, read twice below.
-    summaries = materialize(items.mapInPandas(lambda it: _misra_gries(it, capacity), schema))
-    total = summaries.where(F.col("item").isNull()).agg(F.sum("est")).first()[0] or 0
-    if total == 0:
-        return items.sparkSession.createDataFrame([], f"{col} string, n bigint")
-    merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("est").alias("est"))
-    floor = (phi - 1.0 / (capacity + 1)) * total
-    candidates = merged.where(F.col("est") >= floor).select("item")
-    exact = items.join(F.broadcast(candidates), "item", "left_semi").groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-    return exact.where(F.col("n") >= phi * total).select(F.col("item").alias(col), "n")
+    found = items.agg(F.count("*").alias("total"), F.expr(f"approx_top_k(item, {most}, {tracked})").alias("top"))
+    rows = found.select("total", F.explode("top").alias("t"))
+    return rows.where(F.col("t.count") >= phi * F.col("total")).select(F.col("t.item").alias(col), F.col("t.count").alias("n"))
 
 
 def approx_quantiles(df: DataFrame, col: str, qs=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:

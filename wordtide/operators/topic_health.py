@@ -26,10 +26,10 @@ OFFSET_BLOCK = 1 << 20
 def dedup_records(records: DataFrame) -> DataFrame:
     """One row per record identity, columns unchanged.
 
-    Copies are identical, so any copy will do; the aggregation keeps one per
-    identity with a map-side partial stage, and never compares keys or values.
+    Copies are identical, so distinct rows are distinct records; that is a hash
+    aggregation with a map-side partial stage and no sort.
     """
-    return records.dropDuplicates(IDENTITY)
+    return records.distinct()
 
 
 def _blocked(records: DataFrame, block: int, cols: tuple[str, ...] = ()) -> DataFrame:

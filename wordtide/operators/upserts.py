@@ -9,10 +9,8 @@
 * The archived post table merges archive records keyed by post id.  Record
   identities (topic, partition, offset) already merged are kept as append-only
   deltas beside the table, so re-merging records, in any order or split, changes
-  nothing.  Only the posts touched by new records change.
-
-An archive merge is a full outer join of the current table with the aggregated new
-rows on the key; both sides have one row per key, so hot keys cannot skew it.
+  nothing.  A merge appends what its new records say about their posts; as that
+  combines by minimum, maximum and sum, reads put the parts together.
 """
 
 from __future__ import annotations
@@ -24,13 +22,15 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.text import parse_utc_instant
 from wordtide.operators.posts import record_posts
+from wordtide.session import stored
 from wordtide.sources.versioned import VersionedTable
 
 IDENTITY = ["topic", "partition", "offset"]
 
 
-# Deltas accumulated before the word count table is compacted into a new base.
+# Deltas accumulated before a table is compacted into a new base.
 COMPACT_EVERY = 32
+COMPACTED = "compact"
 
 
 def merged_days(table: VersionedTable) -> set[dt.date]:
@@ -39,11 +39,10 @@ def merged_days(table: VersionedTable) -> set[dt.date]:
 
 
 def _live_versions(table: VersionedTable) -> list[int]:
-    """The latest compacted base and every day delta committed after it."""
+    """The latest compacted base and every delta committed after it."""
     log = table.log()
-    bases = [v for v, note in log if note == "compact"]
-    base = bases[-1] if bases else 0
-    return ([base] if base else []) + [v for v, note in log if v > base and note.startswith("day=")]
+    base = max([v for v, note in log if note == COMPACTED], default=0)
+    return ([base] if base else []) + [v for v, note in log if v > base]
 
 
 def word_count_table(table: VersionedTable) -> DataFrame | None:
@@ -63,62 +62,67 @@ def merge_word_day(table: VersionedTable, word_rows: DataFrame, day: dt.date,
     not the size of the table.  Every ``compact_every`` days the deltas are folded
     into a new base, which keeps reads to one base and a bounded number of deltas.
     """
-    if day in merged_days(table):
-        return False
     start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
     end = start + dt.timedelta(days=1)
     ts = F.col("timestamp")
     day_rows = word_rows.where(F.col("word").isNotNull() & (ts >= F.lit(start)) & (ts < F.lit(end)))
-    day_counts = day_rows.groupBy("word").agg(F.count(F.lit(1)).alias("n")).withColumn("last_day", F.lit(day))
+    return merge_day_counts(table, day_rows.groupBy("word").agg(F.count(F.lit(1)).alias("n")), day, compact_every)
+
+
+def merge_day_counts(table: VersionedTable, counts: DataFrame, day: dt.date, compact_every: int = COMPACT_EVERY) -> bool:
+    """Merge the counts (``word``, ``n``) of one UTC day; False if the day was merged before."""
+    if day in merged_days(table):
+        return False
+    day_counts = counts.select("word", "n").withColumn("last_day", F.lit(day))
     table.commit({"": day_counts}, note=f"day={day.isoformat()}")
     if len(_live_versions(table)) > compact_every:
-        table.commit({"": word_count_table(table)}, note="compact")
+        table.commit({"": word_count_table(table)}, note=COMPACTED)
     return True
 
 
 def post_index(table: VersionedTable) -> DataFrame | None:
     """Identities of every archive record merged so far."""
-    v = table.version()
-    if v == 0:
-        return None
-    return table.spark.read.parquet(*[table.data_path(i, "index") for i in range(1, v + 1)]).select(*IDENTITY)
+    deltas = [v for v, note in table.log() if note != COMPACTED]
+    return table.read_versions(deltas, "index").select(*IDENTITY) if deltas else None
 
 
-def merge_archive_records(table: VersionedTable, records: DataFrame) -> bool:
-    """Merge archive records into the post table; False when every record was merged before."""
+def merge_archive_records(table: VersionedTable, records: DataFrame, compact_every: int = COMPACT_EVERY) -> bool:
+    """Merge archive records into the post table; False when every record was merged before.
+
+    The merge commits what the new records say about their posts, so its cost follows
+    the new records; every ``compact_every`` merges the deltas are folded into a new base.
+    """
     extra = {"lang": "$.data.lang", "created_at_text": "$.data.created_at"}
     ids = records.select(*IDENTITY).dropDuplicates(IDENTITY)
     seen = post_index(table)
-    fresh_ids = ids if seen is None else ids.join(seen, IDENTITY, "left_anti")
-    fresh_ids = fresh_ids.checkpoint(eager=True)
+    fresh_ids = stored(ids if seen is None else ids.join(seen, IDENTITY, "left_anti"), "fresh-records")
     if fresh_ids.isEmpty():
         return False
-    fresh = (records.dropDuplicates(IDENTITY).join(fresh_ids, IDENTITY, "left_semi"))
-    posts = record_posts(fresh, extra)
-    agg = posts.groupBy(F.col("id").alias("post_id")).agg(
-        F.min(F.struct("partition", "offset", "text", "lang", "created_at_text")).alias("f_first"),
-        F.min("timestamp").alias("f_firsta"), F.max("timestamp").alias("f_lasta"),
-        F.count(F.lit(1)).alias("f_copies"))
-    current = table.read("posts")
-    if current is None:
-        merged = agg.select("post_id", F.col("f_first").alias("first"), F.col("f_firsta").alias("first_archived"),
-                            F.col("f_lasta").alias("last_archived"), F.col("f_copies").alias("copies"))
-    else:
-        both = current.join(agg, "post_id", "full_outer")
-        merged = both.select(
-            "post_id",
-            F.when(F.col("first").isNull(), F.col("f_first")).when(F.col("f_first").isNull(), F.col("first"))
-            .otherwise(F.least("first", "f_first")).alias("first"),
-            F.least("first_archived", "f_firsta").alias("first_archived"),
-            F.greatest("last_archived", "f_lasta").alias("last_archived"),
-            (F.coalesce("copies", F.lit(0)) + F.coalesce("f_copies", F.lit(0))).cast("bigint").alias("copies"))
-    table.commit({"posts": merged, "index": fresh_ids})
+    fresh = records.dropDuplicates(IDENTITY).join(fresh_ids, IDENTITY, "left_semi")
+    posts = record_posts(fresh, extra).select(
+        F.col("id").alias("post_id"), F.struct("partition", "offset", "text", "lang", "created_at_text").alias("first"),
+        F.col("timestamp").alias("first_archived"), F.col("timestamp").alias("last_archived"), F.lit(1).alias("copies"))
+    table.commit({"posts": _combined_posts(posts), "index": fresh_ids})
+    if len(_live_versions(table)) > compact_every:
+        table.commit({"posts": _current_posts(table)}, note=COMPACTED)
     return True
 
 
+def _combined_posts(rows: DataFrame) -> DataFrame:
+    """One row per post from any number of partial ones."""
+    return rows.groupBy("post_id").agg(
+        F.min("first").alias("first"), F.min("first_archived").alias("first_archived"),
+        F.max("last_archived").alias("last_archived"), F.sum("copies").cast("bigint").alias("copies"))
+
+
+def _current_posts(table: VersionedTable) -> DataFrame | None:
+    live = _live_versions(table)
+    return _combined_posts(table.read_versions(live, "posts")) if live else None
+
+
 def archived_post_table(table: VersionedTable) -> DataFrame | None:
     """The merged post table: post_id, text, lang, created_at, first/last archived, copies."""
-    posts = table.read("posts")
+    posts = _current_posts(table)
     if posts is None:
         return None
     return posts.select(

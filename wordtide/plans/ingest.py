@@ -91,13 +91,14 @@ def ingest_with_fallback(spark: SparkSession, feed_location: str, open_search, r
     """Ingest from the feed at ``feed_location`` if it exists, else from ``open_search()``.
 
     The branch is chosen once, before anything is written.  A feed with no valid
-    line still counts as the feed.
+    line still counts as the feed.  ``as_of`` may be a function of the search posts;
+    it is called only if they are used.
     """
     source, frame = feed_or_search(lambda: spark.read.parquet(feed_location), open_search)
     if source == "feed":
         selected = select_feed_posts(frame, rules, limit)
     else:
-        selected = select_search_posts(frame, rules, as_of, lookback, limit)
+        selected = select_search_posts(frame, rules, as_of(frame) if callable(as_of) else as_of, lookback, limit)
     return IngestResult(source, archive_and_publish(selected, transport))
 
 

@@ -25,11 +25,14 @@ def word_counts_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Per-word counts kept current by merging each day's word records, with the last day seen."""
     table = VersionedTable(spark, posixpath.join(run_dir(spark, "word_counts_upsert"), "word_counts"))
     rows = topic_words(read_table(spark, root, WORD_RECORDS)).where(F.col("word").isNotNull())
-    days = sorted(r["day"] for r in rows.select(utc_day("timestamp").alias("day")).distinct().collect())
-    for day in days:
-        upserts.merge_word_day(table, rows, day)
-    if days:
-        upserts.merge_word_day(table, rows, days[0])
+    # The topic is read once; its counts are laid out by day, so each merge reads its own day only.
+    folder = posixpath.join(table.root, "day_counts")
+    counts = rows.groupBy(utc_day("timestamp").alias("day"), "word").agg(F.count(F.lit(1)).alias("n"))
+    counts.repartition("day", F.pmod(F.xxhash64("word"), F.lit(16))).write.partitionBy("day").parquet(folder)
+    by_day = spark.read.schema("word string, n bigint, day date").parquet(folder)
+    days = sorted(r["day"] for r in by_day.select("day").distinct().collect() if r["day"])
+    for day in [*days, *days[:1]]:
+        upserts.merge_day_counts(table, by_day.where(F.col("day") == day), day)
     out = upserts.word_count_table(table)
     return out if out is not None else spark.createDataFrame([], "word string, n bigint, last_day date")
 

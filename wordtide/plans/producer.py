@@ -20,7 +20,7 @@ from wordtide.operators.words import explode_words
 from wordtide.plans import ingest
 from wordtide.plans.search import default_as_of
 from wordtide.plans.sql_parts import ARCHIVE_POSTS, FEED_LINES_PARSED, WORD_RE, rule_match
-from wordtide.session import run_dir
+from wordtide.session import run_dir, stored
 from wordtide.sources.tables import (
     FEED_LINES,
     FILTER_RULES,
@@ -31,7 +31,7 @@ from wordtide.sources.tables import (
     read_table,
     table_path,
 )
-from wordtide.sources.topics import FileTransport, encode_records, write_records
+from wordtide.sources.topics import FileTransport, Transport, encode_records, read_topic, write_records
 
 EMPTY_WORDS = "post_id string, word string"
 
@@ -74,21 +74,27 @@ def ingest_with_fallback(spark: SparkSession, root: str, feed_location: str | No
     def open_search() -> DataFrame:
         return read_table(spark, root, SEARCH_POSTS)
 
-    posts = open_search()
     result = ingest.ingest_with_fallback(spark, feed_location, open_search, rules, transport,
-                                         as_of or default_as_of(posts), lookback, limit)
+                                         as_of or default_as_of, lookback, limit)
     words = _published(spark, transport, result.posts)
     return words.select(F.lit(result.source).alias("source"), "post_id", "word")
 
 
-def republish_missing_words(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the words of archived posts that have no word records, and return them."""
-    transport = _transport(spark, "republish_missing_words")
-    posts = archived_posts(read_table(spark, root, POST_RECORDS))
-    missing = posts_without_words(posts, read_table(spark, root, WORD_RECORDS))
-    word_rows = explode_words(missing)
-    write_records(encode_records(word_rows, "word", "post_id"), transport, WORDS_TOPIC)
-    return _published(spark, transport, 1)
+def republish_missing_words(spark: SparkSession, root: str, transport: Transport | None = None) -> DataFrame:
+    """Publish the words of archived posts that have no word records, and return them.
+
+    They are appended to the word topic of ``transport``, a new one by default.  Words that
+    an earlier run has published there count as present, so a second run gives no rows.
+    """
+    published = read_table(spark, root, WORD_RECORDS).select("key", "value")
+    if transport is None:
+        transport = _transport(spark, "republish_missing_words")
+    else:
+        published = published.unionByName(read_topic(spark, transport, WORDS_TOPIC).select("key", "value"))
+    missing = posts_without_words(archived_posts(read_table(spark, root, POST_RECORDS)), published)
+    words = stored(explode_words(missing).select("post_id", "word"), "missing-words")
+    write_records(encode_records(words, "word", "post_id"), transport, WORDS_TOPIC)
+    return words
 
 
 # -- DuckDB SQL stating what each job returns over the landed tables --------------

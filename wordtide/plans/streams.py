@@ -32,8 +32,6 @@ from wordtide.streaming import analytics, consumer, producer
 from wordtide.streaming.sinks import await_queries, latest_per_key, read_batches
 
 BOUNDED = {"availableNow": True}
-# Upper bound on one bounded replay; the consumer itself defaults to 60 seconds.
-REPLAY_TIMEOUT_S = 900.0
 
 
 def landed_topics(root: str) -> FileTransport:
@@ -54,7 +52,7 @@ def _run_update_log(spark: SparkSession, stream: DataFrame, name: str, output_mo
     run = run_dir(spark, name)
     folder = posixpath.join(run, "out")
     q = analytics.start_update_log(stream, folder, posixpath.join(run, "checkpoints", name), name, output_mode, BOUNDED)
-    await_queries(spark, [q], REPLAY_TIMEOUT_S, bounded=True)
+    await_queries(spark, [q], None, bounded=True)
     return read_batches(spark, folder)
 
 
@@ -62,18 +60,19 @@ def count_words_stream(spark: SparkSession, root: str) -> DataFrame:
     """Final per-word counts published by the consumer (complete snapshots keyed by word)."""
     run = run_dir(spark, "count_words_stream")
     sink = FileTransport(posixpath.join(run, "topics"))
-    consumer.run_counts(spark, landed_topics(root), sink, posixpath.join(run, "checkpoints"), REPLAY_TIMEOUT_S,
+    consumer.run_counts(spark, landed_topics(root), sink, posixpath.join(run, "checkpoints"), None,
                         BOUNDED, display="console")
     out = consumer.published_counts(spark, sink)
     return out if out is not None else _empty(spark, "word string, n bigint")
 
 
 def total_words_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Final total published by the consumer as a keyless record."""
+    """Final total published by the consumer's total query as a keyless record."""
     run = run_dir(spark, "total_words_stream")
     sink = FileTransport(posixpath.join(run, "topics"))
-    consumer.run_counts(spark, landed_topics(root), sink, posixpath.join(run, "checkpoints"), REPLAY_TIMEOUT_S,
-                        BOUNDED, display=None)
+    decoded = consumer.decode_word_stream(read_topic_stream(spark, landed_topics(root), WORDS_TOPIC), view=None)
+    q = consumer.publish_total(consumer.running_total(decoded), sink, posixpath.join(run, "checkpoints"), trigger=BOUNDED)
+    await_queries(spark, [q], None, bounded=True)
     out = consumer.published_total(spark, sink)
     return out if out is not None else _empty(spark, "n bigint")
 
@@ -85,7 +84,7 @@ def monitor_word_records(spark: SparkSession, root: str) -> DataFrame:
     """
     stream = consumer.decode_word_stream(read_topic_stream(spark, landed_topics(root), WORDS_TOPIC), view=None)
     q = consumer.monitor(stream, consumer.RECORDS_QUERY, "console", "update", BOUNDED, {"numRows": 20})
-    await_queries(spark, [q], REPLAY_TIMEOUT_S, bounded=True)
+    await_queries(spark, [q], None, bounded=True)
     return decode_records(read_table(spark, root, WORD_RECORDS), view="words")
 
 
@@ -118,7 +117,7 @@ def parse_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     lines = read_table_stream(spark, root, FEED_LINES, read_table(spark, root, FEED_LINES).schema)
     q = producer.parse_feed_stream(lines, posixpath.join(run, "out"), posixpath.join(run, "checkpoints", "parseFeed"),
                                    trigger=BOUNDED)
-    await_queries(spark, [q], REPLAY_TIMEOUT_S, bounded=True)
+    await_queries(spark, [q], None, bounded=True)
     out = producer.read_stream_output(spark, posixpath.join(run, "out", producer.POSTS_OUT))
     return out if out is not None else _empty(spark, "line_id bigint, id string, text string, raw string")
 
@@ -131,7 +130,7 @@ def ingest_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     lines = read_table_stream(spark, root, FEED_LINES, read_table(spark, root, FEED_LINES).schema)
     q = producer.ingest_feed_stream(lines, rules, sink, posixpath.join(run, "checkpoints", "ingestFeed"),
                                     trigger=BOUNDED)
-    await_queries(spark, [q], REPLAY_TIMEOUT_S, bounded=True)
+    await_queries(spark, [q], None, bounded=True)
     out = producer.read_stream_output(spark, sink.location(WORDS_TOPIC))
     if out is None:
         return _empty(spark, "post_id string, word string")

@@ -55,16 +55,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spread(df) if name in TEXT_TABLES else df
 
 
+def as_stream_source(path: str) -> str:
+    """A path pattern under which a file stream finds ``path``, be it one file or a folder of files."""
+    return f"{path}*"
+
+
 def read_table_stream(spark: SparkSession, root: str, name: str, schema: T.StructType, **options) -> DataFrame:
     """Read the landed table ``name`` as a file stream.
 
-    The stream watches ``root`` for files named like the table, so new files landed
-    beside it are picked up in later micro-batches.
+    The table may be one file or a folder of part files; new part files are picked up
+    in later micro-batches.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.parquet(root)
+    return reader.parquet(as_stream_source(table_path(root, name)))
 
 
 def read_feed(spark: SparkSession, path: str, streaming: bool = False, fmt: str = "text", **options) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wordtide.functions.envelope import decode_utf8
+from wordtide.sources.tables import as_stream_source
 
 RECORD_SCHEMA = T.StructType(
     [
@@ -63,8 +64,8 @@ class KafkaTransport:
 class FileTransport:
     """Topics landed as Parquet under ``root``.
 
-    ``layout`` maps a topic to its location relative to ``root``: a folder, or a file
-    name pattern inside ``root`` (such as ``word_records.parquet``).  Topics missing
+    ``layout`` maps a topic to its location relative to ``root``: a folder, or a
+    table inside ``root`` (such as ``word_records.parquet``, one file or a folder of files).  Topics missing
     from the layout live in ``root/<topic>``.
     """
 
@@ -76,11 +77,9 @@ class FileTransport:
         rel = self.layout.get(topic, topic)
         return posixpath.join(self.root.rstrip("/"), rel)
 
-    def _stream_location(self, topic: str) -> tuple[str, str | None]:
-        rel = self.layout.get(topic, topic)
-        if rel.endswith(".parquet"):
-            return self.root.rstrip("/"), posixpath.basename(rel)
-        return self.location(topic), None
+    def is_table(self, topic: str) -> bool:
+        """Whether the topic is a landed table (``<name>.parquet``) rather than a landing folder."""
+        return self.location(topic).endswith(".parquet")
 
 
 Transport = KafkaTransport | FileTransport
@@ -97,9 +96,8 @@ def read_topic(spark: SparkSession, transport: Transport, topics: str | list[str
         return reader.load().select(*[f.name for f in schema.fields])
     frames = []
     for name in names:
-        folder, pattern = transport._stream_location(name)
-        reader = spark.read.option("pathGlobFilter", pattern) if pattern else spark.read.option("recursiveFileLookup", "true")
-        df = reader.parquet(folder)
+        reader = spark.read if transport.is_table(name) else spark.read.option("recursiveFileLookup", "true")
+        df = reader.parquet(transport.location(name))
         cols = [F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
                 for f in schema.fields]
         frames.append(df.select(*cols))
@@ -121,16 +119,15 @@ def read_topic_stream(spark: SparkSession, transport: Transport, topic: str, **o
         for k, v in options.items():
             reader = reader.option(k, v)
         return reader.load().select(*RECORD_COLUMNS)
-    folder, pattern = transport._stream_location(topic)
-    reader = spark.readStream.schema(RECORD_SCHEMA)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
+    reader, location = spark.readStream.schema(RECORD_SCHEMA), transport.location(topic)
+    if transport.is_table(topic):
+        location = as_stream_source(location)
     else:
         # Landing folders may nest files in any layout (dates, hours, batches).
         reader = reader.option("recursiveFileLookup", "true")
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.parquet(folder).select(*RECORD_COLUMNS)
+    return reader.parquet(location).select(*RECORD_COLUMNS)
 
 
 def encode_records(df: DataFrame, value: Column | str, key: Column | str | None = None) -> DataFrame:
@@ -193,23 +190,6 @@ def write_records(encoded: DataFrame, transport: Transport, topic: str, batch_id
         rows.write.mode("overwrite").parquet(posixpath.join(transport.location(topic), f"batch_id={batch_id}"))
 
 
-def write_records_stream(encoded: DataFrame, transport: Transport, topic: str, checkpoint: str, query_name: str,
-                         output_mode: str = "append", trigger: dict | None = None):
-    """Start a streaming query appending encoded records to a topic (Kafka only natively).
-
-    For the file transport use :mod:`wordtide.streaming.sinks`, which writes through
-    ``foreachBatch``.
-    """
-    if not isinstance(transport, KafkaTransport):
-        raise TypeError("streaming writes to the file transport go through foreachBatch sinks")
-    writer = (encoded.select("key", "value").writeStream.format("kafka")
-              .options(**transport.writer_options()).option("topic", topic).option("checkpointLocation", checkpoint)
-              .queryName(query_name).outputMode(output_mode))
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
-
-
 def replay_topics(spark: SparkSession, transport: Transport, topics: list[str]) -> DataFrame:
     """Every record of ``topics`` from the beginning: metadata, key and value as text, headers."""
     recs = read_topic(spark, transport, topics, headers=True)

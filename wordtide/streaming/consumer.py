@@ -22,6 +22,7 @@ from __future__ import annotations
 import posixpath
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -35,6 +36,8 @@ COUNTS_MONITOR = "consoleCounts"
 COUNTS_QUERY = "countsPerWords"
 TOTAL_MONITOR = "consoleTotal"
 TOTAL_QUERY = "wordCount"
+# A run on a live topic ends after so many seconds unless told otherwise.
+LIVE_RUN_S = 60.0
 
 
 def decode_word_stream(records: DataFrame, view: str | None = "words") -> DataFrame:
@@ -63,13 +66,34 @@ def _with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamW
 
 def monitor(stream: DataFrame, name: str, sink: str = "console", output_mode: str = "update",
             trigger: dict | None = None, options: dict | None = None) -> StreamingQuery:
-    """Show a stream under ``name`` on a display sink (console by default), without checkpoint."""
-    writer = stream.writeStream.queryName(name).outputMode(output_mode).format(sink)
-    for k, v in (options or {}).items():
-        writer = writer.option(k, v)
+    """Show a stream under ``name`` on a display sink (console by default), without checkpoint.
+
+    On the console each micro-batch shows its first ``numRows`` rows (20 by default); only
+    those leave the executors.
+    """
+    writer, options = stream.writeStream.queryName(name).outputMode(output_mode), options or {}
+    if sink == "console":
+        writer = writer.foreachBatch(_console(name, int(options.get("numRows", 20)),
+                                              str(options.get("truncate", "true")).lower() == "true"))
+    else:
+        writer = writer.format(sink).options(**options)
     return _with_trigger(writer, trigger).start()
 
 
+def _console(name: str, rows: int, truncate: bool):
+    def show(batch: DataFrame, batch_id: int) -> None:
+        # All partitions are computed, as running counts keep their state there.
+        held = batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            held.count()
+            print(f"{name}, batch {batch_id}")
+            held.show(rows, truncate)
+        finally:
+            held.unpersist()
+
+    return show
+
+
 def _publish(encoded: DataFrame, transport: Transport, topic: str, checkpoint_root: str, name: str,
              output_mode: str, trigger: dict | None) -> StreamingQuery:
     if isinstance(transport, KafkaTransport):
@@ -113,12 +137,13 @@ class CountsRun:
 
 
 def run_counts(spark: SparkSession, source: Transport, sink: Transport, checkpoint_root: str,
-               timeout_s: float = 60.0, trigger: dict | None = None, display: str | None = "console",
+               timeout_s: float | None = None, trigger: dict | None = None, display: str | None = "console",
                display_options: dict | None = None, source_options: dict | None = None) -> CountsRun:
     """Start the five consumer queries, wait, then stop them all.
 
-    With ``trigger={"availableNow": True}`` the run drains what has landed and ends;
-    otherwise it waits until one query ends or ``timeout_s`` passes.  ``display=None``
+    With ``trigger={"availableNow": True}`` the run drains what has landed and ends, and a
+    ``timeout_s`` that passes before is an error.  Otherwise it waits until one query ends
+    or ``timeout_s``, 60 by default, passes.  ``display=None``
     leaves out the three display queries.
     """
     spark.streams.resetTerminated()
@@ -138,7 +163,8 @@ def run_counts(spark: SparkSession, source: Transport, sink: Transport, checkpoi
         for q in started:
             q.stop()
         raise
-    await_queries(spark, started, timeout_s, bounded=bool(trigger and trigger.get("availableNow")))
+    bounded = bool(trigger and trigger.get("availableNow"))
+    await_queries(spark, started, timeout_s if bounded or timeout_s else LIVE_RUN_S, bounded)
     return CountsRun(sink, checkpoint_root, started)
 
 

@@ -20,7 +20,7 @@ from wordtide.functions.rules import Rule, matches_any, matching_tags
 from wordtide.operators.posts import split_lines
 from wordtide.operators.words import explode_words
 from wordtide.sources.tables import POSTS_TOPIC, WORDS_TOPIC
-from wordtide.sources.topics import FileTransport, encode_records
+from wordtide.sources.topics import Transport, encode_records, write_records
 from wordtide.streaming.sinks import read_batches, write_batch
 
 POSTS_OUT = "posts"
@@ -55,28 +55,30 @@ def parse_feed_stream(lines: DataFrame, out_root: str, checkpoint: str, name: st
     return _start(lines, handle, checkpoint, name, trigger)
 
 
-def ingest_feed_stream(lines: DataFrame, rules: list[Rule], sink: FileTransport, checkpoint: str,
-                       name: str = "ingestFeed", trigger: dict | None = None) -> StreamingQuery:
+def ingest_feed_stream(lines: DataFrame, rules: list[Rule], sink: Transport, checkpoint: str,
+                       name: str = "ingestFeed", trigger: dict | None = None, limit: int | None = None) -> StreamingQuery:
     """Archive every rule-matching valid line and publish its words, per micro-batch.
 
     Both topic writes of a batch come from the same persisted selection, so the
-    archive and the words always describe the same posts.
+    archive and the words always describe the same posts.  With ``limit`` only the first
+    so many posts of the stream are taken, over all micro-batches and restarts.  On the
+    file transport a retried batch replaces its own records; Kafka gets them again.
     """
+    parsed = split_lines(lines)
+    selected = (parsed.where(F.col("reason").isNull() & matches_any(F.col("text"), rules))
+                .select("line_id", "id", "text", F.col("value").alias("raw")))
+    if limit is not None:
+        selected = selected.limit(limit)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = split_lines(batch)
-        kept = (parsed.where(F.col("reason").isNull() & matches_any(F.col("text"), rules))
-                .select("line_id", "id", "text", F.col("value").alias("raw"))
-                .persist(StorageLevel.MEMORY_AND_DISK))
+        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            archive = encode_records(kept, "raw").withColumn("topic", F.lit(POSTS_TOPIC))
-            write_batch(archive, sink.location(POSTS_TOPIC), batch_id)
-            word_rows = encode_records(explode_words(kept), "word", "post_id").withColumn("topic", F.lit(WORDS_TOPIC))
-            write_batch(word_rows, sink.location(WORDS_TOPIC), batch_id)
+            write_records(encode_records(kept, "raw"), sink, POSTS_TOPIC, batch_id)
+            write_records(encode_records(explode_words(kept), "word", "post_id"), sink, WORDS_TOPIC, batch_id)
         finally:
             kept.unpersist()
 
-    return _start(lines, handle, checkpoint, name, trigger)
+    return _start(selected, handle, checkpoint, name, trigger)
 
 
 def tagged_feed_posts(lines: DataFrame, rules: list[Rule]) -> DataFrame:

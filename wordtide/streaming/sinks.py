@@ -66,23 +66,25 @@ def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def await_queries(spark: SparkSession, queries: list[StreamingQuery], timeout_s: float, bounded: bool) -> None:
+def await_queries(spark: SparkSession, queries: list[StreamingQuery], timeout_s: float | None, bounded: bool) -> None:
     """Wait for the queries, then stop every one of them, even when waiting fails.
 
-    A bounded run (``availableNow``) waits until all queries have drained their
-    input, up to ``timeout_s`` seconds in all.  An unbounded run waits until one
-    query ends or the timeout passes.  Errors of a failed query are raised.
+    A bounded run (``availableNow``) waits until all queries have drained their input.
+    If ``timeout_s`` is given and passes first, the run is incomplete and a
+    ``TimeoutError`` is raised; a restart continues from the checkpoints.  An
+    unbounded run waits until one query ends or the timeout passes.  Errors of a
+    failed query are raised.
     """
-    deadline = time.monotonic() + timeout_s
+    deadline = None if timeout_s is None else time.monotonic() + timeout_s
+    unfinished = []
     try:
-        if bounded:
+        if not bounded:
+            spark.streams.awaitAnyTermination(timeout_s)
+        elif deadline is None:
             for q in queries:
-                remaining = deadline - time.monotonic()
-                if remaining <= 0:
-                    break
-                q.awaitTermination(remaining)
+                q.awaitTermination()
         else:
-            spark.streams.awaitAnyTermination(timeout_s)
+            unfinished = [q.name for q in queries if not q.awaitTermination(max(0.001, deadline - time.monotonic()))]
     finally:
         for q in queries:
             if q.isActive:
@@ -91,3 +93,5 @@ def await_queries(spark: SparkSession, queries: list[StreamingQuery], timeout_s:
         err = q.exception()
         if err is not None:
             raise err
+    if unfinished:
+        raise TimeoutError(f"input not drained within {timeout_s} seconds by {', '.join(map(str, unfinished))}")
