@@ -72,7 +72,7 @@ class NoticeFinder:
 
     def ranked(self, block: str) -> list[tuple[float, int]]:
         """Notices that make the block smaller, by the part of their own size that they save."""
-        data = block.lower().encode("utf-8", "replace")
+        data = " ".join(block.lower().split()).encode("utf-8", "replace")
         alone = len(self.plain.compress(data))
         saved = [((alone - len(packer.compress(data))) / size, i) for i, (_, _, _, packer, size) in enumerate(self.notices)]
         return sorted((s for s in saved if s[0] >= LEAST_SAVING), key=lambda s: (-s[0], s[1]))
