@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from wordtide.llm.corpus import read_corpus, text_of
 from wordtide.llm.shingles import shingle_set
 from wordtide.operators.graph import min_label_components
-from wordtide.session import stored
+from wordtide.session import stored, stored_for_now
 
 SIMILARITY = 0.8
 RECALL = 0.999
@@ -174,13 +174,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
     texts = texts.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    rows = stored(texts.mapInArrow(_sets, SETS), "shingle-sets")
-    sets = rows.dropDuplicates(["set_id"]).where(F.size("shingles") > 0)
-    links = stored(similar_sets(sets), "similar-sets")
+    with stored_for_now(texts.mapInArrow(_sets, SETS), "shingle-sets") as sets:
+        rows = stored(sets.select("doc_id", "version", "set_id"), "set-members")
+        distinct = sets.dropDuplicates(["set_id"]).where(F.size("shingles") > 0)
+        links = stored(similar_sets(distinct), "similar-sets")
     ends = links.select(F.explode(F.array("src", "dst")).alias("node"))
     degrees = ends.groupBy("node").agg(F.count("*").alias("links"))
     labels = min_label_components(ends, links).join(degrees, "node")
-    members = rows.select("doc_id", "version", "set_id").join(labels, F.col("set_id") == F.col("node"), "left")
+    members = rows.join(labels, F.col("set_id") == F.col("node"), "left")
     members = members.select("doc_id", "version", F.coalesce("label", "set_id").alias("label"),
                              F.coalesce("links", F.lit(0)).alias("links"))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")

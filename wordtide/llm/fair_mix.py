@@ -69,7 +69,9 @@ def serve(docs: DataFrame, size: Column, seed: int = 0, **targets) -> DataFrame:
     passes = targets.get("passes", MOST_PASSES)
     rows = docs.select(F.struct("*").alias("row"), "source", F.coalesce(size, F.lit(0)).cast("long").alias("size"),
                        F.xxhash64("doc_id", F.lit(seed)).alias("draw"))
-    rows = rows.withColumn("stretch", F.pmod("draw", F.lit(STRETCHES)))
+    # The queue's name without null: sums and joins on it then share one exchange of the rows.
+    queue = F.concat(F.when(F.col("source").isNull(), "-").otherwise("+"), F.coalesce("source", F.lit("")))
+    rows = rows.withColumn("stretch", F.pmod("draw", F.lit(STRETCHES))).withColumn("queue", queue)
     sums = rows.groupBy("source", "stretch").agg(F.sum("size").alias("words"))
     sizes = sums.groupBy("source").agg(F.sum("words").alias("source_size"))
     earlier = (Window.partitionBy("source").orderBy("stretch")
@@ -77,12 +79,13 @@ def serve(docs: DataFrame, size: Column, seed: int = 0, **targets) -> DataFrame:
     offsets = sums.select(F.col("source").alias("of"), F.col("stretch").alias("at"),
                           F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("offset"))
     aims = source_targets(sizes, **targets).withColumnRenamed("source", "of")
-    offsets = offsets.join(aims, offsets["of"].eqNullSafe(aims["of"])).drop(aims["of"])
-    within = (Window.partitionBy("source", "stretch").orderBy("draw", "size")
+    offsets = offsets.join(aims, offsets["of"].eqNullSafe(aims["of"])).drop(aims["of"]).withColumnRenamed("of", "source")
+    offsets = offsets.withColumn("queue", queue).drop("source").withColumnRenamed("at", "stretch")
+    within = (Window.partitionBy("queue", "stretch").orderBy("draw", "size")
               .rowsBetween(Window.unboundedPreceding, 0))
     served = (
         rows.withColumn("running", F.sum("size").over(within))
-        .join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("stretch") == F.col("at")))
+        .join(offsets, ["queue", "stretch"])
         .withColumn("served", F.col("offset") + F.col("running"))
     )
     middle = F.col("served") - F.col("size") / 2

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.llm.corpus import read_corpus, text_of, with_columns
-from wordtide.session import stored
+from wordtide.session import stored, stored_for_now
 
 KEY_BITS = 62
 PROBES = 1024
@@ -90,13 +90,13 @@ def shard_documents(docs: DataFrame, shards: int, size: Column, key: Column,
     and with fewer rows than shards some shards are empty.
     """
     rows = docs.select(F.struct("*").alias("row"), size.cast("long").alias("size"), key.alias("key"))
-    rows = stored(rows, "shard-keys")
-    borders = splitters(rows.select("key", "size"), shards, tolerance)
-    shard = sum(((F.col("key") >= b).cast("int") for b in borders), F.lit(0))
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = rows.repartitionByRange(ranges, "key").sortWithinPartitions("key")
-    # The upper bits of this number are the partition, the lower 33 the place in it.
-    dealt = stored(dealt.select("row", shard.alias("shard"), F.monotonically_increasing_id().alias("place")), "shards")
+    with stored_for_now(rows, "shard-keys") as rows:
+        borders = splitters(rows.select("key", "size"), shards, tolerance)
+        shard = sum(((F.col("key") >= b).cast("int") for b in borders), F.lit(0))
+        dealt = rows.repartitionByRange(ranges, "key").sortWithinPartitions("key")
+        # The upper bits of this number are the partition, the lower 33 the place in it.
+        dealt = stored(dealt.select("row", shard.alias("shard"), F.monotonically_increasing_id().alias("place")), "shards")
     part = F.shiftright("place", 33)
     earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # One row for each partition, and one more for each border inside a partition.
