@@ -60,7 +60,9 @@ def credential_spans(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     than six characters nothing is reported, but it still takes up its place.  Repeated rows and null
     identifiers each keep a row of their own.
 
-    Only matches are exchanged, never texts; the parts of one document meet in one task.
+    Parts are joined with their complements by interval.  As it only matters whether there is one, a
+    range frame around each part answers that without making the pairs, which a text full of parts
+    would have in great number.  Only matches are exchanged, never texts.
     """
     text = text_of()
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",

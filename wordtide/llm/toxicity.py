@@ -78,7 +78,8 @@ def telling_terms(examples: DataFrame) -> list[str]:
     rate = toxic / (toxic + clean)
     ratio = 2 * (surprise(F.col("a"), both * rate) + surprise(F.col("b"), both * (1 - rate)))
     bound = 2 * math.log(max(2, counts.count()))
-    chosen = counts.where((F.col("a") > both * rate) & (ratio >= bound)).orderBy(ratio.desc(), F.length(F.rtrim("term", F.lit("*"))).desc(), "term").limit(MOST_TERMS)
+    longest = F.length(F.rtrim("term", F.lit("*"))).desc()
+    chosen = counts.where((F.col("a") > both * rate) & (ratio >= bound)).orderBy(ratio.desc(), longest, "term").limit(MOST_TERMS)
     # Of a word and its beginnings only the most telling one is kept; the others repeat it or blur it.
     kept: list[str] = []
     for (term,) in chosen.select("term").collect():
@@ -96,16 +97,15 @@ def _vectors(terms: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
         for batch in batches:
             ids, counts = [], []
             for text in batch.column("text"):
-                words = _WORD.findall(text.as_py().lower())
                 found: Counter = Counter()
-                for word in set(words):
+                for word, n in Counter(_WORD.findall(text.as_py().lower())).items():
                     own = known.get(word)
                     if own is None:
                         if len(known) > 500_000:
                             known.clear()
                         own = known[word] = [number[t] for t in terms_of(word) if t in number]
                     if own:
-                        found.update(dict.fromkeys(own, words.count(word)))
+                        found.update(dict.fromkeys(own, n))
                 ordered = sorted(found.items())
                 ids.append([i for i, _ in ordered])
                 counts.append([n for _, n in ordered])
