@@ -46,9 +46,9 @@ NOTICES = (
 # Every notice holds one of these.
 CUES = r"(?i)licen[cs]e|copyright|redistribut|hereby granted"
 REACH = max(len(text) for _, text in NOTICES) + 50
-# A candidate saves at least this part of the notice's own compressed size, and at most this part of
-# its words is missing, added or exchanged.  Another number is another license.
-LEAST_SAVING = 0.3
+# Longest part of a text that is compressed at once.
+PIECE = 4 * REACH
+# At most this part of a notice's words is missing, added or exchanged.  Another number is another license.
 MOST_CHANGED = 0.1
 
 FOUND = ("doc_id long, license string, notice string, start int, end int, saving double, "
@@ -71,11 +71,14 @@ class NoticeFinder:
             self.notices.append((name, text, words, packer, len(self.plain.compress(text.lower().encode()))))
 
     def ranked(self, block: str) -> list[tuple[float, int]]:
-        """Notices that make the block smaller, by the part of their own size that they save."""
+        """The notices by the part of their own size that they save, the best first.
+
+        There is no least saving: a short notice saves nothing where the block has its words elsewhere, too.
+        """
         data = " ".join(block.lower().split()).encode("utf-8", "replace")
         alone = len(self.plain.compress(data))
         saved = [((alone - len(packer.compress(data))) / size, i) for i, (_, _, _, packer, size) in enumerate(self.notices)]
-        return sorted((s for s in saved if s[0] >= LEAST_SAVING), key=lambda s: (-s[0], s[1]))
+        return sorted(saved, key=lambda s: (-s[0], s[1]))
 
     @staticmethod
     def differences(words: list[str], expected: list[str]) -> tuple[int, int, list[dict]] | None:
@@ -109,6 +112,20 @@ class NoticeFinder:
             else:
                 blocks.append([start, end])
         found = []
+        for start, end in blocks:
+            while start < end:
+                stop = min(end, start + PIECE)
+                # A notice that starts near the end of a piece may be cut off; the next piece has it whole.
+                sure = end if stop == end else stop - REACH
+                own = [f for f in self.find_in(text, start, stop) if f["start"] < sure]
+                found += own
+                start = max([sure, *[f["end"] for f in own]])
+        return sorted(found, key=lambda f: f["start"])
+
+    def find_in(self, text: str, start: int, end: int) -> list[dict]:
+        """The notices between two places of a text, in no order."""
+        found = []
+        blocks = [(start, end)] if _CUE.search(text, start, end) else []
         while blocks:
             start, end = blocks.pop()
             block = text[start:end]
@@ -122,9 +139,9 @@ class NoticeFinder:
                     a, b = start + places[first].start(), start + places[last - 1].end()
                     found.append({"license": name, "notice": notice, "start": a, "end": b, "saving": saving, "changes": changes})
                     # The text before and after may hold other notices.
-                    blocks += [[x, y] for x, y in ((start, a), (b, end)) if _CUE.search(text, x, y)]
+                    blocks += [(x, y) for x, y in ((start, a), (b, end)) if _CUE.search(text, x, y)]
                     break
-        return sorted(found, key=lambda f: f["start"])
+        return found
 
 
 def _notices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

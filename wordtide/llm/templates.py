@@ -25,7 +25,8 @@ MOST_BROADCAST = 1_000_000
 NAME, NUMBER, UNIT = "@", "#", "~"
 # A capitalised word inside a sentence.  The capital comes first: few places get as far as looking back.
 NAMES = r"\p{Lu}(?<=[\p{Ll}\p{Nd},;] \p{Lu})[\p{L}'’-]*"
-NUMBERS = r"\p{Nd}+(?:[.,:/]\p{Nd}+)*"
+# Possessive, so that a list of any length is read without a stack.
+NUMBERS = r"\p{Nd}++(?:[.,:/]\p{Nd}++)*+"
 # Units directly after a number.
 UNITS = (r"(?<=# ?)(?:%|°C|°F|[$€£]|[kcmµn]?m[²³23]?|km/h|mph|[kmµ]?g|[kmc]?l|[kMG]?W|[kMG]?Hz|[kMGT]?B"
          r"|miles?|feet|foot|inch(?:es)?|pounds?|ounces?|tons?|dollars?|euros?|cents?|percent"
