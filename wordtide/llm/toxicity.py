@@ -23,7 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.llm.chosen_path import sampled_shingles
 from wordtide.llm.corpus import read_corpus, text_of
+from wordtide.llm.shingles import shingle_set
 from wordtide.session import stored
 
 # The model is fitted on at most so many labelled documents, and knows so many terms.
@@ -44,6 +46,13 @@ def terms_of(word: str) -> list[str]:
     return [word, *[word[:n] + "*" for n in BEGINNINGS if len(word) > n]]
 
 
+def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``mark``, two shingles drawn from the whole text: copies mostly share it, also where words were changed."""
+    for batch in batches:
+        marks = [sampled_shingles(shingle_set(t.as_py()))[:2].tobytes() for t in batch.column("text")]
+        yield pa.record_batch({**dict(zip(batch.schema.names, batch.columns)), "mark": pa.array(marks, pa.binary())})
+
+
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Labelled documents that hold each term, by label."""
     counts: tuple[Counter, Counter] = (Counter(), Counter())
@@ -217,10 +226,10 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
         .agg(F.min("toxic").cast("int").alias("toxic"), F.max("toxic").alias("other")).where("toxic = other").drop("other")
     )
     drawn = stored(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_EXAMPLES), "drawn-labels")
-    examples = texts.join(F.broadcast(drawn), "doc_id")
-    # Copies of one text, exact or with changes further on, count once.
-    examples = stored(examples.dropDuplicates(["doc_id"]).withColumn("opening", F.xxhash64(F.substring("text", 1, 100)))
-                      .dropDuplicates(["opening"]).drop("opening"), "toxicity-examples")
+    examples = texts.join(F.broadcast(drawn), "doc_id").select("doc_id", "text", "toxic")
+    # Copies of one text, exact or changed, count once.
+    marked = examples.dropDuplicates(["doc_id"]).mapInArrow(_marked, "doc_id long, text string, toxic int, mark binary")
+    examples = stored(marked.dropDuplicates(["mark"]).drop("mark"), "toxicity-examples")
     terms = telling_terms(examples)
     vectors = "doc_id long, {}, terms array<int>, counts array<int>"
     fitted = examples.select("doc_id", "toxic", "text").mapInArrow(_vectors(terms), vectors.format("toxic int"))
