@@ -119,6 +119,16 @@ def test_near_duplicates_agree_with_brute_force(spark, corpus, odd_rows):
     assert chosen_path.near_duplicates(corpus([])).collect() == []
 
 
+def test_near_copies_among_pages_of_one_template(spark, corpus):
+    template, rows = prose(88, 1), []
+    for k in range(750):
+        # Pages are 0.78 alike, and each has one near copy.
+        page = f"{template} {' '.join(f'own{k}x{i}' for i in range(8))} the end of it"
+        rows += [(2 * k, page, "a"), (2 * k + 1, f"{page} again", "a")]
+    found = chosen_path.near_duplicates(corpus(rows)).collect()
+    assert {r.doc_id: (r.class_id, r.class_size) for r in found} == {i: (i - i % 2, 2) for i, _, _ in rows}
+
+
 def test_columns_are_kept_and_replaced(corpus):
     found = repeats.remove_repeats(corpus([(1, "a", None)]))
     assert found.columns == ["doc_id", "text", "lang", "source", "shard", "row", "spans", "kept"]

@@ -8,15 +8,19 @@ shingle.  Small buckets are compared by brute force, on sketches of the sets, an
 similar is confirmed on the sets themselves.  Runs with other samples are repeated until the
 target recall is reached.
 
-Equal sets are joined beforehand, so a text with many copies takes part once.  Sets that keep
-drawing the same shingles are near copies of each other; they are linked to one of them rather
-than each to each, which finds the same classes with as many links as documents.
+Buckets that stay large hold pages built on one template, or many near copies of one text.  Their
+sets are joined exactly: similar sets share one of the fifth of their shingles that are rarest.
+Where such a shingle is rare, the few sets that have it are compared.  Sets that have too few rare
+shingles are near copies of many others, and their buckets are compared in full, block by block.
+
+Equal sets are joined beforehand, so a text with many copies takes part once.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +35,7 @@ from wordtide.session import stored, stored_for_now
 
 SIMILARITY = 0.8
 RECALL = 0.999
-# Most splits of one run, and most sets of a bucket that is compared by brute force.
+# Splits of one run, and most sets of a bucket that is compared on sketches.
 DEPTH = 8
 SMALL = 64
 # Runs that find a pair of the least similarity with the target recall, if they split twice.
@@ -39,7 +43,10 @@ RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILARITY**2))
 SKETCH = RUNS * DEPTH
 # Sketches estimate a similarity of 0.8 with a standard error of 0.054: three of these below.
 LOOKS_SIMILAR = SIMILARITY - 3 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / SKETCH)
-SURELY_SIMILAR = 0.93
+# Most sets and shingles, on average, of a block that is compared in full, and shingles compared at once.
+BLOCK = 512
+BLOCK_SHINGLES = 4_000_000
+COLUMNS = 8192
 
 _SAMPLERS = np.random.default_rng(5).integers(1, 2**63, SKETCH, dtype=np.uint64) | np.uint64(1)
 SETS = "doc_id long, version long, set_id binary, sketch array<int>, shingles array<int>"
@@ -74,29 +81,106 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs that look similar, from rows sorted by bucket; buckets are small.
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by bucket, cut so that no bucket is in two tables."""
+    held: pa.Table | None = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch])
+        rows = rows if held is None else pa.concat_tables([held, rows])
+        bucket = rows["bucket"].to_numpy()
+        last = int(np.searchsorted(bucket, bucket[-1]))
+        if last:
+            yield rows.slice(0, last).combine_chunks()
+        held = rows.slice(last)
+    if held is not None:
+        yield held.combine_chunks()
+
+
+def similar_rows(sizes: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """Which of some sets, given one after another, are similar: a matrix, false on its diagonal."""
+    n = len(sizes)
+    row = np.repeat(np.arange(n), sizes)
+    _, term, held_by = np.unique(shingles, return_inverse=True, return_counts=True)
+    # Shingles of one set only are in no intersection.
+    number = np.cumsum(held_by > 1) - 1
+    row, term = row[held_by[term] > 1], number[term[held_by[term] > 1]]
+    order = np.argsort(term, kind="stable")
+    row, term = row[order], term[order]
+    shared = np.zeros((n, n), np.float32)
+    for part in range(0, int(number[-1]) + 1 if len(number) else 0, COLUMNS):
+        here = slice(*np.searchsorted(term, [part, part + COLUMNS]))
+        holds = np.zeros((n, min(COLUMNS, int(number[-1]) + 1 - part)), np.float32)
+        holds[row[here], term[here] - part] = 1
+        shared += holds @ holds.T
+    similar = shared >= SIMILARITY * (sizes[:, None] + sizes[None, :] - shared.astype(np.float64))
+    np.fill_diagonal(similar, False)
+    return similar
+
 
-    Sets that surely resemble the first set of their bucket are linked to it only.
+def connected(similar: np.ndarray) -> np.ndarray:
+    """For each row the first row that it is connected to."""
+    first = np.arange(len(similar))
+    while True:
+        least = np.minimum(first, np.where(similar, first, len(first)).min(axis=1))
+        least = least[least]
+        if (least == first).all():
+            return first
+        first = least
+
+
+def _compared_in_full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each row the number of similar sets in its bucket, and the first set it is connected to there.
+
+    Where a bucket is a meeting of two blocks, only sets of different blocks are compared.
     """
-    held: pa.Table | None = None
+    for rows in _whole_buckets(batches):
+        bucket, block, across = (rows[c].to_numpy() for c in ("bucket", "block", "across"))
+        edges = np.r_[np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]), len(bucket)]
+        links, first = np.zeros(len(bucket), np.int64), np.arange(len(bucket))
+        lists = rows["shingles"].combine_chunks()
+        sizes = lists.value_lengths().to_numpy()
+        ends = np.r_[0, np.cumsum(sizes)]
+        shingles = lists.flatten().to_numpy()
+        for a, b in zip(edges, edges[1:]):
+            similar = similar_rows(sizes[a:b], shingles[ends[a] : ends[b]])
+            if across[a]:
+                similar &= block[a:b, None] != block[None, a:b]
+            links[a:b], first[a:b] = similar.sum(axis=1), a + connected(similar)
+        ids = rows["set_id"].combine_chunks()
+        yield pa.record_batch({"set_id": ids, "links": pa.array(links), "first": ids.take(pa.array(first))})
 
-    def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        rows = rows.combine_chunks()
+
+def compared_in_full(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Compare all sets of each group (``bucket``, ``set_id``) with each other, on their shingles.
+
+    Large groups are dealt into blocks, and every two blocks meet in a task of their own.  Returns
+    a row per set and meeting: ``set_id``, ``links`` (similar sets met) and ``first``, a set that it is
+    connected to; so many near copies give few rows.
+    """
+    known = sets.select("set_id", "shingles").join(groups.select("set_id").distinct(), "set_id", "left_semi")
+    sized = groups.join(known.select("set_id", F.size("shingles").alias("size")), "set_id")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES))
+    rows = groups.join(sized.groupBy("bucket").agg(blocks.alias("blocks")), "bucket")
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    meeting = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))
+    rows = rows.select(meeting.alias("bucket"), "set_id", "block", (F.col("block") != F.col("other")).alias("across"))
+    return (rows.join(known, "set_id").repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(_compared_in_full, "set_id binary, links long, first binary"))
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs that look similar, from rows sorted by bucket; buckets are small."""
+    for rows in _whole_buckets(batches):
         bucket = rows["bucket"].to_numpy()
         sketch = rows["sketch"].combine_chunks().flatten().to_numpy().reshape(len(bucket), SKETCH)
-        starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
-        first = np.repeat(starts, np.diff(np.r_[starts, len(bucket)]))
-        to_first = (sketch == sketch[first]).mean(axis=1)
-        sure = to_first >= SURELY_SIMILAR
-        here = np.arange(len(bucket))
-        linked = (to_first >= LOOKS_SIMILAR) & (here != first)
-        left, right = [first[linked]], [here[linked]]
+        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for step in range(1, SMALL):
             a = np.flatnonzero(bucket[step:] == bucket[:-step])
             if not len(a):
                 break
-            a = a[(a != first[a]) & ~(sure[a] & sure[a + step])]
             a = a[(sketch[a] == sketch[a + step]).mean(axis=1) >= LOOKS_SIMILAR]
             left.append(a)
             right.append(a + step)
@@ -104,60 +188,67 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"src": ids.take(pa.array(np.concatenate(left))),
                                "dst": ids.take(pa.array(np.concatenate(right)))})
 
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = pa.Table.from_batches([batch])
-        rows = rows if held is None else pa.concat_tables([held, rows])
-        bucket = rows["bucket"].to_numpy()
-        last = int(np.searchsorted(bucket, bucket[-1]))
-        if last:
-            yield from pairs(rows.slice(0, last))
-        held = rows.slice(last)
-    if held is not None:
-        yield from pairs(held)
 
+def _rarest(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The rare shingles among those of which similar sets share one; null where these include common ones."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for shingles in batch.column("shingles"):
+                own = shingles.values.to_numpy()
+                needed = len(own) - math.ceil(SIMILARITY * len(own) - 1e-9) + 1
+                rare = np.sort(own[~np.isin(own, common)])[:needed]
+                found.append([*rare.tolist(), *[None] * (len(rare) < needed)])
+            yield pa.record_batch({"set_id": batch.column("set_id"), "rarest": pa.array(found, pa.list_(pa.int32()))})
+    return run
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """Pairs of sets that look similar: ``src`` and ``dst``."""
+
+def _buckets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Small buckets, and those that are large after all splits: ``bucket`` and ``set_id``."""
     # One row for each set and run; a run's samples are its own stretch of the sketch.
     rows = sets.select("set_id", "sketch", F.explode(F.sequence(F.lit(0), F.lit(RUNS - 1))).alias("run"))
     rows = rows.select("set_id", "run", F.slice("sketch", F.col("run") * DEPTH + 1, DEPTH).alias("drawn"))
-    buckets, stars = [], []
+    small = []
     for depth in range(1, DEPTH + 1):
         rows = rows.withColumn("bucket", F.xxhash64("run", F.slice("drawn", 1, depth)))
-        sizes = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("set_id").alias("center")).where("n > 1")
+        sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
         rows = stored(rows.join(sizes, "bucket"), "similarity-buckets")
-        buckets.append(rows.where(F.col("n") <= SMALL).select("bucket", "set_id"))
-        rows = rows.where(F.col("n") > SMALL)
-        if rows.isEmpty():
-            break
-        if depth == DEPTH:
-            stars.append(rows.where("set_id != center").select(F.col("center").alias("src"), F.col("set_id").alias("dst")))
-            blocks = F.pmod(F.xxhash64("set_id", "run"), F.ceil(F.col("n") * 2 / SMALL))
-            buckets.append(rows.select(F.xxhash64("bucket", blocks).alias("bucket"), "set_id"))
-        rows = rows.select("set_id", "run", "drawn")
-    small = buckets[0]
-    for more in buckets[1:]:
-        small = small.unionByName(more)
-    filled = small.join(sets.select("set_id", "sketch"), "set_id")
-    near = filled.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_compared, "src binary, dst binary")
-    for star in stars:
-        near = near.unionByName(star)
-    return near.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+        small.append(rows.where(F.col("n") <= SMALL).select("bucket", "set_id"))
+        rows = rows.where(F.col("n") > SMALL).select("set_id", "run", "drawn", "bucket")
+    return reduce(DataFrame.unionByName, small), rows.select("bucket", "set_id")
 
 
 def similar_sets(sets: DataFrame) -> DataFrame:
-    """Links between sets (``set_id``, ``sketch``, ``shingles``) that are similar enough: ``src``, ``dst``."""
-    pairs = stored(_candidates(sets.select("set_id", "sketch")), "similarity-candidates")
+    """Links that connect all sets (``set_id``, ``sketch``, ``shingles``) that are similar enough: ``src``, ``dst``."""
+    small, large = _buckets(sets.select("set_id", "sketch"))
+    known = sets.select("set_id", "shingles")
+    connections = None
+    if not large.isEmpty():
+        crowded = stored(known.join(large.select("set_id").distinct(), "set_id", "left_semi"), "crowded-sets")
+        common = crowded.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where(F.col("count") > SMALL)
+        common = common.select("shingle").toArrow()["shingle"].to_numpy()
+        rarest = crowded.mapInArrow(_rarest(common), "set_id binary, rarest array<int>")
+        rarest = stored(rarest.select("set_id", F.explode("rarest").alias("shingle")), "rarest-shingles")
+        # Near copies share many shingles; each group of sets is compared once.
+        together = (rarest.where("shingle is not null").groupBy("shingle").agg(F.sort_array(F.collect_list("set_id")).alias("sets"))
+                    .where(F.size("sets") > 1).select("sets").distinct())
+        small = small.unionByName(together.select(F.xxhash64("sets").alias("bucket"), F.explode("sets").alias("set_id")))
+        dense = large.join(rarest.where("shingle is null").select("set_id"), "set_id", "left_semi")
+        connections = compared_in_full(dense, crowded).where("first != set_id")
+        connections = connections.select(F.col("first").alias("src"), F.col("set_id").alias("dst")).distinct()
+    filled = small.join(sets.select("set_id", "sketch"), "set_id")
+    near = filled.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_compared, "src binary, dst binary")
+    near = near.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+    pairs = stored(near, "similarity-candidates")
     involved = pairs.select(F.explode(F.array("src", "dst")).alias("set_id")).distinct()
-    known = sets.select("set_id", "shingles").join(involved, "set_id", "left_semi")
+    known = known.join(involved, "set_id", "left_semi")
     both = (
         pairs.join(known.select(F.col("set_id").alias("src"), F.col("shingles").alias("a")), "src")
         .join(known.select(F.col("set_id").alias("dst"), F.col("shingles").alias("b")), "dst")
     )
     shared = F.size(F.array_intersect("a", "b"))
-    return both.where(shared >= SIMILARITY * (F.size("a") + F.size("b") - shared)).select("src", "dst")
+    links = both.where(shared >= SIMILARITY * (F.size("a") + F.size("b") - shared)).select("src", "dst")
+    return links if connections is None else links.unionByName(connections)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
