@@ -129,6 +129,11 @@ def test_near_copies_among_pages_of_one_template(spark, corpus):
     assert {r.doc_id: (r.class_id, r.class_size) for r in found} == {i: (i - i % 2, 2) for i, _, _ in rows}
 
 
+def test_runs_reach_the_recall_after_all_splits():
+    together = chosen_path.SIMILARITY**chosen_path.DEPTH
+    assert 1 - (1 - together) ** chosen_path.RUNS >= chosen_path.RECALL
+
+
 def test_columns_are_kept_and_replaced(corpus):
     found = repeats.remove_repeats(corpus([(1, "a", None)]))
     assert found.columns == ["doc_id", "text", "lang", "source", "shard", "row", "spans", "kept"]

@@ -36,13 +36,13 @@ from wordtide.session import stored, stored_for_now
 SIMILARITY = 0.8
 RECALL = 0.999
 # Splits of one run, and most sets of a bucket that is compared on sketches.
-DEPTH = 8
+DEPTH = 2
 SMALL = 64
-# Runs that find a pair of the least similarity with the target recall, if they split twice.
-RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILARITY**2))
-SKETCH = RUNS * DEPTH
-# Sketches estimate a similarity of 0.8 with a standard error of 0.054: three of these below.
-LOOKS_SIMILAR = SIMILARITY - 3 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / SKETCH)
+# Runs after which a pair of the least similarity has shared a bucket with the target recall, after all splits.
+RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILARITY**DEPTH))
+SKETCH = 56
+# Sketches estimate a similarity of 0.8 with a standard error of 0.054: four of these below.
+LOOKS_SIMILAR = SIMILARITY - 4 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / SKETCH)
 # Most sets and shingles, on average, of a block that is compared in full, and shingles compared at once.
 BLOCK = 512
 BLOCK_SHINGLES = 4_000_000
