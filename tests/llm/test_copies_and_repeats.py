@@ -134,6 +134,22 @@ def test_runs_reach_the_recall_after_all_splits():
     assert 1 - (1 - together) ** chosen_path.RUNS >= chosen_path.RECALL
 
 
+def test_every_link_is_counted(spark, corpus):
+    draw, rows = random.Random(7), []
+    for base, copies in enumerate((3, 12, 40, 700)):
+        words = prose(60, base).split()
+        for k in range(copies):
+            changed = list(words)
+            for _ in range(draw.randint(0, 2)):
+                changed[draw.randrange(len(changed))] = f"new{draw.randrange(10**6)}"
+            rows.append((1000 * base + k, " ".join(changed), "a"))
+    sets = {i: frozenset(zip(*[t.split()[k:] for k in range(5)])) for i, t, _ in rows}
+    different = set(sets.values())
+    want = {s: sum(s != x and len(s & x) >= 0.8 * len(s | x) for x in different) for s in different}
+    found = chosen_path.near_duplicates(corpus(rows)).collect()
+    assert {r.doc_id: r.links for r in found} == {i: want[s] for i, s in sets.items()}
+
+
 def test_columns_are_kept_and_replaced(corpus):
     found = repeats.remove_repeats(corpus([(1, "a", None)]))
     assert found.columns == ["doc_id", "text", "lang", "source", "shard", "row", "spans", "kept"]

@@ -251,12 +251,25 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     return links if connections is None else links.unionByName(connections)
 
 
+def link_counts(classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """How many sets each set is similar to: ``node`` and ``links``, for classes given as ``node`` and ``label``.
+
+    Similar sets are in one class, so its sets are compared with each other only; two sets in a
+    class of their own are similar.
+    """
+    sized = stored(classes.join(classes.groupBy("label").agg(F.count("*").alias("n")), "label"), "class-sizes")
+    groups = sized.where("n > 2").select(F.xxhash64("label").alias("bucket"), F.col("node").alias("set_id"))
+    counted = compared_in_full(groups, sets).groupBy("set_id").agg(F.sum("links").alias("links"))
+    pairs = sized.where("n = 2").select("node", F.lit(1).cast("long").alias("links"))
+    return pairs.unionByName(counted.withColumnRenamed("set_id", "node"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Classes of near-duplicate documents.
 
     Takes ``doc_id`` and ``text`` and ignores other columns.  Returns one row per input row: ``doc_id``,
     ``version`` (a hash of the text), ``class_id`` (the smallest identifier among the documents that
-    links connect), ``class_size`` (rows), ``links`` (other texts that this one is directly linked to)
+    links connect), ``class_size`` (rows), ``links`` (other texts that are similar enough to this one)
     and ``kept``: true for the row with the class's smallest identifier, and for its exact repeats.
 
     Words are compared without case and punctuation.  Texts of fewer than five words are alike only
@@ -269,9 +282,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         rows = stored(sets.select("doc_id", "version", "set_id"), "set-members")
         distinct = sets.dropDuplicates(["set_id"]).where(F.size("shingles") > 0)
         links = stored(similar_sets(distinct), "similar-sets")
-    ends = links.select(F.explode(F.array("src", "dst")).alias("node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("links"))
-    labels = min_label_components(ends, links).join(degrees, "node")
+        ends = links.select(F.explode(F.array("src", "dst")).alias("node"))
+        labels = stored(min_label_components(ends, links), "similarity-classes")
+        labels = labels.join(stored(link_counts(labels, distinct), "link-counts"), "node")
     members = rows.join(labels, F.col("set_id") == F.col("node"), "left")
     members = members.select("doc_id", "version", F.coalesce("label", "set_id").alias("label"),
                              F.coalesce("links", F.lit(0)).alias("links"))
