@@ -22,21 +22,23 @@ LEAST_WORDS = 2
 # Up to so many rows, about 24 MB, the benchmark's windows are sent to every executor.
 MOST_BROADCAST = 1_000_000
 
-NAME, NUMBER, UNIT = "@", "#", "~"
+# Control characters; a text that has them loses them first, so every sign stands for a value.
+NAME, NUMBER, UNIT = "\x01", "\x02", "\x03"
+SIGNS = "[\x01-\x03]"
 # A capitalised word inside a sentence.  The capital comes first: few places get as far as looking back.
 NAMES = r"\p{Lu}(?<=[\p{Ll}\p{Nd},;] \p{Lu})[\p{L}'’-]*"
 # Possessive, so that a list of any length is read without a stack.
 NUMBERS = r"\p{Nd}++(?:[.,:/]\p{Nd}++)*+"
 # Units directly after a number.
-UNITS = (r"(?<=# ?)(?:%|°C|°F|[$€£]|[kcmµn]?m[²³23]?|km/h|mph|[kmµ]?g|[kmc]?l|[kMG]?W|[kMG]?Hz|[kMGT]?B"
+UNITS = (rf"(?<={NUMBER} ?)(?:%|°C|°F|[$€£]|[kcmµn]?m[²³23]?|km/h|mph|[kmµ]?g|[kmc]?l|[kMG]?W|[kMG]?Hz|[kMGT]?B"
          r"|miles?|feet|foot|inch(?:es)?|pounds?|ounces?|tons?|dollars?|euros?|cents?|percent"
          r"|seconds?|minutes?|hours?|days?|weeks?|months?|years?|degrees?)(?![\p{L}\p{Nd}])")
 BREAKS = r"""[ \n\r\t.,;:!?()"]+"""
 
 
 def template(text: Column) -> Column:
-    """The text as an array of lowercase words and placeholders."""
-    unnamed = F.regexp_replace(text, NAMES, NAME)
+    """The text, which has no signs of its own, as an array of lowercase words and placeholders."""
+    unnamed = F.regexp_replace(text, NAMES, f" {NAME} ")
     unnumbered = F.regexp_replace(unnamed, NUMBERS, f" {NUMBER} ")
     reduced = F.when(text.rlike(r"\p{Nd}"), F.regexp_replace(unnumbered, UNITS, f" {UNIT} ")).otherwise(unnamed)
     return F.filter(F.split(F.lower(reduced), BREAKS), lambda w: w != "")
@@ -44,7 +46,7 @@ def template(text: Column) -> Column:
 
 def slot_values(text: Column, words: Column) -> Column:
     """The placeholders of a template: position, type and the value that stood there."""
-    unnamed = F.regexp_replace(text, NAMES, NAME)
+    unnamed = F.regexp_replace(text, NAMES, f" {NAME} ")
     unnumbered = F.regexp_replace(unnamed, NUMBERS, f" {NUMBER} ")
 
     def slots(source: Column, pattern: str, sign: str) -> Column:
@@ -79,8 +81,9 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, share: float = SHARE) -
     Only windows that the benchmark has leave the scan.  Its windows are sent to every executor if
     they are few enough, and joined by a shuffle otherwise.
     """
-    texts = docs.select("doc_id", text_of().alias("text")).withColumn("version", F.xxhash64("text"))
-    of_items = items.select("item_id", text_of().alias("text")).where("item_id is not null").dropDuplicates(["item_id"])
+    plain = F.regexp_replace(text_of(), SIGNS, " ").alias("text")
+    texts = docs.select("doc_id", plain).withColumn("version", F.xxhash64("text"))
+    of_items = items.select("item_id", plain).where("item_id is not null").dropDuplicates(["item_id"])
     of_items = of_items.withColumn("words", template(F.col("text")))
     known = stored(template_windows(of_items.select("item_id", "words"))
                   .groupBy("item_id", "hash").agg(F.min("at").alias("item_at")), "benchmark-windows")
