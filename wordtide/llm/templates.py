@@ -9,7 +9,7 @@ exchanged for one and the same other value; where that does not hold, the text o
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.llm.corpus import read_corpus, text_of
@@ -91,14 +91,21 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, share: float = SHARE) -
         known = F.broadcast(known)
     hits = template_windows(texts.select("doc_id", "version", template(F.col("text")).alias("words"))).join(known, "hash")
     shift = F.col("at") - F.col("item_at")
-    counted = hits.groupBy("doc_id", "version", "item_id", "hash").agg(F.min(shift).alias("shift"))
-    # The shift at which most windows match lines up the two texts.
-    by_shift = counted.groupBy("doc_id", "version", "item_id", "shift").agg(F.count("*").alias("n"))
+    counted = hits.groupBy("doc_id", "version", "item_id", "hash").agg(F.collect_set(shift).alias("shifts"))
+    counted = counted.select("doc_id", "version", "item_id", F.posexplode("shifts").alias("again", "shift"))
+    by_shift = counted.groupBy("doc_id", "version", "item_id", "shift").agg(
+        F.count("*").alias("n"), F.count_if(F.col("again") == 0).alias("new"))
     sizes = known.groupBy("item_id").agg(F.count("*").alias("windows"))
+    # A document may hold an item in several places.  The shift at which most windows of a place match
+    # lines up the two texts there; other shifts less than the item's length away are the same place.
+    whole = Window.partitionBy("doc_id", "version", "item_id")
+    place = whole.orderBy(F.col("shift") / F.col("windows")).rangeBetween(-1, 1)
     pairs = (
-        by_shift.groupBy("doc_id", "version", "item_id")
-        .agg(F.sum("n").alias("found"), F.max_by("shift", F.struct("n", "shift")).alias("shift"))
-        .join(sizes, "item_id").withColumn("share", F.col("found") / F.col("windows")).where(F.col("share") >= share)
+        by_shift.join(sizes, "item_id")
+        .withColumn("share", F.sum("new").over(whole) / F.col("windows")).where(F.col("share") >= share)
+        .withColumn("most", F.max("n").over(whole))
+        .withColumn("most_here", F.max("n").over(place)).withColumn("here", F.sum("n").over(place))
+        .where((F.col("n") == F.col("most")) | (F.col("n") == F.col("most_here")) & (F.col("here") >= share * F.col("windows")))
     )
     pairs = stored(pairs.select("doc_id", "version", "item_id", "shift", "share"), "benchmark-pairs")
 
@@ -112,14 +119,14 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, share: float = SHARE) -
         pairs.join(theirs, "item_id").withColumn("at", F.col("at") + F.col("shift"))
         .join(ours, ["doc_id", "version", "at", "type"])
     )
-    compared = aligned.groupBy("doc_id", "version", "item_id").agg(
+    compared = aligned.groupBy("doc_id", "version", "item_id", "shift").agg(
         F.count("*").alias("slots"),
         F.sum((F.col("value") != F.col("item_value")).cast("int")).alias("changed"),
         F.count_distinct("type", "item_value").alias("values"),
         F.count_distinct("type", "item_value", "value").alias("exchanges"))
-    found = pairs.join(compared, ["doc_id", "version", "item_id"], "left").na.fill(0, ["slots", "changed", "values", "exchanges"])
+    found = pairs.join(compared, ["doc_id", "version", "item_id", "shift"], "left").na.fill(0, ["slots", "changed", "values", "exchanges"])
     return found.where("exchanges = values").groupBy("doc_id", "item_id").agg(
-        F.max("share").alias("share"), F.max("slots").alias("slots"), F.min("changed").alias("changed"),
+        F.max("share").alias("share"), F.min_by("slots", F.struct("changed", -F.col("slots"))).alias("slots"), F.min("changed").alias("changed"),
         F.when(F.min("changed") == 0, "copied").otherwise("reparameterised").alias("kind"))
 
 
