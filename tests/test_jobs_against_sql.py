@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows
-from wordtide.plans import archive, merges, producer, search, streams, word_topic
+from wordtide.plans import archive, merges, producer, repairs, search, streams, word_topic
 
 JOBS = {
     "word_counts": (word_topic.word_counts, word_topic.WORD_COUNTS_SQL),
@@ -41,6 +41,14 @@ JOBS = {
     "archive_lag_by_source": (archive.archive_lag_by_source, archive.ARCHIVE_LAG_BY_SOURCE_SQL),
     "hashtag_trends": (archive.hashtag_trends, archive.HASHTAG_TRENDS_SQL),
     "hashtag_components": (archive.hashtag_components, archive.HASHTAG_COMPONENTS_SQL),
+    "copy_families": (archive.copy_families, archive.COPY_FAMILIES_SQL),
+    "frequent_phrases": (archive.frequent_phrases, archive.FREQUENT_PHRASES_SQL),
+    "recover_lost_posts": (repairs.recover_lost_posts, repairs.RECOVER_LOST_POSTS_SQL),
+    "backfill_archive": (repairs.backfill_archive, repairs.BACKFILL_ARCHIVE_SQL),
+    "rebuild_topics": (repairs.rebuild_topics, repairs.REBUILD_TOPICS_SQL),
+    "suggest_rules": (search.suggest_rules, search.SUGGEST_RULES_SQL),
+    "publish_feed_stream": (streams.publish_feed_stream, streams.PUBLISH_FEED_STREAM_SQL),
+    "hashtag_trends_stream": (streams.hashtag_trends_stream, streams.HASHTAG_TRENDS_STREAM_SQL),
     "match_rules": (search.match_rules, search.MATCH_RULES_SQL),
     "search_recent": (search.search_recent, search.SEARCH_RECENT_SQL),
     "format_posts": (search.format_posts, search.FORMAT_POSTS_SQL),

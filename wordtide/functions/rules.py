@@ -5,22 +5,21 @@ literally, case-insensitively (Unicode case folding) but accent-sensitively, wit
 no word character directly before or after it.  '#Brasil' therefore matches
 'Oi #BRASIL!' but neither '#Brasileiro' nor 'x#Brasil'.
 
-A rule set is configuration, as small as the remote filter service allows, so it
-is read once on the driver (behind a size check) and compiled into one regular
-expression per rule.  Every post is then matched inside whole-stage codegen with
-no join, shuffle or Python.
+Most rule sets are small.  They are read once on the driver and compiled into one
+regular expression per rule, so posts are matched inside whole-stage codegen with no
+join or shuffle.  A larger set stays a table (tag, value), and posts are matched through
+an index of its words; see :mod:`wordtide.operators.rule_index`.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Upper bound on the rule set read to the driver.  The filtered-stream service caps an
-# account's rules at 1,000, so a larger table is a configuration error, not data.
-MAX_RULES = 1000
+# Rules that are compiled into expressions; more than these are joined to the posts instead.
+MOST_PATTERNS = 1000
 
 
 @dataclass(frozen=True)
@@ -49,25 +48,35 @@ def any_rule_pattern(rules: list[Rule]) -> str | None:
     return f"(?iU)(?<!\\w)(?:{alternatives})(?!\\w)"
 
 
-def collect_rules(rules_df: DataFrame, max_rules: int = MAX_RULES) -> list[Rule]:
-    """Read the rule table (tag, value) to the driver, refusing oversized rule sets."""
-    rows = rules_df.select("tag", "value").where(F.col("tag").isNotNull() & F.col("value").isNotNull())
-    rows = rows.limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"rule set has more than {max_rules} rules; split it into several rule sets")
+def collect_rules(rules_df: DataFrame, most: int = MOST_PATTERNS) -> list[Rule] | DataFrame:
+    """The rules of a table (tag, value): as a list if they are at most ``most``, else as a table.
+
+    Rules without a tag or a value are left out, and repeated ones count once.
+    """
+    rules = rules_df.select("tag", "value").where(F.col("tag").isNotNull() & F.col("value").isNotNull())
+    rows = rules.limit(most + 1).collect()
+    if len(rows) > most:
+        return rules.distinct()
     return sorted({Rule(r["tag"], r["value"]) for r in rows}, key=lambda r: (r.tag, r.value))
 
 
-def as_rules(rules: DataFrame | list | tuple, max_rules: int = MAX_RULES) -> list[Rule]:
-    """Accept a rule DataFrame or a list of (tag, value) pairs."""
+def as_rules(rules: DataFrame | list | tuple, most: int = MOST_PATTERNS) -> list[Rule] | DataFrame:
+    """Accept a rule table or a list of (tag, value) pairs of any length."""
     if isinstance(rules, DataFrame):
-        return collect_rules(rules, max_rules)
+        return collect_rules(rules, most)
     out = [r if isinstance(r, Rule) else Rule(*r) for r in rules]
-    if len(out) > max_rules:
-        raise ValueError(f"rule set has more than {max_rules} rules; split it into several rule sets")
+    if len(out) > most:
+        return rules_frame(SparkSession.active(), out)
     return out
 
 
+def rules_frame(spark: SparkSession, rules: list[Rule] | DataFrame) -> DataFrame:
+    """A rule set as a table (tag, value)."""
+    if isinstance(rules, DataFrame):
+        return rules
+    return spark.createDataFrame([(r.tag, r.value) for r in rules], "tag string, value string")
+
+
 def matches_rule(text: Column, rule: Rule) -> Column:
     """True when ``rule`` matches ``text`` (null text gives null, which filters as false)."""
     return text.rlike(rule_pattern(rule.value))

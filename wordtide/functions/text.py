@@ -100,5 +100,7 @@ def parse_utc_instant(text: Column | str) -> Column:
     zone designator is read as UTC, never in the session time zone.
     """
     t = F.when(_col(text).rlike(r"^\s*\d{4,}-\d\d-\d\dT\d\d"), _col(text))
+    # Seconds may be left out, but the timestamp reader wants them.
+    t = F.regexp_replace(t, r"(T\d\d:\d\d)(?=\s*$|Z|[+-])", "$1:00")
     zoned = F.when(t.rlike(r"(Z|[+-]\d\d(:?\d\d)?)$"), t).otherwise(F.concat(t, F.lit("Z")))
     return F.try_to_timestamp(zoned)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.rules import Rule
+from wordtide.functions.rules import rules_frame
 from wordtide.functions.text import hashtags, is_repost, link_hosts, mentions, utc_day, word_count, words
 
 
@@ -37,17 +37,12 @@ def url_host_counts(posts: DataFrame) -> DataFrame:
     return per_post.groupBy("host").agg(F.sum("k").alias("n"), F.count(F.lit(1)).alias("posts"))
 
 
-def rules_frame(spark: SparkSession, rules: list[Rule]) -> DataFrame:
-    """The rule set as a small DataFrame (tag, value); its size is bounded by the rule cap."""
-    return spark.createDataFrame([(r.tag, r.value) for r in rules], "tag string, value string")
-
-
-def posts_per_tag(tagged: DataFrame, rules: list[Rule], spark: SparkSession) -> DataFrame:
+def posts_per_tag(tagged: DataFrame, rules, spark: SparkSession) -> DataFrame:
     """Per rule, including rules matching nothing: ``posts`` matched and ``words`` in them."""
     per_tag = (tagged.select(F.explode("tags").alias("tag"), word_count("text").alias("w"))
                .groupBy("tag").agg(F.count(F.lit(1)).alias("posts"), F.sum("w").alias("words")))
     all_tags = rules_frame(spark, rules).select("tag").distinct()
-    out = F.broadcast(all_tags).join(per_tag, "tag", "left")
+    out = all_tags.join(per_tag, "tag", "left")
     return out.select("tag", F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts"),
                       F.coalesce("words", F.lit(0)).cast("bigint").alias("words"))
 
@@ -91,3 +86,16 @@ def hashtag_trends(posts: DataFrame) -> DataFrame:
     before = per_day.select("hashtag", F.date_add("day", 1).alias("day"), F.col("n").alias("prev_n"))
     out = per_day.join(before, ["hashtag", "day"], "left")
     return out.select("hashtag", "day", "n", F.coalesce("prev_n", F.lit(0)).cast("bigint").alias("prev_n"))
+
+
+def suggested_hashtags(tagged: DataFrame) -> DataFrame:
+    """Hashtags used both in posts that a rule matches and in posts that none does.
+
+    ``tagged`` has every post with its ``tags``.  Output: ``hashtag``, ``caught`` and ``uncaught`` posts, and ``share`` caught.
+    """
+    hit = F.size("tags") > 0
+    uses = tagged.select(hit.alias("hit"), F.explode(F.array_distinct(hashtags("text"))).alias("hashtag"))
+    counts = uses.groupBy("hashtag").agg(F.count(F.when(F.col("hit"), 1)).alias("caught"),
+                                         F.count(F.when(~F.col("hit"), 1)).alias("uncaught"))
+    both = counts.where((F.col("caught") > 0) & (F.col("uncaught") > 0))
+    return both.withColumn("share", F.col("caught") / (F.col("caught") + F.col("uncaught")))

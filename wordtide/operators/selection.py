@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.rules import as_rules, matches_any, matching_tags
+from wordtide.operators.rule_index import tags_by_text
 from wordtide.session import materialize
 
 
@@ -19,18 +20,24 @@ def match_rules(posts: DataFrame, rules, text: str = "text") -> DataFrame:
     ``rules`` is the full current rule set (a DataFrame of tag, value or a list of
     pairs); it replaces any earlier set.  No rules means no posts.  Posts are
     matched with one pre-filter for "any rule", so the per-rule tag expressions only
-    run on posts that match.
+    run on posts that match.  Large rule sets are joined to the posts by their words.
     """
-    rule_list = as_rules(rules)
-    if not rule_list:
-        return posts.where(F.lit(False)).withColumn("tags", F.array().cast("array<string>"))
+    rule_set = as_rules(rules)
+    if isinstance(rule_set, DataFrame):
+        return posts.drop("tags").join(tags_by_text(posts, rule_set, text), text).select(
+            *[c for c in posts.columns if c != "tags"], "tags")
     t = F.col(text)
-    return posts.where(matches_any(t, rule_list)).withColumn("tags", matching_tags(t, rule_list))
+    return posts.where(matches_any(t, rule_set)).withColumn("tags", matching_tags(t, rule_set))
 
 
-def rule_predicate(rules, text: str = "text") -> Column:
-    """Column that is true when any rule matches ``text``."""
-    return matches_any(F.col(text), as_rules(rules))
+def tag_posts(posts: DataFrame, rules, text: str = "text") -> DataFrame:
+    """All posts with ``tags`` as in :func:`match_rules`; an empty array for those that match no rule."""
+    rule_set, none = as_rules(rules), F.array().cast("array<string>")
+    if isinstance(rule_set, DataFrame):
+        tagged = posts.drop("tags").join(tags_by_text(posts, rule_set, text), text, "left")
+        return tagged.select(*[c for c in posts.columns if c != "tags"], F.coalesce("tags", none).alias("tags"))
+    t = F.col(text)
+    return posts.withColumn("tags", F.when(matches_any(t, rule_set), matching_tags(t, rule_set)).otherwise(none))
 
 
 def search_recent(
@@ -40,9 +47,11 @@ def search_recent(
     limit: int | None = 100,
     predicate: Column | None = None,
     time_col: str = "created_at",
+    rules=None,
 ) -> DataFrame:
     """Newest posts satisfying ``predicate`` in ``[as_of - lookback, as_of)``, with a 1-based rank.
 
+    With ``rules``, only posts that match one of them count.
     Order: time descending, then id ascending.  With a limit, Spark plans the sort and
     limit as a per-partition top-k merged at the end, never a global sort.
     """
@@ -53,8 +62,10 @@ def search_recent(
         cond = cond & F.coalesce(predicate, F.lit(False))
     order = [F.col(time_col).desc(), F.col("id").asc()]
     hits = posts.where(cond)
+    if rules is not None:
+        hits = match_rules(hits, rules).select(*posts.columns)
     if limit is None:
-        return with_rank(hits, order)
+        return with_rank(hits, order).withColumn("rank", F.col("rank").cast("int"))
     top = hits.orderBy(*order).limit(limit)
     # At most ``limit`` rows remain, so one window over all of them is cheap.
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
@@ -74,7 +85,7 @@ def with_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFra
     offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     local = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     numbered = ranged.withColumn("_local", local).join(F.broadcast(offsets), "_range")
-    return numbered.withColumn(name, (F.col("_before") + F.col("_local")).cast("int")).drop("_range", "_local", "_before")
+    return numbered.withColumn(name, (F.col("_before") + F.col("_local")).cast("bigint")).drop("_range", "_local", "_before")
 
 
 def take_first(posts: DataFrame, n: int | None = 100, order_by: str | list[str] = "line_id") -> DataFrame:

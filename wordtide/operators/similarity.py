@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import words
+from wordtide.operators.graph import min_label_components
 from wordtide.session import materialize
 
 # Largest number of a post's frequent words paired within one task.
@@ -71,15 +72,13 @@ def lower_word_sets(posts: DataFrame, min_words: int) -> DataFrame:
     return sets.where(F.col("s") >= min_words)
 
 
-def similar_posts(posts: DataFrame, threshold: float = 0.8, min_words: int = 5) -> DataFrame:
-    """Pairs of posts whose lower-cased word sets have Jaccard similarity >= ``threshold``.
+def keyed_word_sets(posts: DataFrame, min_words: int) -> DataFrame:
+    """:func:`lower_word_sets` with ``key``, which equal sets have in common; written once, as several steps read it."""
+    return materialize(lower_word_sets(posts, min_words).withColumn("key", F.sha2(F.array_join("ws", "\u0001"), 256)))
 
-    Output: id_a < id_b (code point order), jaccard.
-    """
-    sets = lower_word_sets(posts, min_words).withColumn("key", F.sha2(F.array_join("ws", "\u0001"), 256))
-    # The sets feed the token order, the candidates, the verification and the members.
-    sets = materialize(sets)
-    members = sets.select("id", "key")
+
+def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of different word sets with Jaccard similarity >= ``threshold``: ``ka`` < ``kb`` (their keys) and ``jaccard``."""
     distinct_sets = sets.select("key", "ws", "s").dropDuplicates(["key"])
 
     tokens = distinct_sets.select("key", "s", F.explode("ws").alias("w"))
@@ -99,9 +98,17 @@ def similar_posts(posts: DataFrame, threshold: float = 0.8, min_words: int = 5)
     wa = distinct_sets.select(F.col("key").alias("ka"), F.col("ws").alias("wsa"))
     wb = distinct_sets.select(F.col("key").alias("kb"), F.col("ws").alias("wsb"))
     jac = F.size(F.array_intersect("wsa", "wsb")) / F.size(F.array_union("wsa", "wsb"))
-    close = cand.join(wa, "ka").join(wb, "kb").select("ka", "kb", jac.alias("jaccard")).where(
-        F.col("jaccard") >= threshold)
+    return cand.join(wa, "ka").join(wb, "kb").select("ka", "kb", jac.alias("jaccard")).where(F.col("jaccard") >= threshold)
+
 
+def similar_posts(posts: DataFrame, threshold: float = 0.8, min_words: int = 5) -> DataFrame:
+    """Pairs of posts whose lower-cased word sets have Jaccard similarity >= ``threshold``.
+
+    Output: id_a < id_b (code point order), jaccard.
+    """
+    sets = keyed_word_sets(posts, min_words)
+    members = sets.select("id", "key")
+    close = similar_sets(sets, threshold)
     ma = members.select(F.col("id").alias("ia"), F.col("key").alias("ka"))
     mb = members.select(F.col("id").alias("ib"), F.col("key").alias("kb"))
     across = close.join(ma, "ka").join(mb, "kb").select("ia", "ib", "jaccard")
@@ -109,3 +116,19 @@ def similar_posts(posts: DataFrame, threshold: float = 0.8, min_words: int = 5)
             .select("ia", "ib", F.lit(1.0).alias("jaccard")))
     pairs = across.unionByName(same)
     return pairs.select(F.least("ia", "ib").alias("id_a"), F.greatest("ia", "ib").alias("id_b"), "jaccard")
+
+
+def copy_families(posts: DataFrame, threshold: float = 0.8, min_words: int = 5) -> DataFrame:
+    """Posts grouped with their near copies, linked directly or through others.
+
+    Posts are linked when their lower-cased word sets have Jaccard similarity >= ``threshold``; posts with fewer than
+    ``min_words`` distinct words are left out.  Posts with one word set are one node of the graph, however many they
+    are, so no pairs of them are made.  Output, for families of two or more: ``post_id``, ``family`` (its smallest post
+    id) and ``size``.
+    """
+    sets = keyed_word_sets(posts, min_words)
+    links = similar_sets(sets, threshold).select(F.col("ka").alias("src"), F.col("kb").alias("dst"))
+    labels = min_label_components(sets.select(F.col("key").alias("node")), links)
+    members = materialize(sets.select("id", "key").join(labels, F.col("key") == F.col("node")).select("id", "label"))
+    families = members.groupBy("label").agg(F.min("id").alias("family"), F.count(F.lit(1)).alias("size"))
+    return members.join(families.where("size > 1"), "label").select(F.col("id").alias("post_id"), "family", "size")

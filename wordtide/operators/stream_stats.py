@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.rules import Rule, matches_any, matching_tags
+from wordtide.functions.rules import rules_frame
 from wordtide.functions.text import (
     char_length,
     is_repost,
@@ -16,6 +16,7 @@ from wordtide.functions.text import (
     word_count,
     words,
 )
+from wordtide.operators.selection import tag_posts
 
 
 def lang_distribution(posts: DataFrame) -> DataFrame:
@@ -26,11 +27,11 @@ def lang_distribution(posts: DataFrame) -> DataFrame:
     return per_lang.withColumn("share", F.col("posts") / F.sum("posts").over(everything))
 
 
-def posts_per_hour(posts: DataFrame, rules: list[Rule]) -> DataFrame:
+def posts_per_hour(posts: DataFrame, rules) -> DataFrame:
     """Posts per UTC hour and language, and how many of them match a rule."""
     hour = utc_truncate("created_at", 3600)
-    return posts.groupBy(hour.alias("hour"), "lang").agg(
-        F.count(F.lit(1)).alias("posts"), F.count(F.when(matches_any(F.col("text"), rules), 1)).alias("with_rule"))
+    return tag_posts(posts, rules).groupBy(hour.alias("hour"), "lang").agg(
+        F.count(F.lit(1)).alias("posts"), F.count(F.when(F.size("tags") > 0, 1)).alias("with_rule"))
 
 
 def post_length_by_lang(posts: DataFrame) -> DataFrame:
@@ -81,23 +82,23 @@ def feed_latency_by_day(parsed: DataFrame, late_seconds: float = 3600.0) -> Data
         F.max("lag").alias("max_lag_seconds"), F.avg("lag").alias("avg_lag_seconds"))
 
 
-def tag_volume_by_day(parsed: DataFrame, rules: list[Rule]) -> DataFrame:
+def tag_volume_by_day(parsed: DataFrame, rules) -> DataFrame:
     """Distinct post ids per rule tag and UTC day of creation."""
     created = parse_utc_instant("created_at_text")
     rows = parsed.where(F.col("reason").isNull()).withColumn("created", created).where(F.col("created").isNotNull())
-    tagged = rows.select("id", utc_day("created").alias("day"), F.explode(matching_tags(F.col("text"), rules)).alias("tag"))
+    tagged = tag_posts(rows, rules).select("id", utc_day("created").alias("day"), F.explode("tags").alias("tag"))
     return tagged.groupBy("tag", "day").agg(F.countDistinct("id").alias("posts"))
 
 
-def reported_vs_matched(parsed: DataFrame, rules: list[Rule], spark) -> DataFrame:
+def reported_vs_matched(parsed: DataFrame, rules, spark) -> DataFrame:
     """Per tag: lines the service reported it on, lines our rules match it on, and the overlaps.
 
     ``parsed`` has ``reason``, ``text`` and ``reported`` (array of reported tags).
     """
     valid = parsed.where(F.col("reason").isNull())
-    tagged = valid.select(
+    tagged = tag_posts(valid, rules).select(
         F.array_distinct(F.filter(F.coalesce("reported", F.array().cast("array<string>")), lambda t: t.isNotNull())).alias("rep"),
-        matching_tags(F.col("text"), rules).alias("mat"))
+        F.col("tags").alias("mat"))
     per_line = tagged.select("rep", "mat", F.explode(F.array_union("rep", "mat")).alias("tag"))
     flags = per_line.select("tag", F.array_contains("rep", F.col("tag")).alias("r"),
                             F.array_contains("mat", F.col("tag")).alias("m"))
@@ -106,8 +107,7 @@ def reported_vs_matched(parsed: DataFrame, rules: list[Rule], spark) -> DataFram
         F.count(F.when(F.col("r") & F.col("m"), 1)).alias("both"),
         F.count(F.when(F.col("r") & ~F.col("m"), 1)).alias("reported_only"),
         F.count(F.when(~F.col("r") & F.col("m"), 1)).alias("matched_only"))
-    rule_tags = spark.createDataFrame([(r.tag,) for r in rules], "tag string").distinct()
-    out = counts.join(F.broadcast(rule_tags), "tag", "full_outer")
+    out = counts.join(rules_frame(spark, rules).select("tag").distinct(), "tag", "full_outer")
     zero = F.lit(0).cast("bigint")
     return out.select("tag", *[F.coalesce(c, zero).alias(c) for c in
                                ("reported", "matched", "both", "reported_only", "matched_only")])

@@ -80,6 +80,23 @@ def merge_day_counts(table: VersionedTable, counts: DataFrame, day: dt.date, com
     return True
 
 
+def merge_counts(table: VersionedTable, counts: DataFrame, key: list[str], note: str,
+                 compact_every: int = COMPACT_EVERY) -> bool:
+    """Add ``counts`` (the columns of ``key``, and ``n``) to a table of counts; False if ``note`` was merged before."""
+    if note in table.notes():
+        return False
+    table.commit({"": counts}, note=note)
+    if len(_live_versions(table)) > compact_every:
+        table.commit({"": counted_keys(table, key)}, note=COMPACTED)
+    return True
+
+
+def counted_keys(table: VersionedTable, key: list[str]) -> DataFrame | None:
+    """The current counts per ``key``; None before the first merge."""
+    live = _live_versions(table)
+    return table.read_versions(live).groupBy(*key).agg(F.sum("n").alias("n")) if live else None
+
+
 def post_index(table: VersionedTable) -> DataFrame | None:
     """Identities of every archive record merged so far."""
     deltas = [v for v, note in table.log() if note != COMPACTED]

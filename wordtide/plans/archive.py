@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.functions.rules import collect_rules
 from wordtide.functions.text import parse_utc_instant
-from wordtide.operators import graph, similarity, topic_health
+from wordtide.operators import graph, phrases, similarity, topic_health
 from wordtide.operators import post_stats, sketches
 from wordtide.operators import words as W
 from wordtide.operators.posts import archived_posts, record_posts
@@ -99,6 +99,16 @@ def near_duplicate_posts(spark: SparkSession, root: str, threshold: float = 0.8)
     return similarity.similar_posts(_posts(spark, root), threshold)
 
 
+def copy_families(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
+    """Families of near copies among the archived posts, so that each copied message can count once."""
+    return similarity.copy_families(_posts(spark, root), threshold)
+
+
+def frequent_phrases(spark: SparkSession, root: str, min_posts: int = 20) -> DataFrame:
+    """Phrases of 2 to 5 words that recur in at least ``min_posts`` archived posts."""
+    return phrases.frequent_phrases(_posts(spark, root), min_posts)
+
+
 def hashtag_components(spark: SparkSession, root: str) -> DataFrame:
     """Clusters of hashtags linked by use in the same archived posts."""
     return graph.hashtag_components(_posts(spark, root))
@@ -265,3 +275,20 @@ reach(node, other) AS (
 labels AS (SELECT node, min(other) AS component FROM reach GROUP BY node)
 SELECT node AS hashtag, component, count(*) OVER (PARTITION BY component) AS size FROM labels
 """
+
+COPY_FAMILIES_SQL = f"""
+WITH RECURSIVE pairs AS MATERIALIZED (SELECT id_a, id_b FROM ({NEAR_DUPLICATE_POSTS_SQL})),
+links AS (SELECT id_a AS a, id_b AS b FROM pairs UNION ALL SELECT id_b, id_a FROM pairs),
+reach AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a),
+families AS (SELECT a AS post_id, min(b) AS family FROM reach GROUP BY a)
+SELECT post_id, family, count(*) OVER (PARTITION BY family) AS size FROM families
+"""
+
+FREQUENT_PHRASES_SQL = f"""
+WITH {ARCHIVE_POSTS},
+w AS (SELECT id, regexp_extract_all(text, '{WORD_RE}') AS ws FROM posts),
+placed AS (SELECT id, ws, k, unnest(range(1, len(ws) - k + 2)) AS i FROM w, range(2, 6) r(k)),
+phrases AS (SELECT id, k, array_to_string(ws[i:i + k - 1], ' ') AS phrase FROM placed)
+SELECT phrase, CAST(k AS INTEGER) AS length, count(*) AS n, count(DISTINCT id) AS posts
+FROM phrases GROUP BY phrase, k HAVING count(DISTINCT id) >= 20
+"""

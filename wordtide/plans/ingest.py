@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.rules import as_rules, matches_any
 from wordtide.operators.posts import envelope_json, parse_posts
 from wordtide.operators.selection import feed_or_search, match_rules, search_recent, take_first
 from wordtide.operators.words import explode_words
@@ -42,10 +41,7 @@ def select_feed_posts(lines: DataFrame, rules, limit: int | None = 100) -> DataF
 def select_search_posts(posts: DataFrame, rules, as_of, lookback: dt.timedelta = dt.timedelta(days=7),
                         limit: int | None = 100) -> DataFrame:
     """Newest search hits matching a rule, as posts with their archive JSON in ``raw``."""
-    rule_list = as_rules(rules)
-    if not rule_list:
-        return posts.where(F.lit(False)).select("id", "text", F.lit(None).cast("string").alias("raw"))
-    hits = search_recent(posts, as_of, lookback, limit, matches_any(F.col("text"), rule_list))
+    hits = search_recent(posts, as_of, lookback, limit, rules=rules)
     return hits.select("id", "text", envelope_json().alias("raw"))
 
 

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.envelope import drop_envelope, envelope_get, parse_envelopes
 from wordtide.functions.rules import collect_rules
-from wordtide.operators import stream_stats
+from wordtide.operators import post_stats, stream_stats
 from wordtide.operators.posts import format_posts as _format_posts
 from wordtide.operators.posts import parse_posts, quarantine_lines, serialize_posts as _serialize_posts, split_lines
-from wordtide.operators.selection import match_rules as _match_rules
-from wordtide.operators.selection import rule_predicate, search_recent as _search_recent, take_first as _take_first
-from wordtide.plans.sql_parts import BLANK_RE, FEED_LINES_PARSED, WORD_RE, rule_match
+from wordtide.operators.selection import match_rules as _match_rules, tag_posts
+from wordtide.operators.selection import search_recent as _search_recent, take_first as _take_first
+from wordtide.plans.sql_parts import BLANK_RE, FEED_LINES_PARSED, WORD_CLASS, WORD_RE, rule_match
 from wordtide.sources.tables import FEED_LINES, FILTER_RULES, SEARCH_POSTS, read_table
 
 FEED_MEMBERS = {"created_at_text": "$.data.created_at"}
@@ -41,12 +41,18 @@ def match_rules(spark: SparkSession, root: str) -> DataFrame:
     return _match_rules(posts, _rules(spark, root))
 
 
+def suggest_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Hashtags of matching posts that other posts use too, as candidates for new rules."""
+    posts = read_table(spark, root, SEARCH_POSTS).where(F.col("text").isNotNull()).select("id", "text")
+    return post_stats.suggested_hashtags(tag_posts(posts, _rules(spark, root)))
+
+
 def search_recent(spark: SparkSession, root: str, as_of=None, lookback=dt.timedelta(days=7),
                   limit: int | None = 100) -> DataFrame:
     """Newest rule-matching posts in the week before ``as_of``, ranked."""
     posts = read_table(spark, root, SEARCH_POSTS)
     as_of = as_of or default_as_of(posts)
-    hits = _search_recent(posts, as_of, lookback, limit, rule_predicate(_rules(spark, root)))
+    hits = _search_recent(posts, as_of, lookback, limit, rules=_rules(spark, root))
     return hits.select("id", "created_at", "text", "rank")
 
 
@@ -264,3 +270,14 @@ lines AS (SELECT f.line_id, regexp_replace(f.value, '^[\\t\\n\\x{{0B}}\\f\\r\\x{
 SELECT min(line_id) AS first_line_id, max(line_id) AS last_line_id, count(*) AS copies, bool_or(valid) AS valid
 FROM lines GROUP BY v HAVING count(*) >= 2
 """
+
+SUGGEST_RULES_SQL = f"""
+WITH p AS (
+  SELECT list_distinct(list_transform(regexp_extract_all(text, '(^|[^{WORD_CLASS}])#({WORD_RE})', 2), lambda h: lower(h))) AS hs,
+         EXISTS (SELECT 1 FROM filter_rules r WHERE {rule_match('s.text')}) AS hit
+  FROM search_posts s WHERE text IS NOT NULL),
+uses AS (SELECT unnest(hs) AS hashtag, hit FROM p)
+SELECT hashtag, count(*) FILTER (hit) AS caught, count(*) FILTER (NOT hit) AS uncaught,
+       count(*) FILTER (hit) / count(*) AS share
+FROM uses GROUP BY hashtag HAVING bool_or(hit) AND NOT bool_and(hit)
+"""

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.rules import collect_rules
-from wordtide.plans.sql_parts import FEED_LINES_PARSED, WORD_CLASS, WORD_RE, rule_match
+from wordtide.operators.upserts import counted_keys
+from wordtide.plans.sql_parts import ARCHIVE_POSTS, FEED_LINES_PARSED, WORD_CLASS, WORD_RE, rule_match
 from wordtide.session import run_dir
 from wordtide.sources.tables import (
     FEED_LINES,
@@ -27,7 +28,8 @@ from wordtide.sources.tables import (
     read_table,
     read_table_stream,
 )
-from wordtide.sources.topics import FileTransport, decode_records, read_topic_stream
+from wordtide.sources.topics import FileTransport, Transport, decode_records, read_topic, read_topic_stream
+from wordtide.sources.versioned import VersionedTable
 from wordtide.streaming import analytics, consumer, producer
 from wordtide.streaming.sinks import await_queries, latest_per_key, read_batches
 
@@ -137,6 +139,43 @@ def ingest_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     return out.select(F.col("key").cast("string").alias("post_id"), F.col("value").cast("string").alias("word"))
 
 
+def publish_feed_stream(spark: SparkSession, root: str, sink: Transport | None = None, limit: int | None = None,
+                        run: str | None = None, **source_options) -> DataFrame:
+    """Send every rule-matching feed line, as it lands, to the archive topic, and its words to the word topic.
+
+    ``sink`` is the broker, or by default a folder of files.  ``limit`` keeps the first so many selected lines of the
+    stream.  Called again with the same ``run`` folder, it goes on after the last complete micro-batch.  Returns the
+    records of both topics: topic, key, value.
+    """
+    run = run or run_dir(spark, "publish_feed_stream")
+    sink = sink or FileTransport(posixpath.join(run, "topics"))
+    lines = read_table_stream(spark, root, FEED_LINES, read_table(spark, root, FEED_LINES).schema, **source_options)
+    q = producer.ingest_feed_stream(lines, collect_rules(read_table(spark, root, FILTER_RULES)), sink,
+                                    posixpath.join(run, "checkpoints", "publishFeed"), "publishFeed", BOUNDED, limit)
+    await_queries(spark, [q], None, bounded=True)
+    if isinstance(sink, FileTransport) and read_batches(spark, sink.location(POSTS_TOPIC)) is None:
+        return _empty(spark, "topic string, key binary, value binary")
+    return read_topic(spark, sink, [POSTS_TOPIC, WORDS_TOPIC]).select("topic", "key", "value")
+
+
+def hashtag_trends_stream(spark: SparkSession, root: str, run: str | None = None, **source_options) -> DataFrame:
+    """Hashtags used in a sliding hour by at least twice as many posts as in the hour before.
+
+    The counts are brought up to date with each micro-batch.  Called again with the same ``run`` folder, the job goes on
+    after the last complete one.
+    """
+    run = run or run_dir(spark, "hashtag_trends_stream")
+    uses = analytics.hashtag_uses(read_topic_stream(spark, landed_topics(root), POSTS_TOPIC, **source_options))
+    folder = posixpath.join(run, "counts")
+    q = analytics.start_hashtag_counts(uses, VersionedTable(spark, folder), posixpath.join(run, "checkpoints", "hashtagTrends"),
+                                       trigger=BOUNDED)
+    await_queries(spark, [q], None, bounded=True)
+    counts = counted_keys(VersionedTable(spark, folder), analytics.TREND_KEY)
+    if counts is None:
+        return _empty(spark, "window_start timestamp, hashtag string, n bigint, previous bigint")
+    return analytics.rising_hashtags(counts)
+
+
 def hourly_word_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Exact words per UTC hour of record time, hours closing two hours behind the stream."""
     out = _run_update_log(spark, analytics.hourly_word_counts(_decoded_words(spark, root)), "hourlyWordCounts")
@@ -189,6 +228,30 @@ FROM fl_valid v, unnest(regexp_extract_all(v.text, '{WORD_RE}')) t(w)
 WHERE EXISTS (SELECT 1 FROM filter_rules r WHERE {rule_match('v.text')})
 """
 
+PUBLISH_FEED_STREAM_SQL = f"""
+WITH {FEED_LINES_PARSED},
+kept AS (SELECT id, text, value FROM fl_valid v WHERE EXISTS (SELECT 1 FROM filter_rules r WHERE {rule_match('v.text')}))
+SELECT 'tweets' AS topic, NULL::BLOB AS "key", encode(value) AS value FROM kept
+UNION ALL
+SELECT 'tweetWords', encode(id), encode(w) FROM kept, unnest(regexp_extract_all(text, '{WORD_RE}')) t(w)
+"""
+
+HASHTAG_TRENDS_STREAM_SQL = f"""
+WITH {ARCHIVE_POSTS},
+made AS (
+  SELECT id, text, timezone('UTC', TRY_CAST(json_extract_string(j, '$.data.created_at') AS TIMESTAMPTZ)) AS created
+  FROM pr_valid WHERE json_extract_string(j, '$.data.created_at') LIKE '____-__-__T%'),
+counts AS (
+  SELECT time_bucket(INTERVAL 15 MINUTE, created) - k * INTERVAL 15 MINUTE AS window_start, lower(h) AS hashtag,
+         count(DISTINCT id) AS n
+  FROM made, unnest(regexp_extract_all(text, '(^|[^{WORD_CLASS}])#({WORD_RE})', 2)) t(h), range(4) r(k)
+  WHERE created IS NOT NULL GROUP BY ALL)
+SELECT a.window_start, hashtag, a.n, coalesce(b.n, 0) AS previous
+FROM counts a LEFT JOIN (SELECT window_start + INTERVAL 1 HOUR AS window_start, hashtag, n FROM counts) b
+USING (window_start, hashtag)
+WHERE a.n >= 5 AND a.n >= 2 * coalesce(b.n, 0)
+"""
+
 HOURLY_WORD_COUNTS_STREAM_SQL = """
 SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', "timestamp")) AS window_start,
        time_bucket(INTERVAL 1 HOUR, timezone('UTC', "timestamp")) + INTERVAL 1 HOUR AS window_end,

@@ -56,8 +56,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def as_stream_source(path: str) -> str:
-    """A path pattern under which a file stream finds ``path``, be it one file or a folder of files."""
-    return f"{path}*"
+    """A pattern for ``path`` alone, as a file stream takes a single file only by pattern; folders are found too."""
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def read_table_stream(spark: SparkSession, root: str, name: str, schema: T.StructType, **options) -> DataFrame:

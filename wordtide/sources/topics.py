@@ -17,6 +17,7 @@ from __future__ import annotations
 import posixpath
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -172,7 +173,17 @@ def _file_records(encoded: DataFrame, topic: str, extra: dict | None = None) ->
     )
 
 
-def write_records(encoded: DataFrame, transport: Transport, topic: str, batch_id: int | None = None) -> None:
+def read_topic_if_any(spark: SparkSession, transport: Transport, topic: str) -> DataFrame:
+    """Bounded read of a topic that may not have been written yet; no rows then."""
+    try:
+        return read_topic(spark, transport, topic)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], RECORD_SCHEMA)
+
+
+def write_records(encoded: DataFrame, transport: Transport, topic: str, batch_id: int | str | None = None) -> None:
     """Append encoded (key, value) records to a topic.
 
     With the file transport and a ``batch_id``, the records go to the folder

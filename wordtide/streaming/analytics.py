@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordtide.functions.rules import Rule
-from wordtide.functions.text import hashtags
+from wordtide.functions.text import hashtags, parse_utc_instant, utc_truncate
 from wordtide.functions.envelope import envelope_string, parse_envelopes
+from wordtide.operators.upserts import merge_counts
+from wordtide.sources.versioned import VersionedTable
 from wordtide.streaming.producer import tagged_feed_posts
 from wordtide.streaming.sinks import batch_writer
 
@@ -73,7 +74,49 @@ def hashtag_counts_stream(post_records: DataFrame) -> DataFrame:
     return tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("n"))
 
 
-def posts_per_tag_stream(lines: DataFrame, rules: list[Rule]) -> DataFrame:
+TREND_KEY = ["window_start", "hashtag"]
+
+
+def hashtag_uses(post_records: DataFrame, length: int = 3600, slide: int = 900) -> DataFrame:
+    """Each post once for every hashtag that it uses and every sliding window in which it was made.
+
+    The state remembers the posts of every window and hashtag, one small key each, and never forgets them: no record
+    is too late to count, and none counts twice.  ``length`` and ``slide`` are in seconds; windows start at their
+    multiples, in UTC.
+    """
+    decoded = post_records.select(F.col("value").cast("string").alias("value"))
+    parsed = parse_envelopes(decoded, "value").where(F.col("reason").isNull())
+    made = parsed.select("id", F.array_distinct(hashtags("text")).alias("hashtags"),
+                         parse_utc_instant(envelope_string("$.data.created_at")).alias("created"))
+    made = made.where(F.col("created").isNotNull())
+    last = F.unix_seconds(utc_truncate("created", slide))
+    starts = F.transform(F.sequence(F.lit(0), F.lit(length // slide - 1)), lambda k: F.timestamp_seconds(last - k * slide))
+    uses = made.select("id", "hashtags", F.explode(starts).alias("window_start"))
+    return uses.select("window_start", F.explode("hashtags").alias("hashtag"), "id").dropDuplicates([*TREND_KEY, "id"])
+
+
+def start_hashtag_counts(uses: DataFrame, table: VersionedTable, checkpoint: str, name: str = "hashtagTrends",
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Add the posts of every micro-batch to the counts per window and hashtag; a repeated one changes nothing."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_counts(table, batch.groupBy(*TREND_KEY).agg(F.count(F.lit(1)).alias("n")), TREND_KEY, f"batch={batch_id}")
+
+    writer = uses.writeStream.queryName(name).outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(merge)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def rising_hashtags(counts: DataFrame, length: int = 3600, least: int = 5, times: int = 2) -> DataFrame:
+    """Windows in which a hashtag has ``least`` posts and ``times`` those of the window ``length`` seconds before."""
+    later = F.timestamp_seconds(F.unix_seconds("window_start") + length)
+    none = F.lit(0).cast("bigint")
+    both = counts.select(*TREND_KEY, "n", none.alias("previous")).unionByName(
+        counts.select(later.alias("window_start"), "hashtag", none.alias("n"), F.col("n").alias("previous")))
+    summed = both.groupBy(*TREND_KEY).agg(F.sum("n").alias("n"), F.sum("previous").alias("previous"))
+    return summed.where((F.col("n") >= least) & (F.col("n") >= F.col("previous") * times))
+
+
+def posts_per_tag_stream(lines: DataFrame, rules) -> DataFrame:
     """Running count of valid feed lines per matching rule tag (repeated lines included)."""
-    tagged = tagged_feed_posts(lines, rules)
-    return tagged.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("posts"))
+    return tagged_feed_posts(lines, rules).groupBy("tag").agg(F.count(F.lit(1)).alias("posts"))

@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordtide.functions.rules import Rule, matches_any, matching_tags
-from wordtide.operators.posts import split_lines
+from wordtide.functions.rules import as_rules, matching_tags
+from wordtide.operators.posts import parse_posts, split_lines
+from wordtide.operators.rule_index import rule_hits
+from wordtide.operators.selection import match_rules
 from wordtide.operators.words import explode_words
 from wordtide.sources.tables import POSTS_TOPIC, WORDS_TOPIC
 from wordtide.sources.topics import Transport, encode_records, write_records
-from wordtide.streaming.sinks import read_batches, write_batch
+from wordtide.streaming.sinks import batch_folder, read_batches, write_batch
 
 POSTS_OUT = "posts"
 QUARANTINE_OUT = "quarantine"
@@ -55,36 +57,57 @@ def parse_feed_stream(lines: DataFrame, out_root: str, checkpoint: str, name: st
     return _start(lines, handle, checkpoint, name, trigger)
 
 
-def ingest_feed_stream(lines: DataFrame, rules: list[Rule], sink: Transport, checkpoint: str,
+def _taken_before(spark: SparkSession, folder: str, batch_id: int) -> int:
+    """Rows that all micro-batches before ``batch_id`` took, as the last of them noted."""
+    if batch_id == 0:
+        return 0
+    return spark.read.parquet(batch_folder(folder, batch_id - 1)).first()["taken"]
+
+
+def first_of_stream(batch: DataFrame, batch_id: int, limit: int, order_by: str, folder: str) -> DataFrame:
+    """The rows of this micro-batch that are among the first ``limit`` rows of the whole stream.
+
+    Micro-batches count in the order in which they arrive, and rows within one by ``order_by``.  Each micro-batch notes
+    in ``folder`` how many rows were taken up to its end.  One that is repeated after a stop starts from the note of
+    the one before it, so it takes the same rows again.
+    """
+    before = _taken_before(batch.sparkSession, folder, batch_id)
+    kept = batch.orderBy(order_by).limit(max(0, limit - before))
+    taken = kept.agg((F.count("*") + before).alias("taken")) if before < limit else batch.sparkSession.range(1).select(
+        F.lit(before).cast("bigint").alias("taken"))
+    write_batch(taken, folder, batch_id)
+    return kept
+
+
+def ingest_feed_stream(lines: DataFrame, rules, sink: Transport, checkpoint: str,
                        name: str = "ingestFeed", trigger: dict | None = None, limit: int | None = None) -> StreamingQuery:
     """Archive every rule-matching valid line and publish its words, per micro-batch.
 
     Both topic writes of a batch come from the same persisted selection, so the
     archive and the words always describe the same posts.  With ``limit`` only the first
-    so many posts of the stream are taken, over all micro-batches and restarts.  On the
+    so many selected lines of the stream are taken, by ``line_id``, over all micro-batches and restarts.  On the
     file transport a retried batch replaces its own records; Kafka gets them again.
     """
-    parsed = split_lines(lines)
-    selected = (parsed.where(F.col("reason").isNull() & matches_any(F.col("text"), rules))
-                .select("line_id", "id", "text", F.col("value").alias("raw")))
-    if limit is not None:
-        selected = selected.limit(limit)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        selected = match_rules(parse_posts(batch), rules).drop("tags").persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            kept = selected
+            if limit is not None:
+                kept = first_of_stream(selected, batch_id, limit, "line_id", f"{checkpoint.rstrip('/')}-taken")
             write_records(encode_records(kept, "raw"), sink, POSTS_TOPIC, batch_id)
             write_records(encode_records(explode_words(kept), "word", "post_id"), sink, WORDS_TOPIC, batch_id)
         finally:
-            kept.unpersist()
+            selected.unpersist()
 
-    return _start(selected, handle, checkpoint, name, trigger)
+    return _start(lines, handle, checkpoint, name, trigger)
 
 
-def tagged_feed_posts(lines: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Valid feed lines with their matching tags (a stream or a table)."""
-    parsed = split_lines(lines).where(F.col("reason").isNull())
-    return parsed.select("line_id", "id", "text", matching_tags(F.col("text"), rules).alias("tags"))
+def tagged_feed_posts(lines: DataFrame, rules) -> DataFrame:
+    """Valid feed lines, once for each rule ``tag`` that matches (a stream or a table)."""
+    posts, rule_set = parse_posts(lines), as_rules(rules)
+    if isinstance(rule_set, DataFrame):
+        return rule_hits(posts, rule_set)
+    return posts.select("*", F.explode(matching_tags(F.col("text"), rule_set)).alias("tag"))
 
 
 def read_stream_output(spark: SparkSession, folder: str) -> DataFrame | None:
