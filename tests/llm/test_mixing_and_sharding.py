@@ -36,14 +36,23 @@ def test_targets_stop_at_the_limit_and_share_the_rest(spark):
 def test_sources_come_near_their_targets_in_every_stretch(corpus, odd_rows):
     rows = [(i, prose(5 + i % 40, i), "big" if i % 3 else f"s{i % 5}") for i in range(1000, 2500)]
     docs = corpus(rows + odd_rows)
-    served = fair_mix.serve(docs, fair_mix.word_count()).collect()
-    assert len(served) == len(rows) + len(odd_rows)
-    taken, target, largest = Counter(), {}, defaultdict(int)
-    for r in served:
-        taken[r.row.source] += r.size * r.copies
+    served = fair_mix.serve(docs, fair_mix.word_count()).checkpoint()
+    assert served.select("ticket").distinct().count() == len(rows) + len(odd_rows)
+    taken, target, largest, times = Counter(), {}, defaultdict(int), Counter()
+    for r in served.collect():
         target[r.row.source], largest[r.row.source] = r.target, max(largest[r.row.source], r.size)
-        assert 0 <= r.copies <= 2
-    assert all(abs(taken[s] - target[s]) <= largest[s] / 2 + 1e-6 for s in target)
+    order = sorted(fair_mix.in_order(served).collect(), key=lambda r: (r.start, r.finish))
+    end, last = 0, 0
+    for r in order:
+        assert r.start == end and r.finish >= last
+        end, last = end + r.size, r.finish
+        taken[r.row.source] += r.size
+        times[tuple(r.ticket)] += 1
+    assert max(times.values()) <= 2
+    # The mix ends at its budget, half a document more or less, and every source near its own share of it.
+    budget = 1.5 * sum(r.size for r in served.dropDuplicates(["ticket"]).collect())
+    assert abs(end - budget) <= max(largest.values())
+    assert all(abs(taken[s] - target[s]) <= largest[s] / 2 + max(largest.values()) / budget * target[s] + 1 for s in target)
     mixed = fair_mix.mix(docs.where("source in ('big', 's0', 's3')"), fair_mix.word_count())
     assert mixed.columns == docs.columns
     words = [(r.source, len(r.text.split())) for r in mixed.collect()]

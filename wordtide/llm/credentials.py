@@ -55,13 +55,14 @@ def credential_spans(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
 
     Takes ``doc_id`` and ``text`` and ignores other columns; a null text is empty.  Returns one row
     per input row: ``doc_id`` and ``spans``, an array of ``start``, ``kind``, ``end`` (characters from
-    0, end exclusive) and ``alone`` (reported without its complements), by start, then by the order of
+    0, end exclusive), ``alone`` (reported without its complements) and ``partners`` (where the parts begin that
+    complete it to a credential, the nearest identifier before the nearest secret), by start, then by the order of
     the kinds.  Matches of a kind do not overlap; the leftmost counts.  Of an assignment with fewer
     than six characters nothing is reported, but it still takes up its place.  Repeated rows and null
     identifiers each keep a row of their own.
 
-    Parts are joined with their complements by interval.  As it only matters whether there is one, a
-    range frame around each part answers that without making the pairs, which a text full of parts
+    Parts are joined with their complements by interval.  Range frames before and behind each part give the
+    nearest one without making all pairs, which a text full of parts
     would have in great number.  Only matches are exchanged, never texts.
     """
     text = text_of()
@@ -79,30 +80,37 @@ def credential_spans(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     counts = F.col("kind").isNotNull() & ((F.col("kind") != 0) | (F.char_length(value) >= LEAST_ASSIGNED))
     parts = parts.select("row", "doc_id", "kind", "start", "end", counts.alias("counts"),
                          of_kind([k[2] for k in KINDS]).alias("role"), of_kind([k[3] for k in KINDS]).alias("alone"))
-    near = Window.partitionBy("row").orderBy("start").rangeBetween(-scope, scope)
-
-    def in_scope(role: str) -> Column:
-        return F.max(F.coalesce(F.col("counts") & (F.col("role") == role), F.lit(False))).over(near)
-
-    linked = (
-        F.when(F.col("role") == "identifier", F.col("has_secret"))
-        .when(F.col("role") == "secret", F.col("has_identifier"))
-        .otherwise(F.col("has_secret") & F.col("has_identifier"))
-    )
+    by_start = Window.partitionBy("row").orderBy("start")
+
+    def nearest(role: str) -> Column:
+        """Where the nearest part of this role within the scope begins; of two equally near ones the first."""
+        place = F.when(F.col("counts") & (F.col("role") == role), F.col("start"))
+        before = F.max(place).over(by_start.rangeBetween(-scope, 0))
+        behind = F.min(place).over(by_start.rangeBetween(0, scope))
+        return F.when(F.col("start") - before <= behind - F.col("start"), before).otherwise(F.coalesce(behind, before))
+
+    partners = F.when(F.col("role") == "identifier", F.array("secret")).when(
+        F.col("role") == "secret", F.array("identifier")).otherwise(F.array("identifier", "secret"))
+    linked = F.forall(partners, lambda p: p.isNotNull())
     reported = (
-        parts.withColumns({f"has_{role}": in_scope(role) for role in ("identifier", "secret")})
+        parts.withColumns({role: nearest(role) for role in ("identifier", "secret")})
         .withColumn("span", F.when(F.col("counts") & (F.col("alone") | linked), F.struct(
-            "start", F.col("kind").alias("order"), of_kind([k[0] for k in KINDS]).alias("kind"), "end", "alone")))
+            "start", F.col("kind").alias("order"), of_kind([k[0] for k in KINDS]).alias("kind"), "end", "alone",
+            F.when(linked, partners).otherwise(F.array().cast("array<bigint>")).alias("partners"))))
     )
     return (
         reported.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list("span")).alias("s"))
         .select("doc_id", F.transform("s", lambda s: F.struct(
-            s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), s["alone"].alias("alone"))).alias("spans"))
+            s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), s["alone"].alias("alone"),
+            s["partners"].alias("partners"))).alias("spans"))
     )
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """Credentials in every document: counts by kind, all spans, and a digest of those that stand alone."""
+    """Credentials in every document: counts by kind, all spans, a digest of those that stand alone, and which belong together.
+
+    ``linked`` has ``start+partner`` for every part with complements, comma-joined.
+    """
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -113,4 +121,6 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(written(F.filter("spans", lambda s: s["alone"])), 256).alias("base_sha256"),
-        written(F.col("spans")).alias("spans"))
+        written(F.col("spans")).alias("spans"),
+        F.array_join(F.transform(F.filter("spans", lambda s: F.size(s["partners"]) > 0),
+                                 lambda s: F.concat_ws("+", s["start"], s["partners"].cast("array<string>"))), ",").alias("linked"))

@@ -1,9 +1,9 @@
 """Mixing sources to target weights by weighted fair queueing.
 
-Every source is a queue of its documents in shuffled order.  A document's virtual finish
-time is the number of words its queue has served when it ends, divided by the queue's
-target.  Sorted by that time, every stretch of the mix holds the sources in their target
-proportions, and the mix ends at time 1, when the words served add up to the total budget.
+Every source is a queue of its documents in shuffled order, served again from the start when it
+is through.  A document's virtual finish time is the number of words its queue has served when half
+of it is read, divided by the queue's target.  Sorted by that time, every stretch of the mix holds the
+sources in their target proportions.  The mix ends where its words add up to the total budget.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.llm.corpus import WORDS, read_corpus, text_of, with_columns
+from wordtide.session import stored
 
 WEIGHTS = (3.0, 1.0, 2.0)
 BUDGET = 1.5
@@ -54,13 +55,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, budget:
 
 
 def serve(docs: DataFrame, size: Column, seed: int = 0, **targets) -> DataFrame:
-    """Serve all documents from one queue per source.
+    """Serve all documents from one queue per source, ``passes`` times.
 
-    Takes ``doc_id``, ``source`` and whatever ``size`` (in words) reads, and returns every input
-    row in the struct ``row`` with ``size``, ``source_size``, ``target``, ``served`` (words of the
-    queue up to this document's end, on the first pass) and ``copies``: how often the mix takes
-    it.  The document that is being served when its queue reaches the target is taken if at least
-    half of it fits, so a source misses its target by half a document at most.
+    Takes ``doc_id``, ``source`` and whatever ``size`` (in words) reads.  Returns every input row once for each pass: in the
+    struct ``row``, with ``size``, ``source_size``, ``target``, ``finish`` (its virtual finish time) and ``ticket``, which
+    tells it from all other rows.
 
     The shuffled order depends on ``doc_id`` and ``seed`` alone, so reruns agree; rows that repeat
     an identifier are neighbours in it.  A null source is a source, a null identifier a value like
@@ -81,29 +80,50 @@ def serve(docs: DataFrame, size: Column, seed: int = 0, **targets) -> DataFrame:
     aims = source_targets(sizes, **targets).withColumnRenamed("source", "of")
     offsets = offsets.join(aims, offsets["of"].eqNullSafe(aims["of"])).drop(aims["of"]).withColumnRenamed("of", "source")
     offsets = offsets.withColumn("queue", queue).drop("source").withColumnRenamed("at", "stretch")
-    within = (Window.partitionBy("queue", "stretch").orderBy("draw", "size")
-              .rowsBetween(Window.unboundedPreceding, 0))
-    served = (
-        rows.withColumn("running", F.sum("size").over(within))
-        .join(offsets, ["queue", "stretch"])
-        .withColumn("served", F.col("offset") + F.col("running"))
-    )
-    middle = F.col("served") - F.col("size") / 2
-    copies = sum(((middle + F.col("source_size") * k <= F.col("target")) & (F.col("target") > 0)).cast("int")
-                 for k in range(passes))
-    return served.select("row", "size", "source_size", "target", "served", copies.alias("copies"))
+    order = Window.partitionBy("queue", "stretch").orderBy("draw", "size")
+    placed = rows.withColumns({"running": F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)),
+                               "number": F.row_number().over(order)}).join(offsets, ["queue", "stretch"])
+    turns = placed.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(passes - 1))))
+    served = F.col("offset") + F.col("running") - F.col("size") / 2 + F.col("turn") * F.col("source_size")
+    return turns.select("row", "size", "source_size", "target", F.try_divide(served, F.col("target")).alias("finish"),
+                        F.struct("queue", "stretch", "number").alias("ticket"))
+
+
+def in_order(turns: DataFrame, budget: float = BUDGET) -> DataFrame:
+    """The mix: served documents sorted by finish time over the cluster, and cut off at the total budget.
+
+    ``turns`` comes from ``serve``.  Adds ``start``, the words of the mix before the document.  The last document is taken
+    if at least half of it fits.  Sources that have no words are left out.
+    """
+    ranges = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = turns.where("finish is not null").repartitionByRange(ranges, "finish", "ticket").sortWithinPartitions("finish", "ticket")
+    # The upper bits of this number are the range, the lower 33 the place in it.
+    ordered = stored(ordered.withColumn("place", F.monotonically_increasing_id()), "mix-order")
+    ordered = ordered.withColumn("range", F.shiftright("place", 33))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each range.
+    sums = ordered.groupBy("range").agg(F.sum("size").alias("words")).select(
+        "range", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("range").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    placed = ordered.withColumn("end", F.sum("size").over(within)).join(F.broadcast(sums), "range")
+    placed = placed.withColumn("start", F.col("before") + F.col("end") - F.col("size"))
+    # Every document is in ``turns`` once for each pass; the budget counts them once.
+    total = turns.select("ticket.queue", "source_size").distinct().agg(F.sum("source_size")).first()[0] or 0
+    return placed.where(F.col("start") + F.col("size") / 2 <= total * budget).drop("place", "range", "before", "end")
 
 
 def mix(docs: DataFrame, size: Column, seed: int = 0, **targets) -> DataFrame:
-    """The mixed corpus: the rows of ``docs`` in order of their virtual finish time.
+    """The mixed corpus: the rows of ``docs`` in order of their virtual finish time, up to the total budget.
 
     A document taken twice is there twice, a full pass of its source apart.  Columns are those of
-    ``docs``.  See ``serve`` for what is taken.
+    ``docs``.  See ``serve`` for the order.
     """
-    served = serve(docs, size, seed, **targets).where("copies > 0")
-    turns = served.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    finish = (F.col("served") + F.col("turn") * F.col("source_size")) / F.col("target")
-    return with_columns(turns.orderBy(finish), "row")
+    sizes = docs.select("doc_id", "source", size.alias("words"))
+    turns = stored(serve(sizes, F.col("words"), seed, **targets).drop("row"), "mix-turns")
+    taken = in_order(turns, targets.get("budget", BUDGET))
+    end = taken.agg(F.max("finish")).first()[0]
+    turns = serve(docs, size, seed, **targets).where(F.col("finish") <= F.lit(end))
+    return with_columns(turns.orderBy("finish"), "row")
 
 
 def word_count(column: str = "text") -> Column:
@@ -112,8 +132,15 @@ def word_count(column: str = "text") -> Column:
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each document the training mix takes, next to its source's target."""
+    """How many words of each document the training mix takes, and where, next to its source's target.
+
+    ``finish`` and ``start`` are the time and place, in words, of the document's first turn in the mix; null if it has none.
+    """
     docs = read_corpus(spark, root).select("doc_id", "source", word_count().alias("words"))
-    return serve(docs, F.col("words")).select(
+    turns = stored(serve(docs, F.col("words")), "mix-turns")
+    taken = in_order(turns.drop("row")).groupBy("ticket").agg(
+        F.sum("size").alias("taken"), F.min("finish").alias("finish"), F.min("start").alias("start"))
+    every = turns.dropDuplicates(["ticket"]).drop("finish")
+    return every.join(taken, "ticket", "left").select(
         F.col("row.doc_id").alias("doc_id"), "size", "source_size", "target",
-        (F.col("size") * F.col("copies")).alias("taken"), F.col("row.source").alias("source"))
+        F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), F.col("row.source").alias("source"), "finish", "start")

@@ -72,60 +72,62 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, share: float = SHARE) -
     """Benchmark items found in documents.
 
     Takes ``doc_id`` and ``text`` of ``docs``, ``item_id`` and ``text`` of ``items``; other columns are
-    ignored.  Returns one row per document and item: ``doc_id``, ``item_id``, ``share`` (of the item's
+    ignored.  Returns one row per document text and item: ``doc_id``, ``version`` (a hash of the text), ``item_id``, ``share`` (of the item's
     distinct windows), ``slots`` (placeholders compared), ``changed`` (those with another value) and
     ``kind``: ``copied`` or ``reparameterised``.  Null and empty texts match nothing, nor do items of
-    fewer than five words.  Repeated rows give one result; rows that share an identifier but not the
-    text are searched one by one.
+    fewer than five words.  Repeated rows give one result; documents that share an identifier, or have none, but
+    not the text are searched one by one, and so are the texts of items under one identifier.
 
     Only windows that the benchmark has leave the scan.  Its windows are sent to every executor if
     they are few enough, and joined by a shuffle otherwise.
     """
     plain = F.regexp_replace(text_of(), SIGNS, " ").alias("text")
-    texts = docs.select("doc_id", plain).withColumn("version", F.xxhash64("text"))
-    of_items = items.select("item_id", plain).where("item_id is not null").dropDuplicates(["item_id"])
-    of_items = of_items.withColumn("words", template(F.col("text")))
-    known = stored(template_windows(of_items.select("item_id", "words"))
-                  .groupBy("item_id", "hash").agg(F.min("at").alias("item_at")), "benchmark-windows")
+    # Structs are equal if their members are, missing ones included.
+    texts = docs.select("doc_id", plain).select(F.struct("doc_id", F.xxhash64("text").alias("version")).alias("doc"), "text")
+    of_items = items.select("item_id", plain).distinct()
+    of_items = of_items.select(F.struct("item_id", F.xxhash64("text").alias("version")).alias("item"), "text",
+                               template(F.col("text")).alias("words"))
+    known = stored(template_windows(of_items.select("item", "words"))
+                  .groupBy("item", "hash").agg(F.min("at").alias("item_at")), "benchmark-windows")
     if known.count() <= MOST_BROADCAST:
         known = F.broadcast(known)
-    hits = template_windows(texts.select("doc_id", "version", template(F.col("text")).alias("words"))).join(known, "hash")
+    hits = template_windows(texts.select("doc", template(F.col("text")).alias("words"))).join(known, "hash")
     shift = F.col("at") - F.col("item_at")
-    counted = hits.groupBy("doc_id", "version", "item_id", "hash").agg(F.collect_set(shift).alias("shifts"))
-    counted = counted.select("doc_id", "version", "item_id", F.posexplode("shifts").alias("again", "shift"))
-    by_shift = counted.groupBy("doc_id", "version", "item_id", "shift").agg(
+    counted = hits.groupBy("doc", "item", "hash").agg(F.collect_set(shift).alias("shifts"))
+    counted = counted.select("doc", "item", F.posexplode("shifts").alias("again", "shift"))
+    by_shift = counted.groupBy("doc", "item", "shift").agg(
         F.count("*").alias("n"), F.count_if(F.col("again") == 0).alias("new"))
-    sizes = known.groupBy("item_id").agg(F.count("*").alias("windows"))
+    sizes = known.groupBy("item").agg(F.count("*").alias("windows"))
     # A document may hold an item in several places.  The shift at which most windows of a place match
     # lines up the two texts there; other shifts less than the item's length away are the same place.
-    whole = Window.partitionBy("doc_id", "version", "item_id")
+    whole = Window.partitionBy("doc", "item")
     place = whole.orderBy(F.col("shift") / F.col("windows")).rangeBetween(-1, 1)
     pairs = (
-        by_shift.join(sizes, "item_id")
+        by_shift.join(sizes, "item")
         .withColumn("share", F.sum("new").over(whole) / F.col("windows")).where(F.col("share") >= share)
         .withColumn("most", F.max("n").over(whole))
         .withColumn("most_here", F.max("n").over(place)).withColumn("here", F.sum("n").over(place))
         .where((F.col("n") == F.col("most")) | (F.col("n") == F.col("most_here")) & (F.col("here") >= share * F.col("windows")))
     )
-    pairs = stored(pairs.select("doc_id", "version", "item_id", "shift", "share"), "benchmark-pairs")
+    pairs = stored(pairs.select("doc", "item", "shift", "share"), "benchmark-pairs")
 
     def slots(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.select(*keys, F.explode(slot_values(F.col("text"), F.col("words"))).alias("s")).select(*keys, "s.*")
 
-    theirs = slots(of_items, "item_id").withColumnRenamed("value", "item_value")
-    held = texts.join(pairs.select("doc_id", "version").distinct(), ["doc_id", "version"], "left_semi").distinct()
-    ours = slots(held.withColumn("words", template(F.col("text"))), "doc_id", "version")
+    theirs = slots(of_items, "item").withColumnRenamed("value", "item_value")
+    held = texts.join(pairs.select("doc").distinct(), "doc", "left_semi").distinct()
+    ours = slots(held.withColumn("words", template(F.col("text"))), "doc")
     aligned = (
-        pairs.join(theirs, "item_id").withColumn("at", F.col("at") + F.col("shift"))
-        .join(ours, ["doc_id", "version", "at", "type"])
+        pairs.join(theirs, "item").withColumn("at", F.col("at") + F.col("shift"))
+        .join(ours, ["doc", "at", "type"])
     )
-    compared = aligned.groupBy("doc_id", "version", "item_id", "shift").agg(
+    compared = aligned.groupBy("doc", "item", "shift").agg(
         F.count("*").alias("slots"),
         F.sum((F.col("value") != F.col("item_value")).cast("int")).alias("changed"),
         F.count_distinct("type", "item_value").alias("values"),
         F.count_distinct("type", "item_value", "value").alias("exchanges"))
-    found = pairs.join(compared, ["doc_id", "version", "item_id", "shift"], "left").na.fill(0, ["slots", "changed", "values", "exchanges"])
-    return found.where("exchanges = values").groupBy("doc_id", "item_id").agg(
+    found = pairs.join(compared, ["doc", "item", "shift"], "left").na.fill(0, ["slots", "changed", "values", "exchanges"])
+    return found.where("exchanges = values").groupBy("doc.doc_id", "doc.version", "item.item_id").agg(
         F.max("share").alias("share"), F.min_by("slots", F.struct("changed", -F.col("slots"))).alias("slots"), F.min("changed").alias("changed"),
         F.when(F.min("changed") == 0, "copied").otherwise("reparameterised").alias("kind"))
 
@@ -133,11 +135,11 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, share: float = SHARE) -
 def without_benchmark(docs: DataFrame, items: DataFrame, share: float = SHARE) -> DataFrame:
     """The documents that hold no benchmark item, with their columns.
 
-    Documents are told apart by ``doc_id``; those without one are kept only if no document without
-    one has a match.
+    Documents are told apart by ``doc_id`` and text, so one that shares its identifier with a leaking one stays.
     """
-    found = benchmark_matches(docs, items, share).select(F.col("doc_id").alias("leaking")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["leaking"]), "left_anti")
+    found = benchmark_matches(docs, items, share).select(F.col("doc_id").alias("leaking"), F.col("version").alias("leaked")).distinct()
+    version = F.xxhash64(F.regexp_replace(F.coalesce(docs["text"], F.lit("")), SIGNS, " "))
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["leaking"]) & (version == found["leaked"]), "left_anti")
 
 
 def leaked_benchmark(spark: SparkSession, root: str) -> DataFrame:
