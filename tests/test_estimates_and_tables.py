@@ -130,7 +130,7 @@ def test_language_model_held_out_accuracy(spark):
     rnd = random.Random(11)
     rows = [(f"{lang}{i}", lang, " ".join(rnd.choice(ws) for _ in range(rnd.randint(4, 12))))
             for lang, ws in LANGUAGE_WORDS.items() for i in range(300)]
-    rows += [(f"u{i}", "und", "x y z") for i in range(20)]
+    rows += [(f"u{i}", "und", f"#tag{i} @someone https://example.org/o {'!' * i}") for i in range(60)]
     posts = spark.createDataFrame(rows, "id string, lang string, text string")
     fold = F.pmod(F.xxhash64("id"), F.lit(5))
     model = language.fit_language_model(posts.where(fold != 0))
@@ -139,13 +139,16 @@ def test_language_model_held_out_accuracy(spark):
         held.select(F.col("id").alias("post_id"), F.col("lang").alias("truth")), "post_id")
     acc = pred.agg(F.avg((F.col("lang") == F.col("truth")).cast("double"))).first()[0]
     assert acc > 0.9
-    assert {r["lang"] for r in pred.select("lang").distinct().collect()} <= set(LANGUAGE_WORDS)
+    assert {r["lang"] for r in pred.where("truth = 'und'").collect()} == {"und"}
 
 
-def test_language_model_labels_the_archive(spark):
+def test_language_model_labels_archived_and_later_posts(spark, sf001):
     from wordtide.plans.merges import post_language_model
 
-    root = os.path.join(data_root(), "sf0.001")
-    out = post_language_model(spark, root)
-    assert out.columns == ["post_id", "lang", "probability"]
-    assert out.where(F.col("lang").isin(language.NON_LANGUAGE_CODES)).count() == 0
+    out = post_language_model(spark, sf001).cache()
+    assert out.columns == ["source", "post_id", "lang", "probability"]
+    reported = spark.read.parquet(f"{sf001}/lang_posts.parquet").where("lang is not null and created_at >= '2024-01-25'")
+    held = out.where("source = 'held_out'").join(reported.select(F.col("id").alias("post_id"), F.col("lang").alias("truth")), "post_id")
+    assert held.agg(F.avg((F.col("lang") == F.col("truth")).cast("double"))).first()[0] >= 0.9
+    assert out.where("source = 'archive'").count() > 0
+    assert out.where("probability <= 0 or probability > 1").count() == 0

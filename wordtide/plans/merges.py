@@ -17,7 +17,7 @@ from wordtide.operators import language, upserts
 from wordtide.operators.posts import archived_posts
 from wordtide.operators.words import topic_words
 from wordtide.session import run_dir
-from wordtide.sources.tables import POST_RECORDS, SEARCH_POSTS, WORD_RECORDS, read_table
+from wordtide.sources.tables import LANG_POSTS, POST_RECORDS, WORD_RECORDS, read_table
 from wordtide.sources.versioned import VersionedTable
 
 
@@ -54,10 +54,21 @@ def archive_upsert(spark: SparkSession, root: str, pieces: int = 3) -> DataFrame
     return upserts.archived_post_table(table)
 
 
-def post_language_model(spark: SparkSession, root: str) -> DataFrame:
-    """Language predicted for every archived post by a model trained on the search index."""
-    model = language.fit_language_model(read_table(spark, root, SEARCH_POSTS))
-    return language.predict_language(model, archived_posts(read_table(spark, root, POST_RECORDS)))
+def post_language_model(spark: SparkSession, root: str, until: str = "2024-01-25T00:00:00Z") -> DataFrame:
+    """The language of every archived post, by a model trained on posts with a reported language.
+
+    The model learns from posts created before ``until``.  Later ones are labelled too, as ``held_out``, so that its
+    accuracy can be measured; archived posts have the source ``archive``.
+    """
+    posts = read_table(spark, root, LANG_POSTS)
+    early = F.col("created_at") < F.lit(until).cast("timestamp")
+    training = language.training_posts(posts.where(early))
+    if training.isEmpty():
+        return spark.createDataFrame([], "source string, post_id string, lang string, probability double")
+    labelled = archived_posts(read_table(spark, root, POST_RECORDS)).select(F.lit("archive").alias("source"), "id", "text")
+    later = posts.where(~early & F.col("text").isNotNull()).select(F.lit("held_out").alias("source"), "id", "text")
+    return language.predict_language(language.fit_language_model(training), labelled.unionByName(later))
+
 
 
 # -- DuckDB SQL stating what each job returns over the landed tables --------------

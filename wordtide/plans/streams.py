@@ -85,7 +85,7 @@ def monitor_word_records(spark: SparkSession, root: str) -> DataFrame:
     The decoded rows are also registered as the view ``words`` for SQL users.
     """
     stream = consumer.decode_word_stream(read_topic_stream(spark, landed_topics(root), WORDS_TOPIC), view=None)
-    q = consumer.monitor(stream, consumer.RECORDS_QUERY, "console", "update", BOUNDED, {"numRows": 20})
+    q = consumer.monitor(stream, consumer.RECORDS_QUERY, "console", "append", BOUNDED, {"numRows": 20})
     await_queries(spark, [q], None, bounded=True)
     return decode_records(read_table(spark, root, WORD_RECORDS), view="words")
 

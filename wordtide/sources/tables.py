@@ -11,6 +11,7 @@ SEARCH_POSTS = "search_posts"
 FILTER_RULES = "filter_rules"
 POST_RECORDS = "post_records"
 WORD_RECORDS = "word_records"
+LANG_POSTS = "lang_posts"
 
 # Topic names of the two producer topics and the two count topics.
 POSTS_TOPIC = "tweets"
@@ -34,7 +35,7 @@ def table_path(root: str, name: str) -> str:
 
 
 # Tables whose rows carry post text; parsing and regular expressions dominate their jobs.
-TEXT_TABLES = {FEED_LINES, SEARCH_POSTS, POST_RECORDS}
+TEXT_TABLES = {FEED_LINES, SEARCH_POSTS, POST_RECORDS, LANG_POSTS}
 
 
 def spread(df: DataFrame) -> DataFrame:

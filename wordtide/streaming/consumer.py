@@ -22,7 +22,6 @@ from __future__ import annotations
 import posixpath
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -68,28 +67,25 @@ def monitor(stream: DataFrame, name: str, sink: str = "console", output_mode: st
             trigger: dict | None = None, options: dict | None = None) -> StreamingQuery:
     """Show a stream under ``name`` on a display sink (console by default), without checkpoint.
 
-    On the console each micro-batch shows its first ``numRows`` rows (20 by default); only
-    those leave the executors.
+    On the console each micro-batch shows ``numRows`` rows (20 by default); only those leave the executors.  In append
+    mode they are the first to be read, else the first in column order.
     """
     writer, options = stream.writeStream.queryName(name).outputMode(output_mode), options or {}
     if sink == "console":
-        writer = writer.foreachBatch(_console(name, int(options.get("numRows", 20)),
+        writer = writer.foreachBatch(_console(name, output_mode != "append", int(options.get("numRows", 20)),
                                               str(options.get("truncate", "true")).lower() == "true"))
     else:
         writer = writer.format(sink).options(**options)
     return _with_trigger(writer, trigger).start()
 
 
-def _console(name: str, rows: int, truncate: bool):
+def _console(name: str, counts: bool, rows: int, truncate: bool):
     def show(batch: DataFrame, batch_id: int) -> None:
-        # All partitions are computed, as running counts keep their state there.
-        held = batch.persist(StorageLevel.DISK_ONLY)
-        try:
-            held.count()
-            print(f"{name}, batch {batch_id}")
-            held.show(rows, truncate)
-        finally:
-            held.unpersist()
+        # Running counts keep their state in every partition, so all must be computed.  The order sees to
+        # that, and each still gives no more than the rows to show.
+        shown = (batch.orderBy(*batch.columns) if counts else batch).limit(rows).collect()
+        print(f"{name}, batch {batch_id}")
+        batch.sparkSession.createDataFrame(shown, batch.schema).show(rows, truncate)
 
     return show
 
@@ -154,7 +150,7 @@ def run_counts(spark: SparkSession, source: Transport, sink: Transport, checkpoi
     try:
         if display:
             opts = {"numRows": 20, "truncate": "false", **(display_options or {})}
-            started.append(monitor(decoded, RECORDS_QUERY, display, "update", trigger, opts))
+            started.append(monitor(decoded, RECORDS_QUERY, display, "append", trigger, opts))
             started.append(monitor(counts, COUNTS_MONITOR, display, "update", trigger, opts))
             started.append(monitor(total, TOTAL_MONITOR, display, "update", trigger, opts))
         started.append(publish_word_counts(counts, sink, checkpoint_root, trigger=trigger))
