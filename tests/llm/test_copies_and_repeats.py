@@ -154,3 +154,16 @@ def test_columns_are_kept_and_replaced(corpus):
     found = repeats.remove_repeats(corpus([(1, "a", None)]))
     assert found.columns == ["doc_id", "text", "lang", "source", "shard", "row", "spans", "kept"]
     assert rows_of_spark(found)[1] == [(1, "a", None, None, "own", 7, (), b"a")]
+
+
+def test_marks_outside_ascii_do_not_count(corpus):
+    text = prose(60, 77)
+    words = text.split()
+    same = [text, text.upper(), " “" + text + "” …", " —".join(words), text + "!"]
+    near = " ".join([*words, "more"])
+    japanese = "".join(chr(0x4E00 + i * 37 % 900) for i in range(80))
+    rows = [(i, t) for i, t in enumerate([*same, near, text, japanese, "「" + japanese + "」と"])]
+    found = {r.doc_id: r for r in chosen_path.near_duplicates(corpus([(*r, "a") for r in rows])).collect()}
+    assert {found[i].class_id for i in range(7)} == {0} and {found[i].class_id for i in (7, 8)} == {7}
+    # Five spellings of one text and a near copy; the exact repeat is no other text.
+    assert [found[i].links for i in range(9)] == [5] * 7 + [1, 1]

@@ -131,12 +131,12 @@ def connected(similar: np.ndarray) -> np.ndarray:
 
 
 def _compared_in_full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each row the number of similar sets in its bucket, and the first set it is connected to there.
+    """For each row the number of texts of similar sets in its bucket, and the first set it is connected to there.
 
     Where a bucket is a meeting of two blocks, only sets of different blocks are compared.
     """
     for rows in _whole_buckets(batches):
-        bucket, block, across = (rows[c].to_numpy() for c in ("bucket", "block", "across"))
+        bucket, block, across, texts = (rows[c].to_numpy() for c in ("bucket", "block", "across", "texts"))
         edges = np.r_[np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]), len(bucket)]
         links, first = np.zeros(len(bucket), np.int64), np.arange(len(bucket))
         lists = rows["shingles"].combine_chunks()
@@ -147,16 +147,16 @@ def _compared_in_full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             similar = similar_rows(sizes[a:b], shingles[ends[a] : ends[b]])
             if across[a]:
                 similar &= block[a:b, None] != block[None, a:b]
-            links[a:b], first[a:b] = similar.sum(axis=1), a + connected(similar)
+            links[a:b], first[a:b] = similar @ texts[a:b], a + connected(similar)
         ids = rows["set_id"].combine_chunks()
         yield pa.record_batch({"set_id": ids, "links": pa.array(links), "first": ids.take(pa.array(first))})
 
 
 def compared_in_full(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Compare all sets of each group (``bucket``, ``set_id``) with each other, on their shingles.
+    """Compare all sets of each group (``bucket``, ``set_id``, ``texts``) with each other, on their shingles.
 
     Large groups are dealt into blocks, and every two blocks meet in a task of their own.  Returns
-    a row per set and meeting: ``set_id``, ``links`` (similar sets met) and ``first``, a set that it is
+    a row per set and meeting: ``set_id``, ``links`` (texts of similar sets met) and ``first``, a set that it is
     connected to; so many near copies give few rows.
     """
     known = sets.select("set_id", "shingles").join(groups.select("set_id").distinct(), "set_id", "left_semi")
@@ -166,7 +166,7 @@ def compared_in_full(groups: DataFrame, sets: DataFrame) -> DataFrame:
     rows = rows.withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     meeting = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))
-    rows = rows.select(meeting.alias("bucket"), "set_id", "block", (F.col("block") != F.col("other")).alias("across"))
+    rows = rows.select(meeting.alias("bucket"), "set_id", "texts", "block", (F.col("block") != F.col("other")).alias("across"))
     return (rows.join(known, "set_id").repartition("bucket").sortWithinPartitions("bucket")
             .mapInArrow(_compared_in_full, "set_id binary, links long, first binary"))
 
@@ -234,7 +234,7 @@ def similar_sets(sets: DataFrame) -> DataFrame:
                     .where(F.size("sets") > 1).select("sets").distinct())
         small = small.unionByName(together.select(F.xxhash64("sets").alias("bucket"), F.explode("sets").alias("set_id")))
         dense = large.join(rarest.where("shingle is null").select("set_id"), "set_id", "left_semi")
-        connections = compared_in_full(dense, crowded).where("first != set_id")
+        connections = compared_in_full(dense.withColumn("texts", F.lit(1).cast("long")), crowded).where("first != set_id")
         connections = connections.select(F.col("first").alias("src"), F.col("set_id").alias("dst")).distinct()
     filled = small.join(sets.select("set_id", "sketch"), "set_id")
     near = filled.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_compared, "src binary, dst binary")
@@ -252,15 +252,17 @@ def similar_sets(sets: DataFrame) -> DataFrame:
 
 
 def link_counts(classes: DataFrame, sets: DataFrame) -> DataFrame:
-    """How many sets each set is similar to: ``node`` and ``links``, for classes given as ``node`` and ``label``.
+    """How many texts have a set similar to each set: ``node`` and ``links``.
 
+    ``classes`` has ``node``, ``label`` and ``texts``, the different texts with that set.
     Similar sets are in one class, so its sets are compared with each other only; two sets in a
     class of their own are similar.
     """
-    sized = stored(classes.join(classes.groupBy("label").agg(F.count("*").alias("n")), "label"), "class-sizes")
-    groups = sized.where("n > 2").select(F.xxhash64("label").alias("bucket"), F.col("node").alias("set_id"))
+    sizes = classes.groupBy("label").agg(F.count("*").alias("n"), F.sum("texts").alias("all_texts"))
+    sized = stored(classes.join(sizes, "label"), "class-sizes")
+    groups = sized.where("n > 2").select(F.xxhash64("label").alias("bucket"), F.col("node").alias("set_id"), "texts")
     counted = compared_in_full(groups, sets).groupBy("set_id").agg(F.sum("links").alias("links"))
-    pairs = sized.where("n = 2").select("node", F.lit(1).cast("long").alias("links"))
+    pairs = sized.where("n = 2").select("node", (F.col("all_texts") - F.col("texts")).alias("links"))
     return pairs.unionByName(counted.withColumnRenamed("set_id", "node"))
 
 
@@ -283,11 +285,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         distinct = sets.dropDuplicates(["set_id"]).where(F.size("shingles") > 0)
         links = stored(similar_sets(distinct), "similar-sets")
         ends = links.select(F.explode(F.array("src", "dst")).alias("node"))
-        labels = stored(min_label_components(ends, links), "similarity-classes")
-        labels = labels.join(stored(link_counts(labels, distinct), "link-counts"), "node")
-    members = rows.join(labels, F.col("set_id") == F.col("node"), "left")
+        # Texts that differ only in what does not count have one set.
+        texts = stored(rows.groupBy("set_id").agg(F.count_distinct("version").alias("texts")), "set-texts")
+        labels = min_label_components(ends, links).join(texts, F.col("node") == F.col("set_id")).drop("set_id")
+        labels = stored(labels, "similarity-classes")
+        counted = stored(link_counts(labels, distinct), "link-counts")
+    known = labels.select("node", "label").join(counted, "node")
+    several = texts.where("texts > 1")
+    members = rows.join(known, F.col("set_id") == F.col("node"), "left").join(several, "set_id", "left")
     members = members.select("doc_id", "version", F.coalesce("label", "set_id").alias("label"),
-                             F.coalesce("links", F.lit(0)).alias("links"))
+                             (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("texts") - 1, F.lit(0))).alias("links"))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")
     classes = members.groupBy("label").agg(F.min(order).alias("first"), F.count("*").alias("class_size"))
     return members.join(classes, "label").select(

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
 SHINGLE = 5
+# Punctuation and spaces outside ASCII part words, as those inside do.
+MARKS = re.compile("[\u0080-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb-\u00bf\u00d7\u00f7\u2000-\u206f\u20a0-\u20cf\u2190-\u2bff\u3000-\u3004\u3008-\u3020\ufe30-\ufe4f\uff00-\uff0f\uff1a-\uff20]+")
+# Letters of scripts that do not part words are words of their own.
+UNPARTED = re.compile("[\u0e00-\u0eff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
 
 _RANDOM = np.random.default_rng(20240101)
-# A word is a run of ASCII letters, digits and of all characters outside ASCII.
+# A word is a run of ASCII letters, digits and of all characters outside ASCII that are left.
 _IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * _IN_WORD
 _BASE = int(_RANDOM.integers(1, 2**62)) * 2 + 1
@@ -38,6 +44,10 @@ def _mixed(h: np.ndarray) -> np.ndarray:
 
 def word_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of every word, in text order, whatever its case."""
+    if not text.isascii():
+        text = MARKS.sub(" ", text)
+        if UNPARTED.search(text):
+            text = UNPARTED.sub(r" \g<0> ", text)
     data = np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8)
     if not len(data):
         return np.zeros(0, np.uint64)
