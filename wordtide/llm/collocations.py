@@ -32,14 +32,16 @@ FIRST = 2000
 BREAKS = r"[.,;:!?\x0A-\x0D]+"
 STOP = "."
 # Bytes of text taken at once.
-TAKEN = 16 << 20
+TAKEN = 8 << 20
 # Frequent words are told by a filter of so many bits; words that it lets through by mistake cost time only.
 FILTER_BITS = 1 << 22
 # A suffix is routed by hashes of its words, the first one the finest.
 ROUTE_BITS = (24, 16, 12, 8)
 # Documents from which the borders of the ranges are drawn, and suffixes in a range.
 DRAWN = 4000
-RANGE = 500_000
+RANGE = 1_000_000
+# Words that one row of routed suffixes can number.
+MOST_WORDS = 1 << 15
 
 
 def _words(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
@@ -84,8 +86,22 @@ def _frequent_bits(frequent: DataFrame) -> np.ndarray:
     return np.packbits(bits)
 
 
+def _routing_keys(suffixes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The key by which suffixes are dealt into ranges: those with the same first words are neighbours."""
+    # The multiplier spreads checksums over the upper bits, which are the ones kept.
+    mixed = (hashes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(1)
+    key = np.zeros(len(suffixes), np.int64)
+    for k, width in enumerate(ROUTE_BITS):
+        top = np.r_[(mixed >> np.uint64(63 - width)).astype(np.int64), 0]
+        key = key << width | top[suffixes[:, k]]
+    return key
+
+
 def _suffixes(batch: pa.RecordBatch, bits: np.ndarray) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
-    """The distinct suffixes of frequent words: language, words, numbers in ``LONGEST`` columns, count and routing key."""
+    """The distinct suffixes of two or more frequent words, in routing order.
+
+    Gives the language, its words, their numbers in ``LONGEST`` columns, how often each suffix occurs, and its key.
+    """
     passing = np.unpackbits(bits).view(bool)
     for lang, words, number in _words(batch) if batch.num_rows else ():
         hashes = _hashes(lang, words)
@@ -94,17 +110,13 @@ def _suffixes(batch: pa.RecordBatch, bits: np.ndarray) -> Iterator[tuple[str, pa
         columns = [number]
         for k in range(1, LONGEST):
             columns.append(np.where(columns[-1] < 0, -1, padded[k : k + len(number)]))
-        begun = number >= 0
+        begun = columns[1] >= 0
         table = pa.table({str(k): c[begun] for k, c in enumerate(columns)})
         table = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")])
         suffixes = np.stack([table[str(k)].to_numpy() for k in range(LONGEST)], 1)
-        # The multiplier spreads checksums over the upper bits, which are the ones kept.
-        mixed = (hashes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(1)
-        key = np.zeros(len(suffixes), np.int64)
-        for k, width in enumerate(ROUTE_BITS):
-            top = (mixed >> np.uint64(63 - width)).astype(np.int64)
-            key = key << width | np.where(suffixes[:, k] < 0, 0, top[suffixes[:, k]])
-        yield lang, words, suffixes, table["count_all"].to_numpy(), key
+        key = _routing_keys(suffixes, hashes)
+        order = np.argsort(key, kind="stable")
+        yield lang, words, suffixes[order], table["count_all"].to_numpy()[order], key[order]
 
 
 def _keys(bits: np.ndarray):
@@ -115,25 +127,30 @@ def _keys(bits: np.ndarray):
     return run
 
 
+def _numbered(part: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Number the words of some suffixes anew, by halves where they are more than a small number can tell."""
+    used, local = np.unique(part, return_inverse=True)
+    if len(used) > MOST_WORDS and len(part) > 1:
+        for half in np.array_split(part, 2):
+            yield from _numbered(half)
+    else:
+        yield used[used >= 0], (local.reshape(part.shape) - int(used[0] < 0)).astype(np.int16)
+
+
 def _routed(bits: np.ndarray, borders: np.ndarray):
     """Deal the suffixes of every stretch of text into ranges; one row holds those of one range, with their words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, words, suffixes, n, key in _suffixes(batch, bits):
-                route = np.searchsorted(borders, key, "right")
-                order = np.argsort(route, kind="stable")
-                for part in np.split(order, np.flatnonzero(np.diff(route[order])) + 1):
-                    if not len(part):
-                        continue
-                    used, local = np.unique(suffixes[part], return_inverse=True)
-                    local = local.reshape(-1) - int(used[0] < 0)
-                    own = words.take(pa.array(used[used >= 0]))
-                    yield pa.record_batch({
-                        "lang": pa.array([lang]), "route": pa.array([int(route[part[0]])], pa.int32()),
-                        "words": pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own),
-                        "suffixes": pa.array([local.astype(np.int32)], pa.list_(pa.int32())),
-                        "n": pa.array([n[part].astype(np.int32)], pa.list_(pa.int32())),
-                        "key": pa.array([key[part]], pa.list_(pa.int64()))})
+                cuts = np.searchsorted(key, borders)
+                for route, (start, end) in enumerate(zip([0, *cuts], [*cuts, len(key)])):
+                    for used, local in _numbered(suffixes[start:end]) if end > start else ():
+                        columns = {f"word{k}": pa.array([local[:, k]], pa.list_(pa.int16())) for k in range(LONGEST)}
+                        yield pa.record_batch({
+                            "lang": pa.array([lang]), "route": pa.array([route], pa.int32()),
+                            "words": pa.array([" ".join(words.take(pa.array(used)).to_pylist())]),
+                            **columns, "n": pa.array([n[start : start + len(local)]], pa.list_(pa.int32()))})
+                        start += len(local)
     return run
 
 
@@ -144,19 +161,21 @@ def sort_counts(suffixes: np.ndarray, n: np.ndarray, least: int, partial: np.nda
     occurs ``least`` times, and for all phrases whose column of ``partial`` is set.
     """
     found = []
-    # Parts with this weight may hold something to report.
-    weight = n[:, None] + partial * least
+    def holds_some(pointers: np.ndarray, depth: int) -> bool:
+        """Whether a part may hold something to report."""
+        return bool(n[pointers].sum() >= least or partial[pointers, depth].any())
+
     parts = [(np.arange(len(n)), 0)]
     while parts:
         pointers, depth = parts.pop()
-        if depth == suffixes.shape[1] or weight[pointers, depth].sum() < least:
+        if depth == suffixes.shape[1] or not holds_some(pointers, depth):
             continue
         word = suffixes[pointers, depth]
         pivot = word[len(word) // 2]
         equal = pointers[word == pivot]
         if len(equal) < len(pointers):
             parts += [(pointers[word < pivot], depth), (pointers[word > pivot], depth)]
-        if pivot >= 0 and weight[equal, depth].sum() >= least:
+        if pivot >= 0 and holds_some(equal, depth):
             found.append((int(equal[0]), depth + 1, int(n[equal].sum())))
             parts.append((equal, depth + 1))
     return found
@@ -168,17 +187,21 @@ def _sorted(borders: np.ndarray, least: int):
         rows = (row for batch in batches for row in (batch.slice(i, 1) for i in range(batch.num_rows)))
         for (lang, route), unit in groupby(rows, lambda r: (r.column("lang")[0].as_py(), r.column("route")[0].as_py())):
             table = pa.Table.from_batches(list(unit))
-            words = pa.chunked_array([c.flatten() for c in table["words"].chunks]).combine_chunks().dictionary_encode()
-            firsts = np.r_[0, np.cumsum(pc.list_value_length(table["words"]).to_numpy())]
-            suffixes = np.concatenate([np.where((own := c.flatten().to_numpy()) < 0, -1, words.indices.to_numpy()[own + first])
-                                       for c, first in zip(table["suffixes"].chunks, firsts)]).reshape(-1, LONGEST)
-            n, key = (np.concatenate([c.flatten().to_numpy() for c in table[name].chunks]).astype(np.int64) for name in ("n", "key"))
+            own = pc.split_pattern(table["words"].combine_chunks(), " ")
+            words = own.flatten().dictionary_encode()
+            number = words.indices.to_numpy()
+            # Where the words of each row begin, repeated for its suffixes.
+            first = np.cumsum(own.value_lengths().to_numpy())
+            first = np.repeat(np.r_[0, first[:-1]], pc.list_value_length(table["n"]).to_numpy())
+            n, *columns = (np.concatenate([c.flatten().to_numpy() for c in table[name].chunks])
+                           for name in ("n", *[f"word{k}" for k in range(LONGEST)]))
+            suffixes = np.stack([np.where(c < 0, -1, number[c + first]) for c in columns], 1)
+            key = _routing_keys(suffixes, _hashes(lang, words.dictionary))
             low = borders[route - 1] if route else 0
             high = borders[route] if route < len(borders) else 1 << sum(ROUTE_BITS)
             rest = sum(ROUTE_BITS) - np.cumsum(ROUTE_BITS)
-            begin = key[:, None] >> rest << rest
-            partial = (begin < low) | (begin + (1 << rest) > high)
-            found = sort_counts(suffixes, n, least, partial)
+            partial = np.stack([((key >> r << r) < low) | ((key >> r << r) + (1 << r) > high) for r in rest.tolist()], 1)
+            found = [f for f in sort_counts(suffixes, n, least, partial) if f[1] > 1]
             spelled = words.dictionary.to_pylist()
             yield pa.record_batch({
                 "lang": pa.array([lang] * len(found), pa.string()),
@@ -205,13 +228,14 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataF
     quantiles = [k / ranges for k in range(1, ranges)]
     at = drawn.agg(F.percentile_approx("key", quantiles)).first()[0] if quantiles else None
     borders = np.unique(np.array(at or [], np.int64))
-    routed = texts.mapInArrow(_routed(bits, borders), "lang string, route int, words array<string>, suffixes array<int>, "
-                                                      "n array<int>, key array<long>")
+    columns = ", ".join(f"word{k} array<short>" for k in range(LONGEST))
+    routed = texts.mapInArrow(_routed(bits, borders), f"lang string, route int, words string, {columns}, n array<int>")
     parts = max(ranges, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ranged = routed.repartition(parts, "lang", "route").sortWithinPartitions("lang", "route")
     found = ranged.mapInArrow(_sorted(borders, least), "lang string, phrase string, words int, n long")
-    phrases = found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return phrases, counts.groupBy("lang").agg(F.sum("n").alias("n"))
+    phrases = found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    words = counts.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("words"), "n")
+    return phrases.unionByName(words).where(F.col("n") >= least), counts.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def _exact(count: str) -> Column:
@@ -251,8 +275,8 @@ def collocations(docs: DataFrame, least: int = LEAST, first: int = FIRST) -> Dat
     covered = F.coalesce(_exact("longer") * 100 >= _exact("a") * COVERED, F.lit(False))
     kept = weakest.join(around, ["lang", "phrase"], "left").where(~covered).select("lang", "phrase", "a", "cut.*")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= first)
-    return best.join(F.broadcast(sizes), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    best = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= first)
+    return best.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def document_collocations(spark: SparkSession, root: str) -> DataFrame:
