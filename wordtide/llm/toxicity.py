@@ -1,10 +1,9 @@
 """Toxicity scores from the nearest labelled examples.
 
-Words, and the first letters of words (so that inflected forms meet), are weighed by TF-IDF.  Of
-these terms those count that occur with toxic examples more often than chance explains.  A
-document is compared with the labelled examples by exact cosine, and the nearest vote, each
-with the square of its similarity.  The score is the share of toxic votes, drawn towards the rate
-that is expected without evidence, so it can be read as a probability.
+Every word of the examples is a term.  Terms are weighed by TF-IDF, and more the more surely they
+go with toxic examples.  A document is compared with the labelled examples by exact cosine over
+all these terms, and the nearest vote, each with the square of its similarity.  The score is the
+share of toxic votes, drawn a little towards the share of toxic examples.
 
 The examples are searched through an inverted index whose postings are cut into blocks.  A block
 knows its largest weight for every term, and with it the highest cosine that it can hold; blocks
@@ -13,7 +12,6 @@ are read in that order until none can improve the nearest found.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -28,24 +26,18 @@ from wordtide.llm.corpus import read_corpus, text_of
 from wordtide.llm.shingles import shingle_set
 from wordtide.session import stored
 
-# The model is fitted on at most so many labelled documents, and knows so many terms.
+# The model is fitted on at most so many labelled documents.
 MOST_EXAMPLES = 8000
-MOST_TERMS = 4096
 NEAREST = 15
 BLOCK = 64
-# Lengths of the word beginnings that are terms of their own.
-BEGINNINGS = (3, 4, 5, 6, 7)
-# Weight of the expectation without evidence, in votes of an identical example.
-PRIOR_VOTES = 0.5
+# Blocks that are read before the first look at what was found; each later look comes after twice as many.
+FIRST_BLOCKS = 8
+# What one unit of the log-likelihood ratio between a term and toxic examples adds to its weight.
+EMPHASIS = 0.1
 
 _WORD = re.compile(r"\w+")
 
 
-def terms_of(word: str) -> list[str]:
-    """The terms a word stands for: itself, and its beginnings, marked as such, where it goes on."""
-    return [word, *[word[:n] + "*" for n in BEGINNINGS if len(word) > n]]
-
-
 def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add ``mark``, two shingles drawn from the whole text: copies mostly share it, also where words were changed."""
     for batch in batches:
@@ -58,149 +50,129 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: tuple[Counter, Counter] = (Counter(), Counter())
     for batch in batches:
         for text, toxic in zip(batch.column("text"), batch.column("toxic")):
-            words = set(_WORD.findall(text.as_py().lower()))
-            counts[toxic.as_py()].update({t for w in words for t in terms_of(w)})
+            counts[toxic.as_py()].update(set(_WORD.findall(text.as_py().lower())))
     for toxic, found in enumerate(counts):
         yield pa.record_batch({"term": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64()),
                                "toxic": pa.array(np.full(len(found), toxic, np.int32))})
 
 
-def telling_terms(examples: DataFrame) -> list[str]:
-    """Terms that go with toxic examples.
+def weighed_terms(examples: DataFrame) -> tuple[list[str], np.ndarray]:
+    """All terms of the examples, in order, and how much each counts beside its TF-IDF.
 
-    The measure is the log-likelihood ratio; its bound rises with the number of terms, so that
-    about one of them passes by chance.  At most ``MOST_TERMS`` come to the driver.
+    A term that toxic examples hold no more often than others counts 1.  The rest gain by their
+    log-likelihood ratio.  The vocabulary comes to the driver, like the examples themselves.
     """
     totals = dict(examples.groupBy("toxic").count().collect())
-    toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    if not toxic or not clean:
-        return []
-    counts = stored(
+    rate = totals.get(1, 0) / max(1, sum(totals.values()))
+    counts = (
         examples.select("text", "toxic").mapInArrow(_term_counts, "term string, n long, toxic int")
         .groupBy("term").agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("a"),
-                             F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("b")), "term-counts")
-
-    def surprise(seen: Column, expected: Column) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
-
-    both = F.col("a") + F.col("b")
-    rate = toxic / (toxic + clean)
-    ratio = 2 * (surprise(F.col("a"), both * rate) + surprise(F.col("b"), both * (1 - rate)))
-    bound = 2 * math.log(max(2, counts.count()))
-    longest = F.length(F.rtrim("term", F.lit("*"))).desc()
-    chosen = counts.where((F.col("a") > both * rate) & (ratio >= bound)).orderBy(ratio.desc(), longest, "term").limit(MOST_TERMS)
-    # Of a word and its beginnings only the most telling one is kept; the others repeat it or blur it.
-    kept: list[str] = []
-    for (term,) in chosen.select("term").collect():
-        stem = term.rstrip("*")
-        if not any(stem.startswith(k.rstrip("*")) or k.startswith(stem) for k in kept):
-            kept.append(term)
-    return sorted(kept)
+                             F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("b")))
+
+    def surprise(seen: Column, share: float) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / ((F.col("a") + F.col("b")) * share))).otherwise(0.0)
+
+    ratio = 2 * (surprise(F.col("a"), rate) + surprise(F.col("b"), 1 - rate))
+    more_often = F.col("a") > (F.col("a") + F.col("b")) * rate
+    table = counts.select("term", F.when(more_often, 1 + EMPHASIS * ratio).otherwise(1.0).alias("weight")).orderBy("term").toArrow()
+    return table.column("term").to_pylist(), table.column("weight").to_numpy()
 
 
 def _vectors(terms: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Replace the column ``text`` by the numbers of its telling terms and how often each occurs."""
+    """Replace the column ``text`` by the numbers of its known terms and how often each occurs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = {t: i for i, t in enumerate(terms)}
-        known: dict[str, list[int]] = {}
         for batch in batches:
             ids, counts = [], []
             for text in batch.column("text"):
-                found: Counter = Counter()
-                for word, n in Counter(_WORD.findall(text.as_py().lower())).items():
-                    own = known.get(word)
-                    if own is None:
-                        if len(known) > 500_000:
-                            known.clear()
-                        own = known[word] = [number[t] for t in terms_of(word) if t in number]
-                    if own:
-                        found.update(dict.fromkeys(own, n))
-                ordered = sorted(found.items())
-                ids.append([i for i, _ in ordered])
-                counts.append([n for _, n in ordered])
+                found = Counter(_WORD.findall(text.as_py().lower()))
+                known = sorted((number[w], n) for w, n in found.items() if w in number)
+                ids.append([i for i, _ in known])
+                counts.append([n for _, n in known])
             rest = {name: batch.column(name) for name in batch.schema.names if name != "text"}
             yield pa.record_batch({**rest, "terms": pa.array(ids, pa.list_(pa.int32())),
                                    "counts": pa.array(counts, pa.list_(pa.int32()))})
     return run
 
 
+def _spans(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges ``start[i]`` to ``stop[i]``, one range after the other."""
+    sizes = stop - start
+    return np.repeat(stop - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+
+
 class ExampleIndex:
-    """Labelled examples in a block-max inverted index."""
+    """Labelled examples in a block-max inverted index.
+
+    Postings are ordered by term and example.  Those of one term in one block of examples form an
+    entry, which knows its largest weight.
+    """
 
-    def __init__(self, vectors: list[tuple[list[int], list[int]]], toxic: list[int], names: list[int], idf: np.ndarray):
+    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], toxic: list[int], names: list[int], idf: np.ndarray):
         self.idf = idf
         self.rate = (sum(toxic) + 0.5) / (len(toxic) + 1) if toxic else 0.0
-        silent = [y for (terms, _), y in zip(vectors, toxic) if not terms]
-        # Without any telling term a document is as toxic as examples without any.
-        self.silent_rate = (sum(silent) + self.rate) / (len(silent) + 1)
-        speaking = [i for i, (terms, _) in enumerate(vectors) if terms]
-        self.toxic = np.array([toxic[i] for i in speaking], np.float64)
-        self.names = [names[i] for i in speaking]
-        self.blocks = -(-len(speaking) // BLOCK)
-        postings: dict[int, list[tuple[int, float]]] = {}
-        for k, i in enumerate(speaking):
-            for t, w in zip(vectors[i][0], self.weights(*vectors[i])):
-                postings.setdefault(t, []).append((k, w))
-        self.postings, self.most = {}, {}
-        for t, entries in postings.items():
-            at = np.array([k for k, _ in entries])
-            weight = np.array([w for _, w in entries])
-            most = np.zeros(self.blocks)
-            np.maximum.at(most, at // BLOCK, weight)
-            self.postings[t] = (at, weight, np.searchsorted(at, np.arange(self.blocks + 1) * BLOCK))
-            self.most[t] = most
-
-    def weights(self, terms: list[int], counts: list[int]) -> np.ndarray:
+        self.toxic, self.names = np.array(toxic, np.float64), names
+        self.blocks = -(-len(vectors) // BLOCK)
+        sizes = [len(terms) for terms, _ in vectors]
+        term = np.concatenate([np.zeros(0, np.int64), *[terms for terms, _ in vectors]]).astype(np.int64)
+        weight = np.concatenate([np.zeros(0), *[self.weights(*v) for v in vectors]])
+        order = np.argsort(term, kind="stable")
+        self.at, self.weight = np.repeat(np.arange(len(vectors)), sizes)[order].astype(np.int32), weight[order]
+        entry = term[order] * max(1, self.blocks) + self.at // BLOCK
+        first = np.flatnonzero(np.diff(entry, prepend=-1))
+        self.first = np.append(first, len(entry))
+        self.block = (self.at[first] // BLOCK).astype(np.int32)
+        self.most = np.maximum.reduceat(self.weight, first) if len(first) else np.zeros(0)
+        self.entries = np.searchsorted(term[order][first], np.arange(len(idf) + 1))
+
+    def weights(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The TF-IDF vector of a document at unit length."""
-        w = (1 + np.log(np.array(counts, np.float64))) * self.idf[terms]
-        return w / np.sqrt((w * w).sum())
+        w = (1 + np.log(np.asarray(counts, np.float64))) * self.idf[np.asarray(terms, np.int64)]
+        return w / np.sqrt((w * w).sum()) if len(w) else w
 
-    def nearest(self, terms: list[int], counts: list[int], k: int = NEAREST) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int = NEAREST) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples of the highest cosine and their cosines; of equals the earlier ones."""
-        query = [(t, w) for t, w in zip(terms, self.weights(terms, counts)) if t in self.postings]
-        ids, cosines = np.zeros(0, np.int64), np.zeros(0)
-        if not query:
-            return ids, cosines
-        bounds = sum(w * self.most[t] for t, w in query)
-        for block in np.argsort(-bounds, kind="stable"):
+        terms = np.asarray(terms, np.int64)
+        start, stop = self.entries[terms], self.entries[terms + 1]
+        entries, own = _spans(start, stop), np.repeat(self.weights(terms, counts), stop - start)
+        blocks = self.block[entries]
+        bounds = np.bincount(blocks, own * self.most[entries], self.blocks)
+        order = np.argsort(-bounds, kind="stable")
+        ids, cosines, step = np.zeros(0, np.int64), np.zeros(0), FIRST_BLOCKS
+        while len(order):
             # A little slack: the bound and the cosine add up in different order.
-            if bounds[block] <= 0 or len(ids) == k and bounds[block] < cosines[-1] - 1e-9:
-                break
-            scores = np.zeros(BLOCK)
-            for t, w in query:
-                at, weight, start = self.postings[t]
-                part = slice(start[block], start[block + 1])
-                scores[at[part] - block * BLOCK] += w * weight[part]
-            hit = np.flatnonzero(scores)
-            ids, cosines = np.r_[ids, hit + block * BLOCK], np.r_[cosines, scores[hit]]
+            least = cosines[-1] - 1e-9 if len(ids) == k else 0.0
+            order = order[(bounds[order] > 0) & (bounds[order] >= least)]
+            chosen = np.zeros(self.blocks, bool)
+            chosen[order[:step]] = True
+            order, step = order[step:], 2 * step
+            here = np.flatnonzero(chosen[blocks])
+            start, stop = self.first[entries[here]], self.first[entries[here] + 1]
+            postings = _spans(start, stop)
+            scores = np.bincount(self.at[postings], np.repeat(own[here], stop - start) * self.weight[postings])
+            hit = np.flatnonzero(scores > least)
+            ids, cosines = np.r_[ids, hit], np.r_[cosines, scores[hit]]
             best = np.lexsort((ids, -np.round(cosines, 9)))[:k]
             ids, cosines = ids[best], cosines[best]
         return ids, cosines
 
-    def score(self, terms: list[int], counts: list[int]) -> tuple[float, list[dict]]:
+    def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[dict]]:
         """The probability that a document is toxic, and the three nearest examples."""
-        if not terms:
-            return self.silent_rate, []
         ids, cosines = self.nearest(terms, counts)
+        if not len(ids):
+            return self.rate, []
         votes = cosines**2
-        score = (float(votes @ self.toxic[ids]) + PRIOR_VOTES * self.rate) / (float(votes.sum()) + PRIOR_VOTES)
+        # The share of toxic examples has one average vote.
+        score = float(votes @ self.toxic[ids] + votes.mean() * self.rate) / float(votes.sum() + votes.mean())
         return score, [{"example": self.names[i], "cosine": float(c), "toxic": int(self.toxic[i])}
                        for i, c in zip(ids[:3], cosines[:3])]
 
 
 def _scores(index: ExampleIndex) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[tuple, tuple[float, list[dict]]] = {}
         evidence = pa.list_(pa.struct([("example", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
         for batch in batches:
-            if len(known) > 100_000:
-                known.clear()
-            found = []
-            for terms, counts in zip(batch.column("terms").to_pylist(), batch.column("counts").to_pylist()):
-                key = (*terms, *counts)
-                if key not in known:
-                    known[key] = index.score(terms, counts)
-                found.append(known[key])
+            found = [index.score(t.values.to_numpy(), n.values.to_numpy()) for t, n in zip(batch.column("terms"), batch.column("counts"))]
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "version": batch.column("version"),
                                    "score": pa.array([s for s, _ in found], pa.float64()),
                                    "evidence": pa.array([e for _, e in found], evidence)})
@@ -214,8 +186,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     other columns are ignored, and so are labels that are null or conflict.  Returns one row per row of
     ``docs``: ``doc_id``, ``version`` (a hash of the text), ``score`` from 0 to 1, and ``evidence``, the nearest
     examples with their cosines and labels.  Only the text decides a score.  Null and empty texts, and
-    those without any telling term, get the rate of such examples.  Without toxic or without clean
-    examples every document gets the rate of the labels, and 0 if there are none.
+    those without a word of any example, get the share of toxic examples, and 0 if there are none.
 
     The model is fitted on at most ``MOST_EXAMPLES`` labelled documents, drawn by a hash of their
     identifiers; document frequencies come from all documents.
@@ -230,17 +201,18 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     # Copies of one text, exact or changed, count once.
     marked = examples.dropDuplicates(["doc_id"]).mapInArrow(_marked, "doc_id long, text string, toxic int, mark binary")
     examples = stored(marked.dropDuplicates(["mark"]).drop("mark"), "toxicity-examples")
-    terms = telling_terms(examples)
+    terms, emphasis = weighed_terms(examples)
     vectors = "doc_id long, {}, terms array<int>, counts array<int>"
     fitted = examples.select("doc_id", "toxic", "text").mapInArrow(_vectors(terms), vectors.format("toxic int"))
-    fitted = fitted.orderBy("doc_id").collect()
+    fitted = fitted.orderBy("doc_id").toArrow()
     rows = texts.select("doc_id", F.xxhash64("text").alias("version"), "text")
     rows = stored(rows.mapInArrow(_vectors(terms), vectors.format("version long")), "toxicity-vectors")
-    total = rows.count()
-    idf = np.zeros(len(terms))
-    for term, n in rows.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        idf[term] = math.log((total + 1) / (n + 1)) + 1
-    index = ExampleIndex([(r.terms, r.counts) for r in fitted], [r.toxic for r in fitted], [r.doc_id for r in fitted], idf)
+    holding = rows.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
+    frequency = np.zeros(len(terms))
+    frequency[holding.column("term").to_numpy()] = holding.column("count").to_numpy()
+    idf = np.log((rows.count() + 1) / (frequency + 1)) + 1
+    examples_at = [(t.values.to_numpy(), n.values.to_numpy()) for t, n in zip(fitted.column("terms"), fitted.column("counts"))]
+    index = ExampleIndex(examples_at, fitted.column("toxic").to_pylist(), fitted.column("doc_id").to_pylist(), idf * emphasis)
     return rows.mapInArrow(_scores(index), "doc_id long, version long, score double, "
                                            "evidence array<struct<example:long,cosine:double,toxic:int>>")
 
