@@ -47,6 +47,9 @@ JOBS = {
     "backfill_archive": (repairs.backfill_archive, repairs.BACKFILL_ARCHIVE_SQL),
     "rebuild_topics": (repairs.rebuild_topics, repairs.REBUILD_TOPICS_SQL),
     "suggest_rules": (search.suggest_rules, search.SUGGEST_RULES_SQL),
+    "dry_run_rules": (search.dry_run_rules, search.DRY_RUN_RULES_SQL),
+    "distinctive_words_by_tag": (archive.distinctive_words_by_tag, archive.DISTINCTIVE_WORDS_BY_TAG_SQL),
+    "offload_topics": (streams.offload_topics, streams.OFFLOAD_TOPICS_SQL),
     "publish_feed_stream": (streams.publish_feed_stream, streams.PUBLISH_FEED_STREAM_SQL),
     "hashtag_trends_stream": (streams.hashtag_trends_stream, streams.HASHTAG_TRENDS_STREAM_SQL),
     "match_rules": (search.match_rules, search.MATCH_RULES_SQL),

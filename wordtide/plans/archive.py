@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.functions.rules import collect_rules
 from wordtide.functions.text import parse_utc_instant
-from wordtide.operators import graph, phrases, similarity, topic_health
+from wordtide.operators import graph, phrases, rule_reviews, similarity, topic_health
 from wordtide.operators import post_stats, sketches
 from wordtide.operators import words as W
 from wordtide.operators.posts import archived_posts, record_posts
@@ -72,6 +72,12 @@ def word_counts_by_tag(spark: SparkSession, root: str) -> DataFrame:
     return post_stats.word_counts_by_tag(tagged)
 
 
+def distinctive_words_by_tag(spark: SparkSession, root: str, min_score: float = 10.83) -> DataFrame:
+    """Words that set the posts of each rule tag apart from all other archived posts."""
+    tagged, _ = _tagged(spark, root)
+    return rule_reviews.distinctive_words(_posts(spark, root), tagged, min_score)
+
+
 def rule_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Archived posts matched by both rules of each co-occurring pair of tags."""
     tagged, _ = _tagged(spark, root)
@@ -189,6 +195,17 @@ WITH {ARCHIVE_POSTS}, {_TAGGED}
 SELECT tag, w AS word, count(*) AS n FROM tagged, unnest(regexp_extract_all(text, '{WORD_RE}')) t(w) GROUP BY 1, 2
 """
 
+DISTINCTIVE_WORDS_BY_TAG_SQL = f"""
+WITH inside AS ({WORD_COUNTS_BY_TAG_SQL}), overall AS ({ARCHIVE_WORD_COUNTS_SQL}),
+rows AS (SELECT tag, word, i.n AS a, o.n - i.n AS b, sum(i.n) OVER (PARTITION BY tag) AS c,
+                (SELECT sum(n) FROM overall) - sum(i.n) OVER (PARTITION BY tag) AS d
+         FROM inside i JOIN overall o USING (word)),
+scored AS (SELECT *, 2 * (a * ln(a / (c * (a + b) / (c + d)))
+                          + CASE WHEN b > 0 THEN b * ln(b / (d * (a + b) / (c + d))) ELSE 0 END) AS score
+           FROM rows WHERE a * d > b * c)
+SELECT tag, word, CAST(a AS BIGINT) AS inside, CAST(b AS BIGINT) AS outside, score FROM scored WHERE score >= 10.83
+"""
+
 RULE_OVERLAP_SQL = f"""
 WITH {ARCHIVE_POSTS}, {_TAGGED}
 SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.envelope import drop_envelope, envelope_get, parse_envelopes
 from wordtide.functions.rules import collect_rules
-from wordtide.operators import post_stats, stream_stats
+from wordtide.operators import post_stats, rule_reviews, stream_stats
 from wordtide.operators.posts import format_posts as _format_posts
 from wordtide.operators.posts import parse_posts, quarantine_lines, serialize_posts as _serialize_posts, split_lines
 from wordtide.operators.selection import match_rules as _match_rules, tag_posts
@@ -17,6 +17,8 @@ from wordtide.operators.selection import search_recent as _search_recent, take_f
 from wordtide.plans.sql_parts import BLANK_RE, FEED_LINES_PARSED, WORD_CLASS, WORD_RE, rule_match
 from wordtide.sources.tables import FEED_LINES, FILTER_RULES, SEARCH_POSTS, read_table
 
+# Hashtags to try out as the whole new rule set, unless others are given.
+TRIAL_RULES = ("#Brasil", "#Eleições2022")
 FEED_MEMBERS = {"created_at_text": "$.data.created_at"}
 
 
@@ -47,6 +49,17 @@ def suggest_rules(spark: SparkSession, root: str) -> DataFrame:
     return post_stats.suggested_hashtags(tag_posts(posts, _rules(spark, root)))
 
 
+def dry_run_rules(spark: SparkSession, root: str, proposed: tuple[str, ...] = TRIAL_RULES) -> DataFrame:
+    """What replacing the filter rules by ``proposed`` would gain and lose, rule by rule; the rules stay as they are."""
+    trial = spark.createDataFrame([(v,) for v in proposed], "value string")
+    return rule_reviews.rule_changes(read_table(spark, root, SEARCH_POSTS), read_table(spark, root, FILTER_RULES), trial)
+
+
+def misspelled_rule_hashtags(spark: SparkSession, root: str, max_distance: int = 1) -> DataFrame:
+    """Hashtags that look like misspelled or unaccented forms of the rules' own, and the posts missed because of them."""
+    return rule_reviews.misspelled_hashtags(read_table(spark, root, SEARCH_POSTS), read_table(spark, root, FILTER_RULES), max_distance)
+
+
 def search_recent(spark: SparkSession, root: str, as_of=None, lookback=dt.timedelta(days=7),
                   limit: int | None = 100) -> DataFrame:
     """Newest rule-matching posts in the week before ``as_of``, ranked."""
@@ -281,3 +294,15 @@ SELECT hashtag, count(*) FILTER (hit) AS caught, count(*) FILTER (NOT hit) AS un
        count(*) FILTER (hit) / count(*) AS share
 FROM uses GROUP BY hashtag HAVING bool_or(hit) AND NOT bool_and(hit)
 """
+
+DRY_RUN_RULES_SQL = f"""
+WITH p AS MATERIALIZED (SELECT row_number() OVER () AS k, text FROM search_posts WHERE text IS NOT NULL),
+sides AS (SELECT value, bool_or(cur) AS cur, bool_or(NOT cur) AS pro
+          FROM (SELECT value, true AS cur FROM filter_rules UNION ALL SELECT unnest(['{"', '".join(TRIAL_RULES)}']), false)
+          WHERE value IS NOT NULL GROUP BY value),
+hits AS (SELECT k, r.value, bool_or(r.cur) OVER (PARTITION BY k) AND bool_or(r.pro) OVER (PARTITION BY k) AS shared
+         FROM p JOIN sides r ON {rule_match('p.text')})
+SELECT s.value, CASE WHEN cur AND pro THEN 'kept' WHEN pro THEN 'added' ELSE 'removed' END AS change,
+       count(k) AS posts, count(k) FILTER (NOT shared) AS switched
+FROM sides s LEFT JOIN hits h ON s.value = h.value GROUP BY s.value, cur, pro
+"""

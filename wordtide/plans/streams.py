@@ -30,7 +30,7 @@ from wordtide.sources.tables import (
 )
 from wordtide.sources.topics import FileTransport, Transport, decode_records, read_topic, read_topic_stream
 from wordtide.sources.versioned import VersionedTable
-from wordtide.streaming import analytics, consumer, producer
+from wordtide.streaming import analytics, consumer, producer, retention
 from wordtide.streaming.sinks import await_queries, latest_per_key, read_batches
 
 BOUNDED = {"availableNow": True}
@@ -158,6 +158,24 @@ def publish_feed_stream(spark: SparkSession, root: str, sink: Transport | None =
     return read_topic(spark, sink, [POSTS_TOPIC, WORDS_TOPIC]).select("topic", "key", "value")
 
 
+def offload_topics(spark: SparkSession, root: str, run: str | None = None, **source_options) -> DataFrame:
+    """Store every record of both topics by UTC day, as it arrives, and account for each day and partition.
+
+    Called again with the same ``run`` folder, the job goes on after the last complete micro-batch.
+    """
+    run = run or run_dir(spark, "offload_topics")
+    days = _empty(spark, "topic string, day date, partition int, records bigint, first_offset bigint, last_offset bigint")
+    for table in (POST_RECORDS, WORD_RECORDS):
+        records = read_table_stream(spark, root, table, read_table(spark, root, table).schema, **source_options)
+        folder = posixpath.join(run, table)
+        q = retention.start_offload(records, folder, posixpath.join(run, "checkpoints", table), f"offload_{table}", BOUNDED)
+        await_queries(spark, [q], None, bounded=True)
+        stored = read_batches(spark, folder)
+        if stored is not None:
+            days = days.union(retention.offloaded_days(stored))
+    return days
+
+
 def hashtag_trends_stream(spark: SparkSession, root: str, run: str | None = None, **source_options) -> DataFrame:
     """Hashtags used in a sliding hour by at least twice as many posts as in the hour before.
 
@@ -236,6 +254,15 @@ UNION ALL
 SELECT 'tweetWords', encode(id), encode(w) FROM kept, unnest(regexp_extract_all(text, '{WORD_RE}')) t(w)
 """
 
+OFFLOAD_TOPICS_SQL = """
+WITH records AS (
+  SELECT DISTINCT topic, CAST(timezone('UTC', "timestamp") AS DATE) AS day, "partition", "offset" FROM post_records
+  UNION ALL
+  SELECT DISTINCT topic, CAST(timezone('UTC', "timestamp") AS DATE), "partition", "offset" FROM word_records)
+SELECT topic, day, "partition", count(*) AS records, min("offset") AS first_offset, max("offset") AS last_offset
+FROM records GROUP BY ALL
+"""
+
 HASHTAG_TRENDS_STREAM_SQL = f"""
 WITH {ARCHIVE_POSTS},
 made AS (
