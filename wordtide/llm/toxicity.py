@@ -7,7 +7,8 @@ share of toxic votes, drawn a little towards the share of toxic examples.
 
 The examples are searched through an inverted index whose postings are cut into blocks.  A block
 knows its largest weight for every term, and with it the highest cosine that it can hold; blocks
-are read in that order until none can improve the nearest found.
+are read in that order until none can improve the nearest found.  The most frequent terms would
+fill every block; their share of the cosines is computed for many documents at once, as a matrix product.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ from wordtide.session import stored
 MOST_EXAMPLES = 8000
 NEAREST = 15
 BLOCK = 64
+# So many of the most frequent terms are kept as a matrix, and so many documents are multiplied with it at once.
+FREQUENT_TERMS = 512
+TOGETHER = 256
 # Blocks that are read before the first look at what was found; each later look comes after twice as many.
 FIRST_BLOCKS = 8
 # What one unit of the log-likelihood ratio between a term and toxic examples adds to its weight.
@@ -116,8 +120,16 @@ class ExampleIndex:
         sizes = [len(terms) for terms, _ in vectors]
         term = np.concatenate([np.zeros(0, np.int64), *[terms for terms, _ in vectors]]).astype(np.int64)
         weight = np.concatenate([np.zeros(0), *[self.weights(*v) for v in vectors]])
+        held = np.bincount(term, minlength=len(idf))
+        frequent = np.argsort(-held, kind="stable")[:FREQUENT_TERMS]
+        self.row = np.full(len(idf), -1)
+        self.row[frequent] = np.arange(len(frequent))
+        self.frequent = np.zeros((len(frequent), len(vectors)), np.float32)
+        example, row = np.repeat(np.arange(len(vectors)), sizes), self.row[term]
+        self.frequent[row[row >= 0], example[row >= 0]] = weight[row >= 0]
+        term, weight, example = term[row < 0], weight[row < 0], example[row < 0]
         order = np.argsort(term, kind="stable")
-        self.at, self.weight = np.repeat(np.arange(len(vectors)), sizes)[order].astype(np.int32), weight[order]
+        self.at, self.weight = example[order].astype(np.int32), weight[order]
         entry = term[order] * max(1, self.blocks) + self.at // BLOCK
         first = np.flatnonzero(np.diff(entry, prepend=-1))
         self.first = np.append(first, len(entry))
@@ -130,18 +142,34 @@ class ExampleIndex:
         w = (1 + np.log(np.asarray(counts, np.float64))) * self.idf[np.asarray(terms, np.int64)]
         return w / np.sqrt((w * w).sum()) if len(w) else w
 
-    def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int = NEAREST) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of the highest cosine and their cosines; of equals the earlier ones."""
+    def frequent_part(self, documents: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """What the frequent terms add to the cosine of each document with each example."""
+        own = np.zeros((len(documents), len(self.frequent)), np.float32)
+        for line, (terms, counts) in zip(own, documents):
+            row = self.row[terms]
+            line[row[row >= 0]] = self.weights(terms, counts)[row >= 0]
+        return own @ self.frequent
+
+    def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int = NEAREST,
+                known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` examples of the highest cosine and their cosines; of equals the earlier ones.
+
+        ``known`` is the document's line of ``frequent_part``, if that was computed before.
+        """
+        ids, cosines, step = np.zeros(0, np.int64), np.zeros(0), FIRST_BLOCKS
+        if not self.blocks:
+            return ids, cosines
         terms = np.asarray(terms, np.int64)
+        known = self.frequent_part([(terms, counts)])[0] if known is None else known
         start, stop = self.entries[terms], self.entries[terms + 1]
         entries, own = _spans(start, stop), np.repeat(self.weights(terms, counts), stop - start)
         blocks = self.block[entries]
         bounds = np.bincount(blocks, own * self.most[entries], self.blocks)
+        bounds = bounds + np.maximum.reduceat(known, np.arange(0, len(known), BLOCK))
         order = np.argsort(-bounds, kind="stable")
-        ids, cosines, step = np.zeros(0, np.int64), np.zeros(0), FIRST_BLOCKS
         while len(order):
             # A little slack: the bound and the cosine add up in different order.
-            least = cosines[-1] - 1e-9 if len(ids) == k else 0.0
+            least = cosines[-1] - 1e-6 if len(ids) == k else 0.0
             order = order[(bounds[order] > 0) & (bounds[order] >= least)]
             chosen = np.zeros(self.blocks, bool)
             chosen[order[:step]] = True
@@ -149,16 +177,22 @@ class ExampleIndex:
             here = np.flatnonzero(chosen[blocks])
             start, stop = self.first[entries[here]], self.first[entries[here] + 1]
             postings = _spans(start, stop)
-            scores = np.bincount(self.at[postings], np.repeat(own[here], stop - start) * self.weight[postings])
+            scores = np.bincount(self.at[postings], np.repeat(own[here], stop - start) * self.weight[postings], len(known))
+            scores = np.where(np.repeat(chosen, BLOCK)[:len(known)], scores + known, 0.0)
             hit = np.flatnonzero(scores > least)
             ids, cosines = np.r_[ids, hit], np.r_[cosines, scores[hit]]
-            best = np.lexsort((ids, -np.round(cosines, 9)))[:k]
+            best = np.lexsort((ids, -np.round(cosines, 6)))[:k]
             ids, cosines = ids[best], cosines[best]
         return ids, cosines
 
-    def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[dict]]:
-        """The probability that a document is toxic, and the three nearest examples."""
-        ids, cosines = self.nearest(terms, counts)
+    def scores(self, documents: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, list[dict]]]:
+        """For each document the probability that it is toxic, and the three nearest examples."""
+        for at in range(0, len(documents), TOGETHER):
+            part = documents[at:at + TOGETHER]
+            for document, known in zip(part, self.frequent_part(part)):
+                yield self._vote(*self.nearest(*document, known=known))
+
+    def _vote(self, ids: np.ndarray, cosines: np.ndarray) -> tuple[float, list[dict]]:
         if not len(ids):
             return self.rate, []
         votes = cosines**2
@@ -172,7 +206,8 @@ def _scores(index: ExampleIndex) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         evidence = pa.list_(pa.struct([("example", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
         for batch in batches:
-            found = [index.score(t.values.to_numpy(), n.values.to_numpy()) for t, n in zip(batch.column("terms"), batch.column("counts"))]
+            found = list(index.scores([(t.values.to_numpy(), n.values.to_numpy())
+                                       for t, n in zip(batch.column("terms"), batch.column("counts"))]))
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "version": batch.column("version"),
                                    "score": pa.array([s for s, _ in found], pa.float64()),
                                    "evidence": pa.array([e for _, e in found], evidence)})
