@@ -7,6 +7,7 @@ import re
 import unicodedata
 
 from wordtide.operators import rule_reviews
+from wordtide.operators.post_stats import word_counts_by_tag
 from wordtide.sources.topics import RECORD_SCHEMA, FileTransport, encode_records
 from wordtide.sources.versioned import VersionedTable
 from wordtide.streaming import retention
@@ -96,3 +97,9 @@ def test_counting_goes_on_from_a_snapshot(spark, tmp_path):
     assert counts == {"a": (5, 2, 7), "gone": (2, 0, 2), "new": (0, 2, 2)}
     published = latest_snapshot(spark, sink.location("counts-per-words"))
     assert {(bytes(r.key).decode(), int(bytes(r.value))) for r in published.collect()} == {("a", 7), ("gone", 2), ("new", 2)}
+
+
+def test_words_per_tag_are_counted_over_all_posts_at_once(spark):
+    # Nothing tells the posts apart, so words cannot be counted post by post first.
+    tagged = spark.createDataFrame([("bom dia bom", ["br"]), ("bom", ["br", "el"]), ("dia", [])], "text string, tags array<string>")
+    assert {(r.tag, r.word): r.n for r in word_counts_by_tag(tagged).collect()} == {("br", "bom"): 3, ("br", "dia"): 1, ("el", "bom"): 1}

@@ -48,9 +48,12 @@ def posts_per_tag(tagged: DataFrame, rules, spark: SparkSession) -> DataFrame:
 
 
 def word_counts_by_tag(tagged: DataFrame) -> DataFrame:
-    """Per rule tag and word: occurrences in the posts the rule matches."""
-    per_post = tagged.select("id", "tags", F.explode(words("text")).alias("word"))
-    per_word = per_post.groupBy("id", "word", "tags").agg(F.count(F.lit(1)).alias("k"))
+    """Per rule tag and word: occurrences in the posts the rule matches.
+
+    Words are first counted per set of tags, so a task holds each word once for every set, not for every post.
+    """
+    uses = tagged.select("tags", F.explode(words("text")).alias("word"))
+    per_word = uses.groupBy("word", "tags").agg(F.count(F.lit(1)).alias("k"))
     by_tag = per_word.select(F.explode("tags").alias("tag"), "word", "k")
     return by_tag.groupBy("tag", "word").agg(F.sum("k").alias("n"))
 
