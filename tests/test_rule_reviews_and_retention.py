@@ -103,3 +103,11 @@ def test_words_per_tag_are_counted_over_all_posts_at_once(spark):
     # Nothing tells the posts apart, so words cannot be counted post by post first.
     tagged = spark.createDataFrame([("bom dia bom", ["br"]), ("bom", ["br", "el"]), ("dia", [])], "text string, tags array<string>")
     assert {(r.tag, r.word): r.n for r in word_counts_by_tag(tagged).collect()} == {("br", "bom"): 3, ("br", "dia"): 1, ("el", "bom"): 1}
+
+
+def test_distinctive_words_need_no_post_ids(spark):
+    # Both counts run over all posts at once, not post by post.
+    posts = spark.createDataFrame([("gol " * 20,), ("bom dia " * 20,)], "text string")
+    tagged = spark.createDataFrame([("gol " * 20, ["fut"])], "text string, tags array<string>")
+    found = rule_reviews.distinctive_words(posts, tagged).collect()
+    assert [(r.tag, r.word, r.inside, r.outside) for r in found] == [("fut", "gol", 20, 0)]

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wordtide.functions.text import hashtags
+from wordtide.functions.text import hashtags, words
 from wordtide.operators.post_stats import word_counts_by_tag
 from wordtide.operators.selection import match_rules, tag_posts
-from wordtide.operators.words import word_post_counts
+from wordtide.operators.words import word_counts
 
 CURRENT, PROPOSED, BOTH = "-", "+", "="
 
@@ -89,7 +89,7 @@ def distinctive_words(posts: DataFrame, tagged: DataFrame, min_score: float = 10
     ``outside`` (occurrences in the tag's posts and in the others) and ``score``.
     """
     by_tag = word_counts_by_tag(tagged)
-    every = word_post_counts(posts).select("word", F.col("n").alias("overall"))
+    every = word_counts(posts.select(F.explode(words("text")).alias("word"))).withColumnRenamed("n", "overall")
     sizes = by_tag.groupBy("tag").agg(F.sum("n").alias("c"))
     total = F.coalesce(every.agg(F.sum("overall")).scalar(), F.lit(0))
     rows = by_tag.join(every, "word").join(sizes, "tag").select(
