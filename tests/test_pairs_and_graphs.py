@@ -9,7 +9,7 @@ import random
 import regex
 
 from wordtide.operators.graph import hashtag_components
-from wordtide.operators.similarity import cooccurring_pairs, similar_posts
+from wordtide.operators.similarity import candidate_sets, cooccurring_pairs, keyed_word_sets, similar_posts
 from wordtide.operators.topic_health import late_records, offset_gaps
 
 WORD = regex.compile(r"\w+")
@@ -100,3 +100,30 @@ def test_offset_gaps_and_late_records_across_blocks(spark):
     assert gaps == [(0, 3, 4, 2), (0, 7, 12, 6), (0, 16, 29, 14), (1, 8, 8, 1)]
     late = sorted((r["offset"], round(r["lag_seconds"], 3)) for r in late_records(df, 1000.0, block=4).collect())
     assert late == [(5, 4900.0), (6, 4980.0), (15, 8001.0)]
+
+
+def test_few_pairs_are_compared_beside_the_similar_ones(spark):
+    # Every post has the same rare word and some common ones, but hardly any two are similar.
+    rnd = random.Random(5)
+    posts = [(f"p{i}", " ".join(["rara", *rnd.sample([f"w{j}" for j in range(60)], 9)])) for i in range(1500)]
+    sets = keyed_word_sets(spark.createDataFrame(posts, "id string, text string"), 5)
+    compared = {(bytes(r.ka), bytes(r.kb)) for r in candidate_sets(sets, 0.8, 5).collect()}
+    held = {bytes(r.key): set(r.ws) for r in sets.collect()}
+    similar = {(a, b) for a, b in itertools.combinations(sorted(held), 2) if len(held[a] & held[b]) >= 0.8 * len(held[a] | held[b])}
+    assert similar <= compared
+    assert len(compared) < 1500 * 20
+
+
+def test_similar_posts_of_any_length_are_found(spark):
+    rnd = random.Random(6)
+    posts = []
+    for n, size in enumerate([5, 6, 9, 20, 39, 41, 49, 51, 120, 399, 410, 495, 700]):
+        words = [f"w{j}" for j in rnd.sample(range(900), size)]
+        for changed in range(0, size // 4 + 1, max(1, size // 20)):
+            posts.append((f"{n}-more-{changed}", " ".join(words + [f"x{j}" for j in range(changed)])))
+            posts.append((f"{n}-less-{changed}", " ".join(words[changed:])))
+    for threshold in (0.8, 0.5):
+        found = {(r.id_a, r.id_b) for r in similar_posts(spark.createDataFrame(posts, "id string, text string"), threshold).collect()}
+        sets = {i: set(t.split()) for i, t in posts if len(t.split()) >= 5}
+        assert found == {(a, b) for a, b in itertools.combinations(sorted(sets), 2)
+                         if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold}

@@ -10,24 +10,39 @@ of bounded size, and pairs are generated per pair of chunks, so a very long post
 spread over many tasks; the pair counts are combined map-side before the shuffle.
 
 Near-duplicates use prefix filtering: with words ordered from rarest to most
-common, two sets with Jaccard similarity >= t share a word among the first
-``|x| - ceil(t*|x|) + 1`` words of each.  Identical sets are merged first, so a
-large group of copies costs one candidate, not a quadratic number; candidates
-that pass the size filter are verified with the exact Jaccard similarity.
+common, two sets with Jaccard similarity >= t share a word after leaving out at most
+``|x| - ceil(t*|x|)`` words of each.  Where many sets hold that word, the next shared
+word is added, and so on: sets are compared if they agree in a run of words that few
+sets have, whatever the number of posts.  Identical sets are merged first, so a large
+group of copies costs one candidate, not a quadratic number; candidates are verified
+with the exact Jaccard similarity.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import words
 from wordtide.operators.graph import min_label_components
-from wordtide.session import materialize
+from wordtide.session import materialize, stored
 
 # Largest number of a post's frequent words paired within one task.
 PAIR_CHUNK = 256
 
+# A run of shared words is long enough when no more sets than this are expected to have it.
+SHARED_NAME = 20
+# Words whose frequency is looked up; any others count as no rarer than the last of these.
+MOST_COMMON = 50_000
+# Most words in a run, by the size of the smaller set: long sets have many runs, but also more rare words.
+RUNS = ((40, 4), (400, 2), (math.inf, 1))
+
+# Keeps rounding in t*|x| from leaving out too few words (one more is still exact).
 SLACK = 1e-9
 
 
@@ -74,30 +89,81 @@ def lower_word_sets(posts: DataFrame, min_words: int) -> DataFrame:
 
 def keyed_word_sets(posts: DataFrame, min_words: int) -> DataFrame:
     """:func:`lower_word_sets` with ``key``, which equal sets have in common; written once, as several steps read it."""
-    return materialize(lower_word_sets(posts, min_words).withColumn("key", F.sha2(F.array_join("ws", "\u0001"), 256)))
+    key = F.unhex(F.substring(F.sha2(F.array_join("ws", "\u0001"), 256), 1, 32))
+    return stored(lower_word_sets(posts, min_words).withColumn("key", key), "word-sets")
+
 
+def _set_names(common: dict[int, int], rare: int, sets: int, threshold: float, deepest: int):
+    """Name every set by its rarest words, so that similar sets have a name in common.
 
-def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    ``common`` says how many of the ``sets`` hold each common word, by its hash; other words are in ``rare`` sets at
+    most.  Any two similar sets share at least ``deepest`` words.
+    """
+    def names(words: list[int], skips: int, most: int, name: int) -> Iterator[tuple[int, int]]:
+        held = [common.get(w, rare) for w in words]
+        # Runs to be made longer: name, words taken, words left out, and how many sets may share the name.
+        runs = [(name, 0, 0, 0.0)]
+        while runs:
+            name, taken, skipped, sharing = runs.pop()
+            for left_out in range(skipped, skips + 1):
+                at = taken + left_out
+                longer = (name * 0x9E3779B97F4A7C15 + words[at] + 1) & 0xFFFFFFFFFFFFFFFF
+                # Common words often go together, so a further word divides by less than its own share.
+                now = sharing * (held[at] / sets) ** 0.5 if taken else held[at]
+                if now <= SHARED_NAME or taken + 1 == most:
+                    yield longer, left_out
+                else:
+                    runs.append((longer, taken + 1, left_out, now))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, found, left_out = [], [], []
+            for i, codes in enumerate(batch.column("codes").to_pylist()):
+                words = sorted(codes, key=lambda w: (common.get(w, 0), w))
+                skips = len(words) - math.ceil(len(words) * threshold - SLACK)
+                above = 0
+                for largest, depth in RUNS:
+                    # The smaller set of a pair decides, so sets near a limit take part on both sides of it.
+                    if len(words) > above and len(words) * threshold <= largest + SLACK:
+                        for name, k in names(words, skips, min(depth, deepest), depth):
+                            rows.append(i)
+                            found.append(name)
+                            left_out.append(k)
+                    above = largest
+            at = pa.array(rows, pa.int64())
+            yield pa.record_batch({"name": pa.array(np.array(found, np.uint64).view(np.int64)), "k": batch.column("key").take(at),
+                                   "s": batch.column("s").take(at), "out": pa.array(left_out, pa.int32())})
+    return run
+
+
+def candidate_sets(sets: DataFrame, threshold: float, min_words: int) -> DataFrame:
+    """Pairs of sets that may be similar, ``ka`` < ``kb``: all that are, and few others.
+
+    ``sets`` holds different sets of at least ``min_words`` words: ``key``, ``ws`` and ``s``.
+    """
+    coded = sets.select("key", "s", F.transform("ws", lambda w: F.xxhash64(w)).alias("codes"))
+    held = coded.select(F.explode("codes").alias("w")).groupBy("w").agg(F.count(F.lit(1)).alias("df"))
+    top = held.where(F.col("df") > SHARED_NAME).orderBy(F.col("df").desc(), "w").limit(MOST_COMMON).toArrow()
+    common = dict(zip(top.column("w").to_pylist(), top.column("df").to_pylist()))
+    rare = min(common.values()) if len(common) == MOST_COMMON else SHARED_NAME
+    deepest = max(1, math.ceil(min_words * threshold - SLACK))
+    named = coded.mapInArrow(_set_names(common, rare, max(1, sets.count()), threshold, deepest),
+                             "name long, k binary, s int, out int")
+    a, b = (named.select("name", *[F.col(c).alias(c + side) for c in ("k", "s", "out")]) for side in "ab")
+    # Words left out before the shared ones end are in one set only, and so is what one has more of after them.
+    apart = F.col("outa") + F.col("outb") + F.abs((F.col("sa") - F.col("outa")) - (F.col("sb") - F.col("outb")))
+    near = apart <= (F.col("sa") + F.col("sb")) * ((1 - threshold) / (1 + threshold)) + SLACK
+    return a.join(b, "name").where((F.col("ka") < F.col("kb")) & near).select("ka", "kb").distinct()
+
+
+def similar_sets(sets: DataFrame, threshold: float, min_words: int) -> DataFrame:
     """Pairs of different word sets with Jaccard similarity >= ``threshold``: ``ka`` < ``kb`` (their keys) and ``jaccard``."""
-    distinct_sets = sets.select("key", "ws", "s").dropDuplicates(["key"])
-
-    tokens = distinct_sets.select("key", "s", F.explode("ws").alias("w"))
-    freq = tokens.groupBy("w").agg(F.count(F.lit(1)).alias("df"))
-    # A tiny slack keeps rounding in t*|x| from shortening a prefix (a longer one is still exact).
-    prefix_len = F.col("s") - F.ceil(F.col("s") * F.lit(threshold) - F.lit(SLACK)).cast("int") + 1
-    ordered = (tokens.join(freq, "w").groupBy("key", "s")
-               .agg(F.array_sort(F.collect_list(F.struct("df", "w"))).alias("order")))
-    prefixes = ordered.select("key", "s", F.explode(F.slice("order", 1, prefix_len)).alias("t")).select(
-        "key", "s", F.col("t.w").alias("w"))
-    a = prefixes.select(F.col("key").alias("ka"), F.col("s").alias("sa"), "w")
-    b = prefixes.select(F.col("key").alias("kb"), F.col("s").alias("sb"), "w")
-    cand = (a.join(b, "w").where((F.col("ka") < F.col("kb"))
-                                 & (F.col("sb") >= F.col("sa") * threshold - SLACK)
-                                 & (F.col("sa") >= F.col("sb") * threshold - SLACK))
-            .select("ka", "kb").distinct())
+    distinct_sets = stored(sets.select("key", "ws", "s").dropDuplicates(["key"]), "different-word-sets")
     wa = distinct_sets.select(F.col("key").alias("ka"), F.col("ws").alias("wsa"))
     wb = distinct_sets.select(F.col("key").alias("kb"), F.col("ws").alias("wsb"))
-    jac = F.size(F.array_intersect("wsa", "wsb")) / F.size(F.array_union("wsa", "wsb"))
+    shared = F.size(F.array_intersect("wsa", "wsb"))
+    jac = shared / (F.size("wsa") + F.size("wsb") - shared)
+    cand = candidate_sets(distinct_sets, threshold, min_words)
     return cand.join(wa, "ka").join(wb, "kb").select("ka", "kb", jac.alias("jaccard")).where(F.col("jaccard") >= threshold)
 
 
@@ -108,7 +174,7 @@ def similar_posts(posts: DataFrame, threshold: float = 0.8, min_words: int = 5)
     """
     sets = keyed_word_sets(posts, min_words)
     members = sets.select("id", "key")
-    close = similar_sets(sets, threshold)
+    close = similar_sets(sets, threshold, min_words)
     ma = members.select(F.col("id").alias("ia"), F.col("key").alias("ka"))
     mb = members.select(F.col("id").alias("ib"), F.col("key").alias("kb"))
     across = close.join(ma, "ka").join(mb, "kb").select("ia", "ib", "jaccard")
@@ -127,7 +193,7 @@ def copy_families(posts: DataFrame, threshold: float = 0.8, min_words: int = 5)
     id) and ``size``.
     """
     sets = keyed_word_sets(posts, min_words)
-    links = similar_sets(sets, threshold).select(F.col("ka").alias("src"), F.col("kb").alias("dst"))
+    links = similar_sets(sets, threshold, min_words).select(F.col("ka").alias("src"), F.col("kb").alias("dst"))
     labels = min_label_components(sets.select(F.col("key").alias("node")), links)
     members = materialize(sets.select("id", "key").join(labels, F.col("key") == F.col("node")).select("id", "label"))
     families = members.groupBy("label").agg(F.min("id").alias("family"), F.count(F.lit(1)).alias("size"))
