@@ -68,3 +68,11 @@ def test_instants_without_seconds(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string").select(F.unix_millis(parse_utc_instant("t")).alias("ms"))
     ten = int(dt.datetime(2024, 1, 1, 10, tzinfo=dt.timezone.utc).timestamp() * 1000)
     assert [r.ms for r in df.collect()] == [ten, ten, ten + 500, ten, None, None]
+
+
+def test_families_of_changed_copies_beside_many_posts_with_the_same_words(spark):
+    # Posts made up for the test: 1,200 with one word in common, and chains of copies with one more word each.
+    others = [(f"o{i:04d}", " ".join(["comum", *[f"w{(i * k) % 1201}" for k in range(1, 10)]])) for i in range(1, 1201)]
+    chains = [(f"c{n}-{k}", " ".join(["comum", *[f"v{n}x{j}" for j in range(8 + k)]])) for n in range(20) for k in range(6)]
+    found = {r.post_id: (r.family, r["size"]) for r in copy_families(spark.createDataFrame(others + chains, "id string, text string")).collect()}
+    assert {i: f for i, f in found.items() if i.startswith("c")} == {i: (i[:-1] + "0", 6) for i, _ in chains}

@@ -195,6 +195,6 @@ def copy_families(posts: DataFrame, threshold: float = 0.8, min_words: int = 5)
     sets = keyed_word_sets(posts, min_words)
     links = similar_sets(sets, threshold, min_words).select(F.col("ka").alias("src"), F.col("kb").alias("dst"))
     labels = min_label_components(sets.select(F.col("key").alias("node")), links)
-    members = materialize(sets.select("id", "key").join(labels, F.col("key") == F.col("node")).select("id", "label"))
+    members = stored(sets.select("id", "key").join(labels, F.col("key") == F.col("node")).select("id", "label"), "family-members")
     families = members.groupBy("label").agg(F.min("id").alias("family"), F.count(F.lit(1)).alias("size"))
     return members.join(families.where("size > 1"), "label").select(F.col("id").alias("post_id"), "family", "size")
