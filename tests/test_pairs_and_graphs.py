@@ -127,3 +127,8 @@ def test_similar_posts_of_any_length_are_found(spark):
         sets = {i: set(t.split()) for i, t in posts if len(t.split()) >= 5}
         assert found == {(a, b) for a, b in itertools.combinations(sorted(sets), 2)
                          if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold}
+
+
+def test_cooccurrence_counts_every_post_once_even_if_ids_repeat(spark):
+    df = spark.createDataFrame([("same", "bom dia"), ("same", "dia bom bom"), ("other", "bom")], "id string, text string")
+    assert [tuple(r) for r in cooccurring_pairs(df, min_posts=2).collect()] == [("bom", "dia", 2)]

@@ -7,7 +7,8 @@ Co-occurrence counts pairs of words per post.  A pair can reach ``min_posts`` on
 if both words do, so posts are first cut down to their frequent words (the
 Apriori principle).  A long post's sorted frequent words are then cut into chunks
 of bounded size, and pairs are generated per pair of chunks, so a very long post is
-spread over many tasks; the pair counts are combined map-side before the shuffle.
+spread over many tasks.  Words are numbered, so a pair is one integer, and the pairs of
+many posts are added up before the shuffle.
 
 Near-duplicates use prefix filtering: with words ordered from rarest to most
 common, two sets with Jaccard similarity >= t share a word after leaving out at most
@@ -20,6 +21,7 @@ with the exact Jaccard similarity.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -30,10 +32,13 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.text import words
 from wordtide.operators.graph import min_label_components
-from wordtide.session import materialize, stored
+from wordtide.operators.selection import with_rank
+from wordtide.session import stored
 
 # Largest number of a post's frequent words paired within one task.
 PAIR_CHUNK = 256
+# Pairs that a task collects before it adds them up.
+PAIRS_AT_ONCE = 8_000_000
 
 # A run of shared words is long enough when no more sets than this are expected to have it.
 SHARED_NAME = 20
@@ -46,38 +51,72 @@ RUNS = ((40, 4), (400, 2), (math.inf, 1))
 SLACK = 1e-9
 
 
+def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of word numbers, the smaller in the upper half of ``pair``, and how many posts of many at a time have them.
+
+    Words of ``ws1`` are paired with those of ``ws2``, or with each other where that is null.
+    """
+    found: list[np.ndarray] = []
+    held = 0
+
+    def summed() -> pa.RecordBatch:
+        pairs, posts = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
+        return pa.record_batch({"pair": pa.array(pairs), "posts": pa.array(posts.astype(np.int64))})
+
+    for batch in batches:
+        for first, second in zip(batch.column("ws1"), batch.column("ws2")):
+            one = first.values.to_numpy()
+            if second.is_valid:
+                pairs = ((one[:, None] << 32) | second.values.to_numpy()[None, :]).ravel()
+            else:
+                i, j = _triangle(len(one))
+                pairs = (one[i] << 32) | one[j]
+            found.append(pairs)
+            held += len(pairs)
+            if held >= PAIRS_AT_ONCE:
+                yield summed()
+                found, held = [], 0
+    yield summed()
+
+
+@functools.lru_cache(PAIR_CHUNK)
+def _triangle(n: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.triu_indices(n, 1)
+
+
 def cooccurring_pairs(posts: DataFrame, min_posts: int = 50, chunk: int = PAIR_CHUNK) -> DataFrame:
     """Unordered pairs of distinct exact words found together in at least ``min_posts`` posts.
 
-    ``posts`` has one row per post (``id``, ``text``).  Output: word_a < word_b
-    (code point order), posts.
+    ``posts`` has one row per post (``text``).  Output: word_a < word_b (code point order), posts.
     """
-    # The posts are read twice (document frequencies, then the pairs): write them once.
-    posts = materialize(posts.select("id", "text"))
-    post_words = posts.select(F.col("id").alias("post_id"), F.explode(F.array_distinct(words("text"))).alias("word"))
+    # The words are read twice (document frequencies, then the pairs): write them once.
+    sets = stored(posts.select(F.monotonically_increasing_id().alias("post"), F.array_distinct(words("text")).alias("ws")), "post-words")
+    post_words = sets.select("post", F.explode("ws").alias("word"))
     frequent = post_words.groupBy("word").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= min_posts)
-    kept = post_words.join(frequent.select("word"), "word")
-    # A post's frequent words, sorted; the array is never larger than the post's own text.
-    per_post = kept.groupBy("post_id").agg(F.array_sort(F.collect_list("word")).alias("ws")).where(F.size("ws") >= 2)
-    per_post = per_post.withColumn("chunks", F.ceil(F.size("ws") / F.lit(chunk)).cast("int"))
-    pair = F.expr(
-        "flatten(transform(ws1, a -> transform(filter(ws2, b -> c1 < c2 OR b > a), "
-        "b -> named_struct('word_a', least(a, b), 'word_b', greatest(a, b)))))")
+    numbered = stored(with_rank(frequent, [F.col("df").desc(), F.col("word").asc()], "number").select("word", "number"), "frequent-words")
+    # A post's frequent words by number; the array is never larger than the post's own text.
+    per_post = (post_words.join(numbered, "word").groupBy("post")
+                .agg(F.array_sort(F.collect_list("number")).alias("ws")).where(F.size("ws") >= 2))
+    per_post = stored(per_post.withColumn("chunks", F.ceil(F.size("ws") / F.lit(chunk)).cast("int")), "post-word-numbers")
     # A post of up to ``chunk`` frequent words is paired where it sits.
-    single = per_post.where(F.col("chunks") == 1).select(
-        F.lit(0).alias("c1"), F.lit(0).alias("c2"), F.col("ws").alias("ws1"), F.col("ws").alias("ws2"))
+    none = F.lit(None).cast("array<bigint>")
+    single = per_post.where(F.col("chunks") == 1).select(F.col("ws").alias("ws1"), none.alias("ws2"))
     # A longer post is cut into chunks; each pair of chunks (c1 <= c2) becomes a unit,
     # and the units are dealt over the cluster before their pairs are generated.
     long_posts = per_post.where(F.col("chunks") > 1)
-    units = long_posts.select("post_id", "ws", "chunks", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("c1"))
-    units = units.select("post_id", "ws", "c1", F.explode(F.sequence(F.col("c1"), F.col("chunks") - 1)).alias("c2"))
+    units = long_posts.select("post", "ws", "chunks", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("c1"))
+    units = units.select("post", "ws", "c1", F.explode(F.sequence(F.col("c1"), F.col("chunks") - 1)).alias("c2"))
     units = units.select(
-        "post_id", "c1", "c2",
+        "post", "c1", "c2",
         F.slice("ws", F.col("c1") * chunk + 1, chunk).alias("ws1"),
-        F.slice("ws", F.col("c2") * chunk + 1, chunk).alias("ws2")).repartition("post_id", "c1", "c2")
-    pairs = single.select(F.explode(pair).alias("p")).unionByName(units.select(F.explode(pair).alias("p")))
-    counts = pairs.groupBy("p.word_a", "p.word_b").agg(F.count(F.lit(1)).alias("posts"))
-    return counts.where(F.col("posts") >= min_posts)
+        F.when(F.col("c1") < F.col("c2"), F.slice("ws", F.col("c2") * chunk + 1, chunk)).alias("ws2")).repartition("post", "c1", "c2")
+    sums = single.unionByName(units.select("ws1", "ws2")).mapInArrow(_pair_sums, "pair long, posts long")
+    counts = sums.groupBy("pair").agg(F.sum("posts").alias("posts")).where(F.col("posts") >= min_posts)
+    one = numbered.select(F.col("number").alias("n1"), F.col("word").alias("w1"))
+    two = numbered.select(F.col("number").alias("n2"), F.col("word").alias("w2"))
+    named = (counts.select(F.shiftright("pair", 32).alias("n1"), F.col("pair").bitwiseAND(0xFFFFFFFF).alias("n2"), "posts")
+             .join(one, "n1").join(two, "n2"))
+    return named.select(F.least("w1", "w2").alias("word_a"), F.greatest("w1", "w2").alias("word_b"), "posts")
 
 
 def lower_word_sets(posts: DataFrame, min_words: int) -> DataFrame:
